@@ -38,17 +38,27 @@ INGESTED_COLUMNS = ["seq", "ts", "entity", "op", "target_id", "fields", "usable"
 OUTCOME_COLUMNS = ["seq", "op", "target_id", "status", "new_id"]
 
 
-def _parse_body(body: Column) -> Column:
-    """JSON object text -> map of key to value text (strings unquoted, other values as
-    JSON text, JSON null as NULL); NULL when the text is not one JSON object. When a key
-    repeats, the last value wins."""
-    looks_like_object = body.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    parsed = F.when(looks_like_object, F.from_json(body, "map<string,string>"))
-    entries = F.map_entries(parsed)
+def _parse_body(df: DataFrame, body: str, out: str) -> DataFrame:
+    """Add ``out``: the JSON object text of ``body`` as a map of key to value text (strings
+    unquoted, other values as JSON text, JSON null as NULL); NULL when the text is not one
+    JSON object. When a key repeats, the last value wins.
+
+    The parse runs once per row into a column; the repeated-key pass only touches maps
+    that have a repeated key.
+    """
+    b = F.col(body)
+    looks_like_object = b.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    df = df.withColumn("_raw", F.when(looks_like_object, F.from_json(b, "map<string,string>")))
+    raw = F.col("_raw")
+    keys = F.map_keys(raw)
+    entries = F.map_entries(raw)
     last_of_key = F.filter(entries, lambda e, i: ~F.exists(
         F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
         lambda x: x["key"] == e["key"]))
-    return F.when(parsed.isNotNull(), F.map_from_entries(last_of_key))
+    unique = F.size(keys) == F.size(F.array_distinct(keys))
+    return (df.withColumn(out, F.when(raw.isNull() | unique, raw)
+                          .otherwise(F.map_from_entries(last_of_key)))
+              .drop("_raw"))
 
 
 def field(fields: Column, name: str) -> Column:
@@ -61,12 +71,18 @@ def names(fields: Column, name: str) -> Column:
     return F.coalesce(F.map_contains_key(fields, F.lit(name)), F.lit(False))
 
 
-def _by_entity(mapping: dict[str, Column], default: Column) -> Column:
-    expr = None
-    for entity, value in mapping.items():
-        cond = F.col("entity") == F.lit(entity)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr.otherwise(default) if expr is not None else default
+def _column_types(entity_columns: dict[str, list[tuple[str, str]]]) -> Column:
+    """Literal map: entity -> (column -> type name)."""
+    return F.create_map(*[x for e, cols in entity_columns.items() for x in (
+        F.lit(e), F.create_map(*[y for c, t in cols for y in (F.lit(c), F.lit(t))]))])
+
+
+def _unreadable(value: Column, type_name: Column) -> Column:
+    """A non-null value text that cannot be read as the named type."""
+    return value.isNotNull() & (
+        ((type_name == "bigint") & read_as(value, "bigint").isNull())
+        | ((type_name == "double") & read_as(value, "double").isNull())
+        | ((type_name == "date") & read_as(value, "date").isNull()))
 
 
 def ingest_changes(changes: DataFrame,
@@ -79,25 +95,18 @@ def ingest_changes(changes: DataFrame,
     insert must also give a non-null ``student_code``. ``error`` says why; ``fields`` is
     NULL for deletes and unusable changes.
     """
-    df = once_per_key(changes, "seq")
-    m = _parse_body(F.col("body"))
-    df = df.withColumn("_m", m)
+    df = _parse_body(once_per_key(changes, "seq"), "body", "_m")
     mc = F.col("_m")
-    allowed = _by_entity({e: F.array(*[F.lit(c) for c, _ in cols])
-                          for e, cols in entity_columns.items()},
-                         F.array().cast("array<string>"))
-    unknown = F.array_sort(F.array_except(F.map_keys(mc), allowed))
-    bad_value = _by_entity(
-        {e: F.array_compact(F.array(*[
-            F.when(names(mc, c) & field(mc, c).isNotNull() & read_as(field(mc, c), t).isNull(),
-                   F.lit(f"{c} is not a valid {t}"))
-            for c, t in cols]))
-         for e, cols in entity_columns.items()},
-        F.array().cast("array<string>"))
+    types = F.try_element_at(_column_types(entity_columns), F.col("entity"))
+    unknown = F.array_sort(F.filter(F.map_keys(mc),
+                                    lambda k: ~F.coalesce(F.map_contains_key(types, k),
+                                                          F.lit(False))))
+    bad = F.filter(F.map_entries(mc),
+                   lambda e: _unreadable(e["value"], F.try_element_at(types, e["key"])))
     op = F.col("op")
     missing_code = ((F.col("entity") == "students") & (op == "insert")
                     & field(mc, "student_code").isNull())
-    error = (F.when(~F.col("entity").isin(list(entity_columns)), F.lit("unknown entity"))
+    error = (F.when(types.isNull(), F.lit("unknown entity"))
               .when(~op.isin(list(OPS)), F.lit("unknown op"))
               .when(op == "delete", F.lit(None).cast("string"))
               .when(mc.isNull(), F.lit("body is not a JSON object"))
@@ -105,7 +114,9 @@ def ingest_changes(changes: DataFrame,
               .when(F.map_contains_key(mc, F.lit("id")), F.lit("id cannot be set"))
               .when(F.size(unknown) > 0,
                     F.concat(F.lit("unknown column: "), F.array_join(unknown, ", ")))
-              .when(F.size(bad_value) > 0, F.element_at(bad_value, 1))
+              .when(F.size(bad) > 0,
+                    F.concat(F.element_at(bad, 1)["key"], F.lit(" is not a valid "),
+                             F.try_element_at(types, F.element_at(bad, 1)["key"])))
               .when(missing_code, F.lit("student_code is required")))
     return (df.withColumn("error", error)
               .withColumn("usable", F.col("error").isNull())

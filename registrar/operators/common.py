@@ -73,3 +73,15 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
     return (b.join(carried, "_bucket")
              .withColumn(out_col, F.greatest(F.col("_carry"), local))
              .drop("_bucket", "_carry"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where one derived input (such as the parsed feed) feeds many branches of a job:
+    it is computed once, and a lost executor re-reads the copy instead of recomputing
+    the whole lineage.
+    """
+    from registrar.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

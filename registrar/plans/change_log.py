@@ -25,6 +25,7 @@ from registrar.operators.accounts import (_as_users, apply_renames, cascade_remo
                                           code_renames, provisioned_accounts)
 from registrar.operators.changes import (ENTITY_COLUMNS, EntityChanges, entity_changes, field,
                                          ingest_changes, names, next_id_of)
+from registrar.operators.common import materialize
 from registrar.operators.notify import OUTBOX_COLUMNS, added_messages, updated_messages
 
 ENTITIES = ("students", "scores", "courses", "semesters")
@@ -82,7 +83,7 @@ def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame
                      ingested: DataFrame | None = None) -> ChangeLogResult:
     """Apply the whole feed to the five tables; one outcome row per distinct seq."""
     next_ids = dict(next_ids or {})
-    ing = ingested if ingested is not None else ingest_changes(changes)
+    ing = ingested if ingested is not None else materialize(ingest_changes(changes))
     tables = {"students": students, "scores": scores, "courses": courses,
               "semesters": semesters}
     engines = {e: EntityChanges(tables[e], entity_changes(ing, e), e, next_ids.get(e))
