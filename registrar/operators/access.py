@@ -270,3 +270,127 @@ SELECT role, count(*) AS accounts,
             ELSE 'other' END AS treated_as
 FROM users GROUP BY role
 """
+
+# Reference SQL (DuckDB) for the access jobs, over views named after the feeds and tables.
+# The shared steps are common table expressions; each job adds its final SELECT.
+ACCESS_STEPS_SQL = """
+WITH lg AS (SELECT DISTINCT * FROM logins),
+first_account AS (
+  SELECT username AS account_name, id AS user_id, role, student_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY username ORDER BY id) AS rn
+    FROM users WHERE username IS NOT NULL) WHERE rn = 1),
+login_outcomes AS (
+  SELECT l.attempt_id, l.ts, l.username,
+         CASE WHEN a.account_name IS NULL THEN 404
+              WHEN coalesce(l.password_ok, false) = false THEN 401 ELSE 200 END AS status,
+         a.user_id AS a_user_id, a.role AS a_role, a.student_id AS a_student_id
+  FROM lg l LEFT JOIN first_account a ON l.username = a.account_name),
+sessions AS (
+  SELECT attempt_id AS session_id, a_user_id AS user_id, a_role AS role,
+         a_student_id AS student_id, ts AS issued_at, ts + INTERVAL 24 HOUR AS expires_at
+  FROM login_outcomes WHERE status = 200),
+rq AS (
+  SELECT *, CASE WHEN regexp_full_match(string_split(auth_header, ' ')[2], '[+-]?[0-9]+')
+                 THEN TRY_CAST(string_split(auth_header, ' ')[2] AS BIGINT) END AS credential
+  FROM (SELECT DISTINCT * FROM requests)),
+authenticated AS (
+  SELECT r.request_id, r.ts, r.method, r.resource, r.query, r.credential,
+         CASE WHEN r.auth_header IS NULL OR r.auth_header = '' THEN 401
+              WHEN s.session_id IS NULL OR NOT (r.ts >= s.issued_at AND r.ts < s.expires_at)
+              THEN 403 ELSE 200 END AS auth_status,
+         s.user_id AS s_user_id, s.role AS s_role, s.student_id AS s_student_id
+  FROM rq r LEFT JOIN sessions s ON s.session_id = r.credential),
+decisions AS (
+  SELECT request_id, ts, method, resource, query, credential, auth_status,
+         CASE WHEN auth_status = 200 THEN s_user_id END AS user_id,
+         CASE WHEN auth_status = 200 THEN s_role END AS role,
+         CASE WHEN auth_status = 200 THEN s_student_id END AS student_id,
+         CASE WHEN method NOT IN ('GET', 'POST', 'PUT', 'DELETE')
+                   OR resource NOT IN ('students', 'grades', 'courses', 'semesters') THEN 404
+              WHEN auth_status <> 200 THEN auth_status
+              WHEN method = 'GET' THEN 200
+              WHEN resource = 'grades' AND method IN ('POST', 'PUT')
+              THEN CASE WHEN s_role IS NOT DISTINCT FROM 'student' THEN 403 ELSE 200 END
+              WHEN s_role IS NOT DISTINCT FROM 'admin' THEN 200 ELSE 403 END AS status
+  FROM authenticated)
+"""
+
+LOGIN_OUTCOMES_SQL = ACCESS_STEPS_SQL + """
+SELECT attempt_id, ts, username, status,
+       CASE WHEN status = 200 THEN a_user_id END AS user_id,
+       CASE WHEN status = 200 THEN a_role END AS role,
+       CASE WHEN status = 200 THEN a_student_id END AS student_id
+FROM login_outcomes
+"""
+
+SESSION_CLAIMS_SQL = ACCESS_STEPS_SQL + "SELECT * FROM sessions"
+
+REQUEST_AUTHENTICATION_SQL = ACCESS_STEPS_SQL + """
+SELECT request_id, ts, method, resource, auth_status AS status, user_id, role, student_id
+FROM decisions
+"""
+
+REQUEST_AUTHORIZATION_SQL = ACCESS_STEPS_SQL + """
+SELECT request_id, ts, method, resource, status, user_id, role, student_id FROM decisions
+"""
+
+FAILED_LOGINS_DAILY_SQL = ACCESS_STEPS_SQL + """
+SELECT username, CAST(ts AS DATE) AS day,
+       count(*) FILTER (WHERE status = 401) AS wrong_password,
+       count(*) FILTER (WHERE status = 404) AS unknown_user,
+       count(*) FILTER (WHERE status = 200) AS succeeded
+FROM login_outcomes GROUP BY username, CAST(ts AS DATE)
+HAVING count(*) FILTER (WHERE status IN (401, 404)) > 0
+"""
+
+REQUEST_STATUS_HOURLY_SQL = ACCESS_STEPS_SQL + """
+SELECT date_trunc('hour', ts) AS hour, resource, method, status, count(*) AS requests
+FROM decisions GROUP BY ALL
+"""
+
+EXPIRED_CREDENTIAL_REPLAYS_SQL = ACCESS_STEPS_SQL + """
+SELECT s.session_id, s.user_id, count(*) AS replays, min(r.ts) AS first_replay,
+       max(r.ts) AS last_replay
+FROM rq r JOIN sessions s ON r.credential = s.session_id
+WHERE r.ts >= s.expires_at GROUP BY s.session_id, s.user_id
+"""
+
+FAIL_OPEN_WRITES_SQL = ACCESS_STEPS_SQL + """
+SELECT request_id, ts, method, user_id, role FROM decisions
+WHERE resource = 'grades' AND method IN ('POST', 'PUT') AND status = 200
+  AND role IS DISTINCT FROM 'student' AND role IS DISTINCT FROM 'admin'
+"""
+
+SESSION_ACTIVITY_SQL = ACCESS_STEPS_SQL + """
+SELECT s.session_id, s.user_id, count(*) AS requests,
+       count(*) FILTER (WHERE d.status = 200) AS allowed, min(d.ts) AS first_ts,
+       max(d.ts) AS last_ts
+FROM decisions d JOIN sessions s ON d.credential = s.session_id
+GROUP BY s.session_id, s.user_id
+"""
+
+GRADES_READS_SERVED_SQL = ACCESS_STEPS_SQL + """,
+reads AS (
+  SELECT request_id, role, student_id,
+         list_filter(string_split(query, '&'), lambda p: split_part(p, '=', 1) = 'studentId')[1] AS sp,
+         list_filter(string_split(query, '&'), lambda p: split_part(p, '=', 1) = 'semesterId')[1] AS mp
+  FROM decisions WHERE method = 'GET' AND resource = 'grades' AND status = 200),
+params AS (
+  SELECT request_id, role, student_id,
+         CASE WHEN sp IS NULL THEN NULL WHEN strpos(sp, '=') = 0 THEN ''
+              ELSE substr(sp, strpos(sp, '=') + 1) END AS s_text,
+         CASE WHEN mp IS NULL THEN NULL WHEN strpos(mp, '=') = 0 THEN ''
+              ELSE substr(mp, strpos(mp, '=') + 1) END AS m_text
+  FROM reads),
+keys AS (
+  SELECT *, CASE WHEN regexp_full_match(s_text, '[+-]?[0-9]+') THEN TRY_CAST(s_text AS BIGINT) END AS s_val,
+            CASE WHEN regexp_full_match(m_text, '[+-]?[0-9]+') THEN TRY_CAST(m_text AS BIGINT) END AS m_val
+  FROM params)
+SELECT k.request_id, k.role,
+  (SELECT count(*) FROM scores s WHERE
+     CASE WHEN k.role IS NOT DISTINCT FROM 'student' THEN s.student_id = k.student_id
+          ELSE (k.s_text IS NULL OR k.s_text = '' OR s.student_id = k.s_val)
+           AND (k.m_text IS NULL OR k.m_text = '' OR s.semester_id = k.m_val) END
+  ) AS rows_returned
+FROM keys k
+"""

@@ -78,3 +78,28 @@ def notify_score_updated(changes: DataFrame, users: DataFrame, scores: DataFrame
     upd = (entity_changes(ingest_changes(changes), "scores", ("update",)).where("usable")
            .join(scores.select(F.col("id").alias("target_id")), "target_id", "left_semi"))
     return updated_messages(upd, users)
+
+
+def notify_writes(ingested: DataFrame, users: DataFrame, students: DataFrame,
+                  scores: DataFrame) -> DataFrame:
+    """Both kinds of message from one pass over ingested changes: usable score inserts
+    whose body student exists, and usable score updates whose target is a row of
+    ``scores``. Only row-local work and lookups against the tables, so it also runs on a
+    stream (stream-static joins)."""
+    w = body_student(ingested.where((F.col("entity") == "scores") & F.col("usable")
+                                    & F.col("op").isin("insert", "update")))
+    w = w.where(F.col("student_id").isNotNull())
+    known_students = students.select(F.col("id").alias("_st"), F.lit(True).alias("_st_ok"))
+    known_scores = scores.select(F.col("id").alias("_sc"), F.lit(True).alias("_sc_ok"))
+    tokens = reachable_tokens(users)
+    j = (w.join(tokens, w["student_id"] == tokens["_to"], "inner")
+          .join(known_students, F.col("student_id") == F.col("_st"), "left")
+          .join(known_scores, F.col("target_id") == F.col("_sc"), "left"))
+    inserted = F.col("op") == "insert"
+    keep = ((inserted & F.col("_st_ok").isNotNull())
+            | (~inserted & F.col("_sc_ok").isNotNull()))
+    title = F.when(inserted, F.lit(ADDED_TITLE)).otherwise(F.lit(UPDATED_TITLE))
+    message = F.when(inserted, _message(ADDED_MESSAGE, F.col("fields"))).otherwise(
+        _message(UPDATED_MESSAGE, F.col("fields")))
+    return j.where(keep).select("seq", "student_id", "fcm_token", title.alias("title"),
+                                message.alias("message"))
