@@ -98,19 +98,22 @@ def read_table(spark: SparkSession, source: str, name: str, *,
     if source.startswith("jdbc:"):
         key = required[0][0]
         props = dict(jdbc_properties or {})
-        bounds = (spark.read.jdbc(source, f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi "
-                                          f"FROM {name}) b", properties=props).first())
+        whole = spark.read.jdbc(source, name, properties=props)
+        actual = {c.lower(): c for c in whole.columns}
+        # Bounds of the key, computed by the database (aggregate push-down).
+        bounds = (spark.read.format("jdbc").options(url=source, dbtable=name,
+                                                    pushDownAggregate="true", **props)
+                  .load().agg(F.min(actual.get(key, key)), F.max(actual.get(key, key)))
+                  .first())
         lo, hi = (bounds[0], bounds[1]) if bounds else (None, None)
         if lo is None:
-            df = spark.read.jdbc(source, name, properties=props)
+            df = whole
         else:
-            df = spark.read.jdbc(source, name, column=key, lowerBound=int(lo),
+            df = spark.read.jdbc(source, name, column=actual.get(key, key), lowerBound=int(lo),
                                  upperBound=int(hi) + 1, numPartitions=num_partitions,
                                  properties=props)
         # Database identifiers may come back upper-cased; map them onto the expected names.
-        lower = {c.lower(): c for c in df.columns}
-        df = df.select([F.col(lower[c.lower()]).alias(c.lower()) if c.lower() in lower
-                        else F.col(c) for c in df.columns])
+        df = df.select([F.col(c).alias(c.lower()) for c in df.columns])
     else:
         df = spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
     return check_schema(df, name, required)
