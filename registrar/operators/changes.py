@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions.columns import read_as
-from registrar.operators.common import number_in_order, once_per_key
+from registrar.operators.common import materialize, number_in_order, once_per_key
 
 # Writable columns of each entity and the type each body value must be readable as.
 ENTITY_COLUMNS: dict[str, list[tuple[str, str]]] = {
@@ -238,7 +238,7 @@ def entity_changes(ingested: DataFrame, entity: str, ops=OPS) -> DataFrame:
 def apply_changes(table: DataFrame, changes: DataFrame, entity: str, ops=OPS,
                   next_id: int | None = None) -> EntityResult:
     """Apply the feed's ``ops`` changes of ``entity`` to ``table`` (raw feed in)."""
-    ing = entity_changes(ingest_changes(changes), entity, ops)
+    ing = materialize(entity_changes(ingest_changes(changes), entity, ops))
     return EntityChanges(table, ing, entity, next_id).result()
 
 

@@ -36,7 +36,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
 
 
 def _bucketed(df: DataFrame, order_col: str, width: int) -> DataFrame:
-    return df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(width)).cast("bigint"))
+    # Integral division keeps 64-bit keys exact; bucket 0 spans (-width, width), so no
+    # bucket holds more than 2 * width - 1 distinct keys.
+    return df.withColumn("_bucket", F.expr(f"`{order_col}` div {int(width)}"))
 
 
 def number_in_order(df: DataFrame, order_col: str, start, out_col: str = "new_id",
