@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from registrar.functions.columns import present
 from registrar.operators.changes import (EntityChanges, entity_changes, field, ingest_changes,
                                          names, next_id_of)
-from registrar.operators.common import number_in_order
+from registrar.operators.common import materialize, number_in_order
 
 USER_COLUMNS = ["id", "username", "password", "role", "student_id", "fcm_token"]
 
@@ -45,7 +45,7 @@ def accounts_provision(users: DataFrame, students: DataFrame, changes: DataFrame
                        next_id: int | None = None,
                        next_student_id: int | None = None) -> DataFrame:
     """The users table after adding one account per usable students insert of the feed."""
-    ing = entity_changes(ingest_changes(changes), "students", ("insert",))
+    ing = materialize(entity_changes(ingest_changes(changes), "students", ("insert",)))
     new_students = EntityChanges(students, ing, "students", next_student_id).inserted
     start = next_id_of(users) if next_id is None else next_id
     return users.unionByName(_as_users(provisioned_accounts(new_students, start), users))

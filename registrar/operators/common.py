@@ -18,9 +18,17 @@ DEFAULT_BUCKET_WIDTH = 1 << 16
 
 
 def once_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key value. Rows sharing a key are whole copies of one delivery, so any
-    of them may be kept; the shuffle is on the near-unique key and cannot be skewed."""
-    return df.dropDuplicates([key])
+    """One row per key value of a feed whose rows sharing a key are whole copies of one
+    delivery.
+
+    On a table this is ``distinct()``: hash aggregation on the whole row with map-side
+    combining, so repeated copies collapse before the shuffle (keeping strings through
+    ``first()`` would force a sort-based aggregate). On a stream it is keyed
+    deduplication with its state in the checkpoint.
+    """
+    if df.isStreaming:
+        return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:

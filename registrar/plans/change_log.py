@@ -126,7 +126,7 @@ def score_write_notifications(changes: DataFrame, scores: DataFrame, users: Data
 
     Inserts notify when their student exists; updates notify when they took effect at
     their moment (counting earlier inserts and deletes of the feed)."""
-    ing = entity_changes(ingest_changes(changes), "scores")
+    ing = materialize(entity_changes(ingest_changes(changes), "scores"))
     engine = EntityChanges(scores, ing, "scores")
     res = engine.result()
     added = added_messages(engine.inserts.where("usable"), users, students)
@@ -140,7 +140,7 @@ def student_admission(changes: DataFrame, students: DataFrame,
 
     Returns (report, new students, new users); the report has one row per students
     insert: seq, status (200 or 500), student_id, user_id, username."""
-    ing = entity_changes(ingest_changes(changes), "students", ("insert",))
+    ing = materialize(entity_changes(ingest_changes(changes), "students", ("insert",)))
     engine = EntityChanges(students, ing, "students")
     res = engine.result()
     accounts = provisioned_accounts(res.inserted, next_id_of(users))
@@ -157,7 +157,7 @@ def student_profile_update(changes: DataFrame, students: DataFrame,
     """Apply the feed's students updates and carry code changes over to the accounts.
 
     Returns (report of seq, target_id, status; new students; new users)."""
-    ing = entity_changes(ingest_changes(changes), "students", ("update",))
+    ing = materialize(entity_changes(ingest_changes(changes), "students", ("update",)))
     res = EntityChanges(students, ing, "students").result()
     report = res.outcomes.select("seq", "target_id", "status")
     return report, res.table, apply_renames(users, code_renames(res.applied_updates))
@@ -168,7 +168,7 @@ def student_withdrawal(changes: DataFrame, students: DataFrame, users: DataFrame
     """Delete the feed's targeted students with their scores and accounts.
 
     Returns (report of seq, target_id, status in seq order; the three new tables)."""
-    ing = entity_changes(ingest_changes(changes), "students", ("delete",))
+    ing = materialize(entity_changes(ingest_changes(changes), "students", ("delete",)))
     res = EntityChanges(students, ing, "students").result()
     targets = (ing.where(F.col("target_id").isNotNull())
                .select(F.col("target_id").alias("sid")).distinct())
