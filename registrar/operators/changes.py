@@ -15,13 +15,12 @@ consecutive numbering of inserts, done in bounded buckets (``number_in_order``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions.columns import read_as
-from registrar.operators.common import materialize, number_in_order, once_per_key
+from registrar.operators.common import (broadcast_if_small, materialize, number_in_order,
+                                        once_per_key)
 
 # Writable columns of each entity and the type each body value must be readable as.
 ENTITY_COLUMNS: dict[str, list[tuple[str, str]]] = {
@@ -34,6 +33,10 @@ ENTITY_COLUMNS: dict[str, list[tuple[str, str]]] = {
 
 OPS = ("insert", "update", "delete")
 
+# Largest per-id change summary (or set of targeted ids) that is broadcast rather than
+# joined with a shuffle of the table.
+BROADCAST_ROWS = 500_000
+
 INGESTED_COLUMNS = ["seq", "ts", "entity", "op", "target_id", "fields", "usable", "error"]
 OUTCOME_COLUMNS = ["seq", "op", "target_id", "status", "new_id"]
 
@@ -130,15 +133,28 @@ def next_id_of(table: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
-@dataclass
 class EntityResult:
-    """Result of applying one entity's changes: a status per change and the new table."""
+    """Result of applying one entity's changes: a status per change and the new table.
+
+    The new table is planned on first use, so a job that only needs the statuses does
+    not pay for it.
+    """
 
-    outcomes: DataFrame   # seq, op, target_id, status, new_id
-    table: DataFrame      # the new table, columns in the old table's order
-    inserted: DataFrame   # seq, new_id, fields of each usable insert
-    lifetimes: DataFrame  # id, birth (NULL: before the feed) of every targeted id that exists
-    applied_updates: DataFrame  # seq, target_id, fields of the updates that took effect
+    def __init__(self, outcomes: DataFrame, inserted: DataFrame, lifetimes: DataFrame,
+                 applied_updates: DataFrame, build_table):
+        self.outcomes = outcomes                # seq, op, target_id, status, new_id
+        self.inserted = inserted                # seq, new_id, fields of each usable insert
+        self.lifetimes = lifetimes              # id, birth (NULL: before the feed)
+        self.applied_updates = applied_updates  # seq, target_id, fields that took effect
+        self._build_table = build_table
+        self._table = None
+
+    @property
+    def table(self) -> DataFrame:
+        """The new table, columns in the old table's order."""
+        if self._table is None:
+            self._table = self._build_table()
+        return self._table
 
 
 class EntityChanges:
@@ -160,8 +176,9 @@ class EntityChanges:
         self.inserted = number_in_order(self.inserts.where("usable").select("seq", "fields"),
                                         "seq", self.next_id)
         self.targeted = ch.where(F.col("op").isin("update", "delete"))
-        touched = (self.targeted.where(F.col("target_id").isNotNull())
-                   .select(F.col("target_id").alias("id")).distinct())
+        touched = broadcast_if_small(
+            self.targeted.where(F.col("target_id").isNotNull())
+            .select(F.col("target_id").alias("id")).distinct(), BROADCAST_ROWS)
         existing = (table.select("id").join(touched, "id", "left_semi")
                     .withColumn("birth", F.lit(None).cast("bigint")))
         created = (self.inserted.select(F.col("new_id").alias("id"), F.col("seq").alias("birth"))
@@ -205,7 +222,17 @@ class EntityChanges:
                       for c, _ in self.columns]
         patches = (applied.groupBy(F.col("target_id").alias("id")).agg(*patch_aggs)
                    if patch_aggs else applied.select(F.col("target_id").alias("id")).distinct())
-        per_id = deaths.join(patches, "id", "full_outer")
+        return EntityResult(outcomes=outcomes, inserted=self.inserted,
+                            lifetimes=self.lifetimes,
+                            applied_updates=applied.select("seq", "target_id", "fields"),
+                            build_table=lambda: self._new_table(deaths, patches))
+
+    def _new_table(self, deaths: DataFrame, patches: DataFrame) -> DataFrame:
+        # One row per id that dies or changes: bounded by the changes (plus cascade
+        # victims), not by the table. Written once, then broadcast when small enough so
+        # the table streams through a map-side join instead of being shuffled.
+        per_id = broadcast_if_small(materialize(deaths.join(patches, "id", "full_outer")),
+                                    BROADCAST_ROWS)
 
         types = dict(self.table.dtypes)
         new_rows = self.inserted.select(
@@ -224,10 +251,7 @@ class EntityChanges:
                                  .otherwise(F.col(c)).alias(c))
             else:
                 out_cols.append(F.col(c))
-        new_table = patched.select(out_cols)
-        return EntityResult(outcomes=outcomes, table=new_table, inserted=self.inserted,
-                            lifetimes=self.lifetimes,
-                            applied_updates=applied.select("seq", "target_id", "fields"))
+        return patched.select(out_cols)
 
 
 def entity_changes(ingested: DataFrame, entity: str, ops=OPS) -> DataFrame:

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from registrar.functions.columns import read_as
 from registrar.operators.accounts import (_as_users, apply_renames, cascade_remove,
                                           code_renames, provisioned_accounts)
-from registrar.operators.changes import (ENTITY_COLUMNS, EntityChanges, entity_changes, field,
-                                         ingest_changes, names, next_id_of)
-from registrar.operators.common import materialize
+from registrar.operators.changes import (BROADCAST_ROWS, ENTITY_COLUMNS, EntityChanges,
+                                         entity_changes, field, ingest_changes, names,
+                                         next_id_of)
+from registrar.operators.common import broadcast_if_small, materialize
 from registrar.operators.notify import OUTBOX_COLUMNS, added_messages, updated_messages
 
 ENTITIES = ("students", "scores", "courses", "semesters")
@@ -63,9 +64,10 @@ def score_cascade_deaths(scores: DataFrame, sc: EntityChanges,
              .where(F.col("birth").isNull() | (F.col("start") > F.col("birth")))
              .drop("birth"))
     versions = initial.unionByName(moves)
-    hit_students = student_deletes.select("sid").distinct()
-    candidates = (versions.join(hit_students, versions["v"] == hit_students["sid"], "left_semi")
-                  .select("id").distinct())
+    hit_students = broadcast_if_small(student_deletes.select("sid").distinct(), BROADCAST_ROWS)
+    candidates = broadcast_if_small(
+        materialize(versions.join(hit_students, versions["v"] == hit_students["sid"],
+                                  "left_semi").select("id").distinct()), BROADCAST_ROWS)
     followed = versions.join(candidates, "id", "left_semi")
     w = Window.partitionBy("id").orderBy(F.col("start").asc_nulls_first())
     spans = followed.withColumn("end", F.lead("start").over(w))
