@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions.columns import is_exactly, whole_number
-from registrar.operators.common import once_per_key
+from registrar.operators.common import hot_keys, lookup_join, once_per_key
 
 METHODS = ("GET", "POST", "PUT", "DELETE")
 RESOURCES = ("students", "grades", "courses", "semesters")
@@ -46,7 +46,8 @@ def login_outcomes(logins: DataFrame, users: DataFrame) -> DataFrame:
     """One row per distinct attempt: status 404, 401 or 200, and the account on 200."""
     lg = once_per_key(logins, "attempt_id")
     accounts = first_account_per_username(users)
-    j = lg.join(accounts, lg["username"] == accounts["_account_name"], "left")
+    hot = [] if logins.isStreaming else hot_keys(logins, "username")
+    j = lookup_join(lg, accounts, "username", "_account_name", "left", hot)
     status = (F.when(F.col("_a").isNull(), F.lit(404))
                .when(~F.coalesce(F.col("password_ok"), F.lit(False)), F.lit(401))
                .otherwise(F.lit(200)))
@@ -84,22 +85,29 @@ def _route_status(auth_status: Column) -> Column:
              .otherwise(F.lit(403)))
 
 
-def decide_requests(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+def hot_credentials(requests: DataFrame) -> list:
+    """The credentials cited most often (sampled from the raw feed)."""
+    return [] if requests.isStreaming else hot_keys(requests, credential("auth_header"))
+
+
+def decide_requests(requests: DataFrame, sessions: DataFrame,
+                    hot: list | None = None) -> DataFrame:
     """Every distinct request with its credential, authentication status, final status and
     claims: request_id, ts, method, resource, query, credential, auth_status, status,
     user_id, role, student_id.
 
     Only requests with a numeric credential take part in the session join (one shuffle
     keyed by session id); the rest are decided without it, so NULL keys never pile up in
-    one partition. A credential shared by very many requests is split by adaptive
-    execution's skew-join handling.
+    one partition. The most frequent credentials (such as one replayed by a stale client)
+    are joined map-side against their sessions (``lookup_join``).
     """
     rq = once_per_key(requests, "request_id").withColumn("credential", credential("auth_header"))
     s = sessions.select(F.col("session_id").alias("_sid"), F.col("user_id").alias("_uid"),
                         F.col("role").alias("_role"), F.col("student_id").alias("_stid"),
                         "issued_at", "expires_at")
-    cited = rq.where(F.col("credential").isNotNull()).join(
-        s, F.col("credential") == s["_sid"], "left")
+    hot = hot_credentials(requests) if hot is None else hot
+    cited = lookup_join(rq.where(F.col("credential").isNotNull()), s, "credential", "_sid",
+                        "left", hot)
     uncited = rq.where(F.col("credential").isNull()).select(
         rq.columns + [F.lit(None).cast(t).alias(c) for c, t in s.dtypes])
     j = cited.unionByName(uncited)
@@ -156,13 +164,15 @@ def request_status_hourly(decisions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
-def expired_credential_replays(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+def expired_credential_replays(requests: DataFrame, sessions: DataFrame,
+                               hot: list | None = None) -> DataFrame:
     """Sessions whose credential keeps arriving at or after its expiry."""
     rq = (once_per_key(requests, "request_id")
           .select("request_id", "ts", credential("auth_header").alias("credential"))
           .where(F.col("credential").isNotNull()))
     s = sessions.select("session_id", "user_id", "expires_at")
-    replays = (rq.join(s, rq["credential"] == s["session_id"])
+    hot = hot_credentials(requests) if hot is None else hot
+    replays = (lookup_join(rq, s, "credential", "session_id", "inner", hot)
                .where(F.col("ts") >= F.col("expires_at")))
     return (replays.groupBy("session_id", "user_id")
             .agg(F.count(F.lit(1)).alias("replays"), F.min("ts").alias("first_replay"),
@@ -178,11 +188,12 @@ def fail_open_writes(decisions: DataFrame) -> DataFrame:
             .select("request_id", "ts", "method", "user_id", "role"))
 
 
-def session_activity(decisions: DataFrame, sessions: DataFrame) -> DataFrame:
+def session_activity(decisions: DataFrame, sessions: DataFrame,
+                     hot: list | None = None) -> DataFrame:
     """Per cited session: requests citing it, how many were allowed, first and last use."""
     s = sessions.select("session_id", "user_id")
     cited = decisions.where(F.col("credential").isNotNull()).select("credential", "status", "ts")
-    return (cited.join(s, cited["credential"] == s["session_id"])
+    return (lookup_join(cited, s, "credential", "session_id", "inner", hot)
             .groupBy("session_id", "user_id")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(F.col("status") == 200, 1)).alias("allowed"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from registrar.functions.columns import present
 from registrar.operators.changes import (EntityChanges, entity_changes, field, ingest_changes,
                                          names, next_id_of)
-from registrar.operators.common import materialize, number_in_order
+from registrar.operators.common import broadcast_if_small, materialize, number_in_order
 
 USER_COLUMNS = ["id", "username", "password", "role", "student_id", "fcm_token"]
 
@@ -87,7 +87,9 @@ def deleted_student_ids(changes: DataFrame) -> DataFrame:
 def cascade_remove(students: DataFrame, users: DataFrame, scores: DataFrame,
                    targets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Remove the targeted students with all their scores and accounts (anti-joins against
-    the requested ids, whether or not the student row exists)."""
+    the requested ids, whether or not the student row exists). The targets come from the
+    feed, so they are broadcast after a size check and the tables are not shuffled."""
+    targets = broadcast_if_small(targets, 500_000)
     new_students = students.join(targets, students["id"] == targets["sid"], "left_anti")
     new_users = users.join(targets, users["student_id"] == targets["sid"], "left_anti")
     new_scores = scores.join(targets, scores["student_id"] == targets["sid"], "left_anti")

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions.columns import read_as
-from registrar.operators.common import (broadcast_if_small, materialize, number_in_order,
-                                        once_per_key)
+from registrar.operators.common import (broadcast_if_small, hot_keys, lookup_join,
+                                        materialize, number_in_order, once_per_key)
 
 # Writable columns of each entity and the type each body value must be readable as.
 ENTITY_COLUMNS: dict[str, list[tuple[str, str]]] = {
@@ -176,6 +176,9 @@ class EntityChanges:
         self.inserted = number_in_order(self.inserts.where("usable").select("seq", "fields"),
                                         "seq", self.next_id)
         self.targeted = ch.where(F.col("op").isin("update", "delete"))
+        # Rows changed very often are looked up map-side (``lookup_join``).
+        self.hot_targets = [] if ch.isStreaming else hot_keys(self.targeted, "target_id",
+                                                                fraction=0.1)
         touched = broadcast_if_small(
             self.targeted.where(F.col("target_id").isNotNull())
             .select(F.col("target_id").alias("id")).distinct(), BROADCAST_ROWS)
@@ -205,9 +208,9 @@ class EntityChanges:
         status = (F.when(~F.col("usable"), F.lit(500))
                    .when(F.col("op") == "update", F.when(alive, 200).otherwise(404))
                    .otherwise(F.when(exists & (seq == death), 200).otherwise(404)))
-        t = (self.targeted.join(life.withColumn("_known", F.lit(True))
-                                    .withColumnRenamed("id", "target_id"), "target_id", "left")
-                 .withColumn("status", status.cast("int")))
+        known = life.withColumn("_known", F.lit(True)).withColumnRenamed("id", "_tid")
+        t = (lookup_join(self.targeted, known, "target_id", "_tid", "left", self.hot_targets)
+             .drop("_tid").withColumn("status", status.cast("int")))
         targeted_out = t.select("seq", "op", "target_id", "status",
                                 F.lit(None).cast("bigint").alias("new_id"))
         insert_out = (self.inserts.join(self.inserted.select("seq", "new_id"), "seq", "left")

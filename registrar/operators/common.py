@@ -95,3 +95,38 @@ def materialize(df: DataFrame) -> DataFrame:
     from registrar.session import checkpoint_root
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def hot_keys(df: DataFrame, key, top: int = 64, fraction: float = 0.01,
+             seed: int = 17) -> list:
+    """Up to ``top`` most frequent non-NULL values of ``key`` (a name or Column) in a
+    ``fraction`` sample of ``df``: a sampled scan, a grouped count combined map-side and a
+    distributed top-k. A key holding a large share of the rows is all but certain to
+    be among them; at most ``top`` values reach the driver."""
+    k = F.col(key) if isinstance(key, str) else key
+    sample = df.select(k.alias("_k")).sample(fraction=fraction, seed=seed)
+    counts = sample.where(F.col("_k").isNotNull()).groupBy("_k").agg(
+        F.count(F.lit(1)).alias("_n"))
+    return [r["_k"] for r in counts.orderBy(F.col("_n").desc()).limit(top).collect()]
+
+
+def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
+                how: str = "left", hot: list | None = None) -> DataFrame:
+    """``big`` joined to ``small`` (one row per key) on ``big_key == small_key``, safe
+    for skewed keys.
+
+    Rows of ``big`` whose key is in ``hot`` (see ``hot_keys``) are joined map-side against
+    their at most ``len(hot)`` rows of ``small``; every other key takes an ordinary
+    shuffled join. A hot key therefore never lands in one reduce task. Without hot keys,
+    or on a stream, it is the plain join.
+    """
+    if big.isStreaming or not hot:
+        return big.join(small, big[big_key] == small[small_key], how)
+    is_hot = F.col(big_key).isin(hot)
+    big_hot, big_cold = big.where(is_hot), big.where(~is_hot | F.col(big_key).isNull())
+    small_hot = small.where(F.col(small_key).isin(hot))
+    small_cold = small.where(~F.col(small_key).isin(hot))
+    hot_part = big_hot.join(F.broadcast(small_hot), big_hot[big_key] == small_hot[small_key],
+                            how)
+    cold_part = big_cold.join(small_cold, big_cold[big_key] == small_cold[small_key], how)
+    return hot_part.unionByName(cold_part)

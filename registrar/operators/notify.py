@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions.columns import nfc, present, read_as
 from registrar.operators.changes import entity_changes, field, ingest_changes, names
+from registrar.operators.common import hot_keys, lookup_join
 from registrar.operators.reads import first_account_per_student
 
 # Push titles and message templates, in NFC form ({} is the subject name).
@@ -42,9 +43,11 @@ def reachable_tokens(users: DataFrame) -> DataFrame:
 
 
 def outbox_rows(writes: DataFrame, users: DataFrame, title: str, template: str) -> DataFrame:
-    """Outbox rows for score writes (seq, fields, student_id) whose student is reachable."""
+    """Outbox rows for score writes (seq, fields, student_id) whose student is reachable.
+    Students written to very often are joined map-side (``lookup_join``)."""
     tokens = reachable_tokens(users)
-    return (writes.join(tokens, writes["student_id"] == tokens["_to"], "inner")
+    hot = [] if writes.isStreaming else hot_keys(writes, "student_id")
+    return (lookup_join(writes, tokens, "student_id", "_to", "inner", hot)
             .select("seq", "student_id", "fcm_token", F.lit(title).alias("title"),
                     _message(template, F.col("fields")).alias("message")))
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions.columns import present
-from registrar.operators.common import broadcast_if_small, once_per_key, running_max_before
+from registrar.operators.common import (broadcast_if_small, hot_keys, lookup_join,
+                                        once_per_key, running_max_before)
 from registrar.operators.reads import first_account_per_student
 
 # (referring table, column, referenced table) of every reference between record tables.
@@ -31,7 +32,9 @@ def dangling_references(tables: dict[str, DataFrame]) -> DataFrame:
         if target == "semesters":
             keys = broadcast_if_small(keys)
         rows = tables[table].where(F.col(column).isNotNull())
-        missing = (rows.join(keys, rows[column] == keys["_ref"], "left_anti")
+        # Many rows may share one referenced id (a student with very many scores).
+        hot = hot_keys(rows, column) if table == "scores" else []
+        missing = (lookup_join(rows, keys, column, "_ref", "left_anti", hot)
                    .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                            F.col("id").alias("row_id"), F.col(column).alias("missing_id")))
         out = missing if out is None else out.unionByName(missing)

@@ -208,7 +208,8 @@ def session_claims(spark, source) -> DataFrame:
 def _decisions(spark, source):
     rq, lg, us = _t(spark, source, "requests", "logins", "users")
     sessions = A.sessions_from(lg, us)
-    return A.decide_requests(rq, sessions), sessions, rq
+    hot = A.hot_credentials(rq)
+    return A.decide_requests(rq, sessions, hot), sessions, hot
 
 
 def request_authentication(spark, source) -> DataFrame:
@@ -243,8 +244,8 @@ def fail_open_writes(spark, source) -> DataFrame:
 
 
 def session_activity(spark, source) -> DataFrame:
-    d, s, _ = _decisions(spark, source)
-    return A.session_activity(d, s)
+    d, s, hot = _decisions(spark, source)
+    return A.session_activity(d, s, hot)
 
 
 def grades_reads_served(spark, source) -> DataFrame:
