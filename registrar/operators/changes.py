@@ -36,6 +36,9 @@ OPS = ("insert", "update", "delete")
 # Largest per-id change summary (or set of targeted ids) that is broadcast rather than
 # joined with a shuffle of the table.
 BROADCAST_ROWS = 500_000
+# Below this many changes no single target can overload a task, so hot targets are not
+# looked for.
+HOT_SPLIT_MIN_ROWS = 1_000_000
 
 INGESTED_COLUMNS = ["seq", "ts", "entity", "op", "target_id", "fields", "usable", "error"]
 OUTCOME_COLUMNS = ["seq", "op", "target_id", "status", "new_id"]
@@ -166,7 +169,7 @@ class EntityChanges:
     """
 
     def __init__(self, table: DataFrame, ingested: DataFrame, entity: str,
-                 next_id: int | None = None):
+                 next_id: int | None = None, change_count: int | None = None):
         self.table = table
         self.entity = entity
         self.columns = [(c, t) for c, t in ENTITY_COLUMNS[entity] if c in table.columns]
@@ -176,12 +179,15 @@ class EntityChanges:
         self.inserted = number_in_order(self.inserts.where("usable").select("seq", "fields"),
                                         "seq", self.next_id)
         self.targeted = ch.where(F.col("op").isin("update", "delete"))
+        if change_count is None:
+            change_count = ch.count()
         # Rows changed very often are looked up map-side (``lookup_join``).
-        self.hot_targets = [] if ch.isStreaming else hot_keys(self.targeted, "target_id",
-                                                                fraction=0.1)
-        touched = broadcast_if_small(
-            self.targeted.where(F.col("target_id").isNotNull())
-            .select(F.col("target_id").alias("id")).distinct(), BROADCAST_ROWS)
+        self.hot_targets = (hot_keys(self.targeted, "target_id", fraction=0.1)
+                            if change_count >= HOT_SPLIT_MIN_ROWS else [])
+        touched = (self.targeted.where(F.col("target_id").isNotNull())
+                   .select(F.col("target_id").alias("id")).distinct())
+        touched = (F.broadcast(touched) if change_count <= BROADCAST_ROWS
+                   else broadcast_if_small(touched, BROADCAST_ROWS))
         existing = (table.select("id").join(touched, "id", "left_semi")
                     .withColumn("birth", F.lit(None).cast("bigint")))
         created = (self.inserted.select(F.col("new_id").alias("id"), F.col("seq").alias("birth"))

@@ -86,7 +86,8 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+    """Write ``df`` once to the shared checkpoint folder (``checkpoint()``, reliable, not
+    executor-local) and continue from the written copy.
 
     Used where one derived input (such as the parsed feed) feeds many branches of a job:
     it is computed once, and a lost executor re-reads the copy instead of recomputing

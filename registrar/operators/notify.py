@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions.columns import nfc, present, read_as
 from registrar.operators.changes import entity_changes, field, ingest_changes, names
-from registrar.operators.common import hot_keys, lookup_join
+from registrar.operators.common import hot_keys, lookup_join, materialize
 from registrar.operators.reads import first_account_per_student
 
 # Push titles and message templates, in NFC form ({} is the subject name).
@@ -72,14 +72,17 @@ def updated_messages(score_updates: DataFrame, users: DataFrame) -> DataFrame:
 
 def notify_score_added(changes: DataFrame, users: DataFrame, students: DataFrame) -> DataFrame:
     """Outbox rows for the feed's usable score inserts."""
-    ins = entity_changes(ingest_changes(changes), "scores", ("insert",)).where("usable")
+    ins = materialize(entity_changes(ingest_changes(changes), "scores", ("insert",))
+                      .where("usable"))
     return added_messages(ins, users, students)
 
 
 def notify_score_updated(changes: DataFrame, users: DataFrame, scores: DataFrame) -> DataFrame:
     """Outbox rows for the feed's usable score updates whose target is a row of scores."""
-    upd = (entity_changes(ingest_changes(changes), "scores", ("update",)).where("usable")
-           .join(scores.select(F.col("id").alias("target_id")), "target_id", "left_semi"))
+    upd = materialize(entity_changes(ingest_changes(changes), "scores", ("update",))
+                      .where("usable")
+                      .join(scores.select(F.col("id").alias("target_id")), "target_id",
+                            "left_semi"))
     return updated_messages(upd, users)
 
 

@@ -88,7 +88,9 @@ def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame
     ing = ingested if ingested is not None else materialize(ingest_changes(changes))
     tables = {"students": students, "scores": scores, "courses": courses,
               "semesters": semesters}
-    engines = {e: EntityChanges(tables[e], entity_changes(ing, e), e, next_ids.get(e))
+    counts = {r["entity"]: r["count"] for r in ing.groupBy("entity").count().collect()}
+    engines = {e: EntityChanges(tables[e], entity_changes(ing, e), e, next_ids.get(e),
+                                change_count=counts.get(e, 0))
                for e in ENTITIES}
     deletes = _student_deletes(ing)
 
