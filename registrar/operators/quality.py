@@ -163,3 +163,33 @@ SELECT feed, count(*) AS rows, count(*) FILTER (WHERE late > 0) AS late_rows,
        max(late) AS max_lateness_us
 FROM d GROUP BY feed
 """
+
+
+def change_feed_errors_daily(ingested: DataFrame) -> DataFrame:
+    """Unusable changes per day, entity, op and reason, from ``ingest_changes`` output:
+    what the write feed keeps getting wrong."""
+    return (ingested.where(~F.col("usable"))
+            .groupBy(F.to_date("ts").alias("day"), "entity", "op", "error")
+            .agg(F.count(F.lit(1)).alias("changes")))
+
+
+def marks_out_of_range(scores: DataFrame) -> DataFrame:
+    """Per semester: all marks, and those missing, outside 0 to 10, or inside it but not
+    in quarter steps. Marks are meant to be 0 to 10 in steps of 0.25."""
+    s = F.col("score")
+    inside = (s >= 0) & (s <= 10)
+    return (scores.groupBy("semester_id")
+            .agg(F.count(F.lit(1)).alias("marks"),
+                 F.count(F.when(s.isNull(), 1)).alias("missing"),
+                 F.count(F.when(~inside, 1)).alias("out_of_range"),
+                 F.count(F.when(inside & (s * 4 != F.floor(s * 4)), 1)).alias("off_step")))
+
+
+MARKS_OUT_OF_RANGE_SQL = """
+SELECT semester_id, count(*) AS marks,
+       count(*) FILTER (WHERE score IS NULL) AS missing,
+       count(*) FILTER (WHERE score < 0 OR score > 10) AS out_of_range,
+       count(*) FILTER (WHERE score >= 0 AND score <= 10 AND score * 4 <> floor(score * 4))
+         AS off_step
+FROM scores GROUP BY semester_id
+"""

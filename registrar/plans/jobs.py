@@ -287,5 +287,13 @@ def feed_lateness(spark, source) -> DataFrame:
     return Q.feed_lateness(*_t(spark, source, "changes", "logins", "requests"))
 
 
+def change_feed_errors_daily(spark, source) -> DataFrame:
+    return Q.change_feed_errors_daily(C.ingest_changes(_t(spark, source, "changes")))
+
+
+def marks_out_of_range(spark, source) -> DataFrame:
+    return Q.marks_out_of_range(_t(spark, source, "scores"))
+
+
 def row_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]

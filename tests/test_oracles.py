@@ -41,6 +41,7 @@ CASES = [
     (jobs.duplicate_score_entries, quality_sql.DUPLICATE_SCORE_ENTRIES_SQL),
     (jobs.students_unreachable, quality_sql.STUDENTS_UNREACHABLE_SQL),
     (jobs.feed_lateness, quality_sql.FEED_LATENESS_SQL),
+    (jobs.marks_out_of_range, quality_sql.MARKS_OUT_OF_RANGE_SQL),
 ]
 
 
@@ -78,3 +79,18 @@ def test_approximate_distinct_accounts_within_five_percent(spark, data_dir, duck
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_change_feed_errors_daily_matches_one_at_a_time_parse(spark, data_dir):
+    from collections import Counter
+
+    from sequential import parse
+
+    src = f"{data_dir}/odd"
+    got = {(r.day, r.entity, r.op): r.changes for r in
+           jobs.change_feed_errors_daily(spark, src).groupBy("day", "entity", "op")
+           .sum("changes").withColumnRenamed("sum(changes)", "changes").collect()}
+    feed = {r.seq: r for r in spark.read.parquet(f"{src}/changes.parquet").collect()}
+    want = Counter((r.ts.date(), r.entity, r.op) for r in feed.values()
+                   if not parse(r.entity, r.op, r.body)[0])
+    assert got == dict(want)
