@@ -5,8 +5,11 @@
 * ``number_in_order`` and ``running_max_before``: order-dependent scans over a feed
   (consecutive ids, lateness) done without a global single-partition window. Rows are
   cut into buckets of ``bucket_width`` consecutive key values; each bucket is one window
-  partition of at most ``bucket_width`` rows, and only the small per-bucket summary
-  (one row per non-empty bucket) is scanned in order.
+  partition, and the per-bucket totals are scanned the same way one level up, so no
+  task orders more than about 2 * ``bucket_width`` rows at any size.
+* ``hot_keys`` and ``lookup_join``: joins that stay balanced when one key holds a large
+  share of the rows.
+* ``materialize``: cut the lineage of an input that many branches reuse.
 """
 
 from __future__ import annotations
@@ -43,46 +46,78 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return df
 
 
-def _bucketed(df: DataFrame, order_col: str, width: int) -> DataFrame:
-    # Integral division keeps 64-bit keys exact; bucket 0 spans (-width, width), so no
-    # bucket holds more than 2 * width - 1 distinct keys.
-    return df.withColumn("_bucket", F.expr(f"`{order_col}` div {int(width)}"))
+def _toward_zero(value: int, width: int) -> int:
+    return -((-value) // width) if value < 0 else value // width
+
+
+def scan_depth(df: DataFrame, key: str, width: int = DEFAULT_BUCKET_WIDTH) -> int:
+    """Levels of bucketing needed so that no ordered scan sees more than ``width``
+    consecutive key values (one small min/max aggregate)."""
+    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return 1
+    depth = 1
+    while hi - lo + 1 > width:
+        lo, hi = _toward_zero(lo, width), _toward_zero(hi, width)
+        depth += 1
+    return depth
+
+
+def _exclusive_prefix(df: DataFrame, key: str, value: str, how: str, width: int,
+                      depth: int) -> DataFrame:
+    """Add ``_prefix`` = sum or max of ``value`` over the rows with a smaller ``key``.
+
+    Rows are cut into buckets of ``width`` consecutive keys (integral division, so exact
+    for 64-bit keys; bucket 0 spans (-width, width)). Each bucket is one window partition,
+    and the per-bucket totals are scanned the same way one level up, until a level spans
+    at most ``width`` keys. No task ever orders more than 2 * width - 1 rows.
+    """
+    agg = F.sum if how == "sum" else F.max
+    if depth <= 1:
+        w = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+        return df.withColumn("_prefix", agg(value).over(w))
+    b, v = f"_b{depth}", f"_v{depth}"
+    cut = df.withColumn(b, F.expr(f"`{key}` div {int(width)}"))
+    totals = cut.groupBy(b).agg(agg(value).alias(v))
+    carried = (_exclusive_prefix(totals, b, v, how, width, depth - 1)
+               .select(b, F.col("_prefix").alias("_carry")))
+    inner = (Window.partitionBy(b).orderBy(key)
+             .rowsBetween(Window.unboundedPreceding, -1))
+    local = agg(value).over(inner)
+    if how == "sum":
+        combined = F.coalesce(F.col("_carry"), F.lit(0)) + F.coalesce(local, F.lit(0))
+    else:
+        combined = F.greatest(F.col("_carry"), local)
+    return cut.join(carried, b).withColumn("_prefix", combined).drop(b, "_carry")
 
 
 def number_in_order(df: DataFrame, order_col: str, start, out_col: str = "new_id",
-                    bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                    depth: int | None = None) -> DataFrame:
     """Add ``out_col`` = start, start + 1, ... in ascending ``order_col`` (unique, non-NULL).
 
-    ``start`` is an int or a Column. Per-bucket row counts are summed in bucket order to
-    give each bucket its offset; rows are then numbered inside their bucket.
+    ``start`` is an int or a Column; the number is ``start`` plus the count of rows
+    before, from a bounded bucketed scan (``_exclusive_prefix``).
     """
-    b = _bucketed(df, order_col, bucket_width)
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
-                            .alias("_offset"))
-    inner = Window.partitionBy("_bucket").orderBy(order_col)
+    if depth is None:
+        depth = scan_depth(df, order_col, bucket_width)
     start_col = start if not isinstance(start, int) else F.lit(start).cast("bigint")
-    return (b.join(offsets, "_bucket")
-             .withColumn(out_col, (start_col + F.col("_offset")
-                                   + F.row_number().over(inner) - 1).cast("bigint"))
-             .drop("_bucket", "_offset"))
+    counted = _exclusive_prefix(df.withColumn("_one", F.lit(1).cast("bigint")), order_col,
+                                "_one", "sum", bucket_width, depth)
+    return (counted.withColumn(out_col, (start_col + F.coalesce(F.col("_prefix"), F.lit(0)))
+                               .cast("bigint"))
+            .drop("_one", "_prefix"))
 
 
 def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
-                       bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                       bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                       depth: int | None = None) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over rows with a smaller ``order_col``
     (NULL for the first row). ``order_col`` must be unique and non-NULL."""
-    b = _bucketed(df, order_col, bucket_width)
-    maxima = b.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = maxima.select("_bucket", F.max("_bmax").over(before).alias("_carry"))
-    inner = (Window.partitionBy("_bucket").orderBy(order_col)
-             .rowsBetween(Window.unboundedPreceding, -1))
-    local = F.max(value_col).over(inner)
-    return (b.join(carried, "_bucket")
-             .withColumn(out_col, F.greatest(F.col("_carry"), local))
-             .drop("_bucket", "_carry"))
+    if depth is None:
+        depth = scan_depth(df, order_col, bucket_width)
+    return (_exclusive_prefix(df, order_col, value_col, "max", bucket_width, depth)
+            .withColumnRenamed("_prefix", out_col))
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions.columns import present
 from registrar.operators.common import (broadcast_if_small, hot_keys, lookup_join,
-                                        once_per_key, running_max_before)
+                                        once_per_key, running_max_before, scan_depth)
 from registrar.operators.reads import first_account_per_student
 
 # (referring table, column, referenced table) of every reference between record tables.
@@ -84,7 +84,8 @@ def lateness(feed: DataFrame, key: str, name: str) -> DataFrame:
     the largest lateness in microseconds. A row's lateness is how far its ts lies behind
     the largest ts of the rows that arrived before it (arrival order = ``key`` order)."""
     rows = once_per_key(feed.select(key, "ts"), key)
-    scanned = running_max_before(rows, key, "ts", "_seen")
+    depth = scan_depth(feed, key)          # key range of the raw feed: no extra shuffle
+    scanned = running_max_before(rows, key, "ts", "_seen", depth=depth)
     late_us = F.greatest(F.coalesce(F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("_seen")),
                                     F.lit(0)), F.lit(0))
     return (scanned.select(late_us.alias("_late"))
