@@ -21,11 +21,12 @@ from registrar.operators.common import broadcast_if_small, materialize, number_i
 USER_COLUMNS = ["id", "username", "password", "role", "student_id", "fcm_token"]
 
 
-def provisioned_accounts(new_students: DataFrame, next_user_id: int) -> DataFrame:
+def provisioned_accounts(new_students: DataFrame, next_user_id: int,
+                         scan_depth: int | None = None) -> DataFrame:
     """Accounts for new students. ``new_students`` has seq, new_id and fields (the usable
     students inserts). Returns seq, id, username, password, role, student_id, fcm_token."""
     numbered = number_in_order(new_students.select("seq", "new_id", "fields"), "seq",
-                               next_user_id, out_col="user_id")
+                               next_user_id, out_col="user_id", depth=scan_depth)
     return numbered.select(
         "seq", F.col("user_id").alias("id"),
         field(F.col("fields"), "student_code").alias("username"),

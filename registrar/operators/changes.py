@@ -136,6 +136,32 @@ def next_id_of(table: DataFrame) -> int:
     return 1 if top is None else int(top) + 1
 
 
+def next_ids_of(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """``next_id_of`` for several tables in one job (a union of one-row aggregates)."""
+    parts = [df.agg(F.max("id").alias("top")).select(F.lit(n).alias("name"), "top")
+             for n, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return {r["name"]: 1 if r["top"] is None else int(r["top"]) + 1 for r in out.collect()}
+
+
+def feed_stats(ingested: DataFrame) -> dict[str, tuple[int, int]]:
+    """Per entity: (number of changes, scan depth of their seq range), in one job."""
+    from registrar.operators.common import DEFAULT_BUCKET_WIDTH, _toward_zero
+    out = {}
+    for r in ingested.groupBy("entity").agg(F.count(F.lit(1)).alias("n"),
+                                            F.min("seq").alias("lo"),
+                                            F.max("seq").alias("hi")).collect():
+        lo, hi, depth = r["lo"], r["hi"], 1
+        while hi - lo + 1 > DEFAULT_BUCKET_WIDTH:
+            lo, hi = (_toward_zero(lo, DEFAULT_BUCKET_WIDTH),
+                      _toward_zero(hi, DEFAULT_BUCKET_WIDTH))
+            depth += 1
+        out[r["entity"]] = (r["n"], depth)
+    return out
+
+
 class EntityResult:
     """Result of applying one entity's changes: a status per change and the new table.
 
@@ -169,15 +195,17 @@ class EntityChanges:
     """
 
     def __init__(self, table: DataFrame, ingested: DataFrame, entity: str,
-                 next_id: int | None = None, change_count: int | None = None):
+                 next_id: int | None = None, change_count: int | None = None,
+                 scan_depth: int | None = None):
         self.table = table
         self.entity = entity
         self.columns = [(c, t) for c, t in ENTITY_COLUMNS[entity] if c in table.columns]
         ch = ingested.select("seq", "op", "target_id", "fields", "usable")
         self.next_id = next_id_of(table) if next_id is None else int(next_id)
         self.inserts = ch.where(F.col("op") == "insert")
+        self.scan_depth = scan_depth
         self.inserted = number_in_order(self.inserts.where("usable").select("seq", "fields"),
-                                        "seq", self.next_id)
+                                        "seq", self.next_id, depth=scan_depth)
         self.targeted = ch.where(F.col("op").isin("update", "delete"))
         if change_count is None:
             change_count = ch.count()

@@ -24,8 +24,8 @@ from registrar.functions.columns import read_as
 from registrar.operators.accounts import (_as_users, apply_renames, cascade_remove,
                                           code_renames, provisioned_accounts)
 from registrar.operators.changes import (BROADCAST_ROWS, ENTITY_COLUMNS, EntityChanges,
-                                         entity_changes, field, ingest_changes, names,
-                                         next_id_of)
+                                         entity_changes, feed_stats, field, ingest_changes,
+                                         names, next_id_of, next_ids_of)
 from registrar.operators.common import broadcast_if_small, materialize
 from registrar.operators.notify import OUTBOX_COLUMNS, added_messages, updated_messages
 
@@ -88,9 +88,13 @@ def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame
     ing = ingested if ingested is not None else materialize(ingest_changes(changes))
     tables = {"students": students, "scores": scores, "courses": courses,
               "semesters": semesters}
-    counts = {r["entity"]: r["count"] for r in ing.groupBy("entity").count().collect()}
-    engines = {e: EntityChanges(tables[e], entity_changes(ing, e), e, next_ids.get(e),
-                                change_count=counts.get(e, 0))
+    stats = feed_stats(ing)
+    missing = {n: t for n, t in {**tables, "users": users}.items() if n not in next_ids}
+    if missing:
+        next_ids.update(next_ids_of(missing))
+    engines = {e: EntityChanges(tables[e], entity_changes(ing, e), e, next_ids[e],
+                                change_count=stats.get(e, (0, 1))[0],
+                                scan_depth=stats.get(e, (0, 1))[1])
                for e in ENTITIES}
     deletes = _student_deletes(ing)
 
@@ -100,8 +104,8 @@ def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame
     co = engines["courses"].result()
     se = engines["semesters"].result()
 
-    users_next = next_ids.get("users") or next_id_of(users)
-    accounts = provisioned_accounts(st.inserted, users_next)
+    accounts = provisioned_accounts(st.inserted, next_ids["users"],
+                                    scan_depth=stats.get("students", (0, 1))[1])
     all_users = (users.withColumn("_birth", F.lit(None).cast("bigint"))
                  .unionByName(_as_users(accounts.withColumnRenamed("seq", "_birth"), users,
                                         keep=("_birth",))))
