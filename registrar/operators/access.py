@@ -282,7 +282,7 @@ SELECT role, count(*) AS accounts,
 FROM users GROUP BY role
 """
 
-# Reference SQL (DuckDB) for the access jobs, over views named after the feeds and tables.
+# Expected-result SQL (DuckDB) for the access jobs, over views named after the feeds and tables.
 # The shared steps are common table expressions; each job adds its final SELECT.
 ACCESS_STEPS_SQL = """
 WITH lg AS (SELECT DISTINCT * FROM logins),

@@ -7,7 +7,7 @@ delete, and ``body`` is a JSON object of column assignments.
 Applying N changes one at a time is reproduced without a loop. Every id has a lifetime:
 it is born before the feed (a row of the table) or at the insert that creates it, and it
 dies at the first delete after its birth (or at an outside event such as a cascade). An
-update or delete is judged against that lifetime, which gives its status, and each
+update or delete is checked against that lifetime, which gives its status, and each
 column of a surviving row takes the value of the last successful update that names it.
 All of this is joins and aggregates keyed by id; the only ordered scan is the
 consecutive numbering of inserts, done in bounded buckets (``number_in_order``).
@@ -93,7 +93,7 @@ def _unreadable(value: Column, type_name: Column) -> Column:
 
 def ingest_changes(changes: DataFrame,
                    entity_columns: dict[str, list[tuple[str, str]]] = ENTITY_COLUMNS) -> DataFrame:
-    """One row per distinct seq with the body parsed into ``fields`` and a verdict.
+    """One row per distinct seq with the body parsed into ``fields`` and whether it can be applied.
 
     ``usable`` is always true for deletes. An insert or update is unusable when its body
     is missing, not a JSON object or empty; names ``id`` or a column the entity does not

@@ -132,7 +132,7 @@ def first_account_per_student(users: DataFrame) -> DataFrame:
                  .select("student_id", "a.user_id", "a.username", "a.fcm_token"))
 
 
-# Reference SQL (DuckDB) for the reads above, over views named after the tables.
+# Expected-result SQL (DuckDB) for the reads above, over views named after the tables.
 STUDENTS_ALL_SQL = "SELECT id, student_code, full_name, major FROM students"
 
 COURSE_CATALOG_SQL = """

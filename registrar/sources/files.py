@@ -42,9 +42,12 @@ def write_table(df: DataFrame, target: str, table: str | None = None, mode: str
                 jdbc_properties: dict | None = None) -> str:
     """Persist a table version.
 
-    ``target`` is a folder for a new Parquet version, or a JDBC URL to append the rows to
-    ``table``. A folder must not exist yet and must not hold files the plan reads.
+    ``target`` is a folder for a new Parquet version (``mode`` "new"), or a JDBC URL to
+    append the rows to ``table`` (``mode`` "new" or "append"). A folder must not exist
+    yet and must not hold files the plan reads.
     """
+    if mode not in ("new", "append") or (mode == "append" and not target.startswith("jdbc:")):
+        raise ValueError(f"unsupported write mode {mode!r} for {target}")
     if target.startswith("jdbc:"):
         if not table:
             raise ValueError("a database target needs a table name")

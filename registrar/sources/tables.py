@@ -140,7 +140,7 @@ def load_tables(spark: SparkSession, source: str, **kw) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB): size of each record table, over views named after the tables.
+# Expected-result SQL (DuckDB): size of each record table, over views named after the tables.
 LOAD_TABLES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
     f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns "

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL against plain-Python models, on the odd tables."""
+"""Jobs without expected-result SQL against plain-Python models, on the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL in DuckDB, over the odd tables (NULLs, repeats,
+"""Jobs against their expected-result SQL in DuckDB, over the odd tables (NULLs, repeats,
 repeated keys)."""
 
 from __future__ import annotations
@@ -63,7 +63,7 @@ def duck(data_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, duck, job, sql):
+def test_job_matches_expected_sql(spark, data_dir, duck, job, sql):
     df = job(spark, f"{data_dir}/odd")
     res = duck.execute(sql)
     assert [d[0] for d in res.description] == df.columns
