@@ -49,9 +49,9 @@ def rows_of(df, cols=None):
 
 @pytest.fixture(scope="session")
 def golden(spark):
-    """Small hand-written record tables with the awkward cases: a student with two
-    accounts, an account of a student that does not exist, empty and NULL tokens, a
-    semester without a date, courses pointing at nothing."""
+    """Small record tables, made up for the tests, with the awkward cases: a student
+    with two accounts, an account of a student that does not exist, empty and NULL
+    tokens, a semester without a date, courses pointing at nothing."""
     import datetime as dt
     students = spark.createDataFrame(
         [(1, "SV1", "An", "CS"), (2, "SV2", "Bình", "EE"), (3, "SV3", "Chi", "CS")],
