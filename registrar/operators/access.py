@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions.columns import is_exactly, whole_number
-from registrar.operators.common import hot_keys, lookup_join, once_per_key
+from registrar.operators.common import hot_keys, lookup_join, materialize, once_per_key
 
 METHODS = ("GET", "POST", "PUT", "DELETE")
 RESOURCES = ("students", "grades", "courses", "semesters")
@@ -254,7 +254,9 @@ def grades_reads_served(decisions: DataFrame, scores: DataFrame) -> DataFrame:
                      empty.alias("_empty"))
 
     sc = scores.select("student_id", "semester_id")
-    pair = sc.groupBy("student_id", "semester_id").agg(F.count(F.lit(1)).alias("n"))
+    # One pass over scores: the (student, semester) tallies, kept for the three rollups.
+    pair = materialize(sc.groupBy("student_id", "semester_id")
+                       .agg(F.count(F.lit(1)).alias("n")))
     tallies = (pair.where(F.col("student_id").isNotNull() & F.col("semester_id").isNotNull())
                .unionByName(pair.where(F.col("student_id").isNotNull())
                             .groupBy("student_id").agg(F.sum("n").alias("n"))

@@ -48,7 +48,8 @@ def _student_deletes(ingested: DataFrame) -> DataFrame:
 
 
 def score_cascade_deaths(scores: DataFrame, sc: EntityChanges,
-                         student_deletes: DataFrame) -> DataFrame:
+                         student_deletes: DataFrame,
+                         student_changes: int | None = None) -> DataFrame:
     """(id, death): the first students delete that hits each score row, i.e. whose target
     equals the row's student_id at that moment and which comes after the row's birth."""
     initial = (scores.select("id", F.lit(None).cast("bigint").alias("start"),
@@ -64,7 +65,12 @@ def score_cascade_deaths(scores: DataFrame, sc: EntityChanges,
              .where(F.col("birth").isNull() | (F.col("start") > F.col("birth")))
              .drop("birth"))
     versions = initial.unionByName(moves)
-    hit_students = broadcast_if_small(student_deletes.select("sid").distinct(), BROADCAST_ROWS)
+    hit_students = student_deletes.select("sid").distinct()
+    # Deleted students come from the feed; with few enough students changes the set is
+    # broadcast without a separate size check.
+    hit_students = (F.broadcast(hit_students)
+                    if student_changes is not None and student_changes <= BROADCAST_ROWS
+                    else broadcast_if_small(hit_students, BROADCAST_ROWS))
     candidates = broadcast_if_small(
         materialize(versions.join(hit_students, versions["v"] == hit_students["sid"],
                                   "left_semi").select("id").distinct()), BROADCAST_ROWS)
@@ -100,7 +106,8 @@ def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame
 
     st = engines["students"].result()
     sc = engines["scores"].result(
-        extra_deaths=score_cascade_deaths(scores, engines["scores"], deletes))
+        extra_deaths=score_cascade_deaths(scores, engines["scores"], deletes,
+                                          stats.get("students", (0, 1))[0]))
     co = engines["courses"].result()
     se = engines["semesters"].result()
 
