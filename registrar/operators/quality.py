@@ -194,3 +194,24 @@ SELECT semester_id, count(*) AS marks,
          AS off_step
 FROM scores GROUP BY semester_id
 """
+
+
+def score_distribution_by_subject(scores: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per exact subject name and semester: the count of valid marks (0 to 10), their
+    approximate quartiles, and how many marks were missing or out of range.
+
+    The quartiles come from ``percentile_approx``, a mergeable sketch: partial sketches
+    are built before the shuffle, so a subject with very many marks is not gathered in
+    one place. With ``accuracy`` a, each quartile is within about 1/a of the exact rank.
+    """
+    s = F.col("score")
+    valid = (s >= 0) & (s <= 10)
+    marks = F.when(valid, s)
+    q = F.percentile_approx(marks, [0.25, 0.5, 0.75], accuracy)
+    return (scores.where(F.col("subject_name").isNotNull())
+            .groupBy("subject_name", "semester_id")
+            .agg(F.count(marks).alias("marks"), q.alias("_q"),
+                 F.count(F.when(~valid | s.isNull(), 1)).alias("invalid"))
+            .select("subject_name", "semester_id", "marks",
+                    F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"),
+                    F.col("_q")[2].alias("p75"), "invalid"))

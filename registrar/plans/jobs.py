@@ -295,5 +295,9 @@ def marks_out_of_range(spark, source) -> DataFrame:
     return Q.marks_out_of_range(_t(spark, source, "scores"))
 
 
+def score_distribution_by_subject(spark, source) -> DataFrame:
+    return Q.score_distribution_by_subject(_t(spark, source, "scores"))
+
+
 def row_count(df: DataFrame) -> int:
     return df.agg(F.count(F.lit(1))).first()[0]

@@ -94,3 +94,28 @@ def test_change_feed_errors_daily_matches_one_at_a_time_parse(spark, data_dir):
     want = Counter((r.ts.date(), r.entity, r.op) for r in feed.values()
                    if not parse(r.entity, r.op, r.body)[0])
     assert got == dict(want)
+
+
+def test_score_quartiles_close_to_exact(spark, data_dir, duck):
+    got = {(r.subject_name, r.semester_id): r for r in
+           jobs.score_distribution_by_subject(spark, f"{data_dir}/odd").collect()}
+    exact = duck.execute("""
+        SELECT subject_name, semester_id,
+               count(*) FILTER (WHERE score BETWEEN 0 AND 10) AS marks,
+               quantile_disc(score, [0.25, 0.5, 0.75])
+                 FILTER (WHERE score BETWEEN 0 AND 10) AS q,
+               count(*) FILTER (WHERE score IS NULL OR score < 0 OR score > 10) AS invalid,
+               list(score ORDER BY score) FILTER (WHERE score BETWEEN 0 AND 10) AS vals
+        FROM scores WHERE subject_name IS NOT NULL GROUP BY ALL""").fetchall()
+    assert len(got) == len(exact)
+    for subject, semester, marks, q, invalid, vals in exact:
+        r = got[(subject, semester)]
+        assert (r.marks, r.invalid) == (marks, invalid)
+        if not marks:
+            assert r.median is None
+            continue
+        # Each approximate quartile must be a mark whose rank is near the exact rank.
+        for value, frac in ((r.p25, 0.25), (r.median, 0.5), (r.p75, 0.75)):
+            lo = vals[max(0, int(frac * marks) - 1 - marks // 100)]
+            hi = vals[min(marks - 1, int(frac * marks) + 1 + marks // 100)]
+            assert lo <= value <= hi
