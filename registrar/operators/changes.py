@@ -300,7 +300,9 @@ def apply_changes(table: DataFrame, changes: DataFrame, entity: str, ops=OPS,
                   next_id: int | None = None) -> EntityResult:
     """Apply the feed's ``ops`` changes of ``entity`` to ``table`` (raw feed in)."""
     ing = materialize(entity_changes(ingest_changes(changes), entity, ops))
-    return EntityChanges(table, ing, entity, next_id).result()
+    count, depth = feed_stats(ing).get(entity, (0, 1))
+    return EntityChanges(table, ing, entity, next_id, change_count=count,
+                         scan_depth=depth).result()
 
 
 def change_outcomes(table: DataFrame, changes: DataFrame, entity: str) -> DataFrame:

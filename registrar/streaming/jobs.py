@@ -181,10 +181,17 @@ def read_access_decisions(spark: SparkSession, state: str) -> DataFrame:
 
 # Whole change feed
 
+# Tables a batch can change, by the entities its changes name: a students change also
+# reaches accounts (new accounts, renames) and scores (delete cascade).
+_REACHES = {"students": ("students", "users", "scores"), "scores": ("scores",),
+            "courses": ("courses",), "semesters": ("semesters",)}
+
+
 def start_change_log_stream(spark: SparkSession, source: str, tables: dict[str, DataFrame],
                             state: str, **kw):
     """Apply the change stream batch by batch to the five tables, starting from
-    ``tables``. Outcomes and table versions are committed per batch under ``state``."""
+    ``tables``. Outcomes and table versions are committed per batch under ``state``; a
+    table that no change of the batch can reach keeps its previous version unwritten."""
     changes = read_feed_stream(spark, source, "changes", **kw).dropDuplicates(["seq"])
     store = BatchStore(spark, f"{state}/batches")
 
@@ -192,18 +199,28 @@ def start_change_log_stream(spark: SparkSession, source: str, tables: dict[str,
         if store.committed(batch_id):
             return
         prev = store.last()
+        paths = dict(prev["paths"]) if prev else {n: None for n in RECORD_TABLES}
+        current = {n: spark.read.parquet(paths[n]) if paths[n] else tables[n]
+                   for n in RECORD_TABLES}
         if prev:
-            current = {n: spark.read.parquet(f"{prev['folder']}/{n}") for n in RECORD_TABLES}
             next_ids = dict(prev["next_ids"])
         else:
-            current = dict(tables)
             next_ids = {n: next_id_of(tables[n]) for n in RECORD_TABLES}
-        res = apply_change_log(current["students"], current["users"], current["semesters"],
-                               current["courses"], current["scores"], batch, next_ids=next_ids)
-        folder = store.new_folder(batch_id)
-        res.outcomes.write.parquet(f"{folder}/outcomes")
-        for n in RECORD_TABLES:
-            res.tables[n].write.parquet(f"{folder}/{n}")
+        batch.persist()
+        try:
+            entities = {r["entity"] for r in batch.select("entity").distinct().collect()}
+            res = apply_change_log(current["students"], current["users"],
+                                   current["semesters"], current["courses"],
+                                   current["scores"], batch, next_ids=next_ids)
+            folder = store.new_folder(batch_id)
+            res.outcomes.write.parquet(f"{folder}/outcomes")
+            reached = {t for e in entities for t in _REACHES.get(e, ())}
+            for n in RECORD_TABLES:
+                if n in reached:
+                    res.tables[n].write.parquet(f"{folder}/{n}")
+                    paths[n] = f"{folder}/{n}"
+        finally:
+            batch.unpersist()
         added = (spark.read.parquet(f"{folder}/outcomes")
                  .where((F.col("op") == "insert") & (F.col("status") == 200))
                  .groupBy("entity").count().collect())
@@ -211,7 +228,7 @@ def start_change_log_stream(spark: SparkSession, source: str, tables: dict[str,
             next_ids[r["entity"]] += r["count"]
             if r["entity"] == "students":
                 next_ids["users"] += r["count"]
-        store.commit(batch_id, {"folder": folder, "outputs": ["outcomes", *RECORD_TABLES],
+        store.commit(batch_id, {"folder": folder, "outputs": ["outcomes"], "paths": paths,
                                 "next_ids": next_ids})
 
     return (changes.writeStream.foreachBatch(run)
@@ -223,6 +240,7 @@ def read_change_log_state(spark: SparkSession, state: str, initial: dict[str, Da
     """(outcomes so far, current tables) of a change-log stream."""
     store = BatchStore(spark, f"{state}/batches")
     last = store.last()
-    tables = ({n: spark.read.parquet(f"{last['folder']}/{n}") for n in RECORD_TABLES}
-              if last else dict(initial))
+    paths = last["paths"] if last else {n: None for n in RECORD_TABLES}
+    tables = {n: spark.read.parquet(paths[n]) if paths[n] else initial[n]
+              for n in RECORD_TABLES}
     return store.read_all("outcomes"), tables

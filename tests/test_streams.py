@@ -90,3 +90,26 @@ def test_change_log_stream_equals_batch(spark, data_dir):
         assert sorted(map(tuple, final[name].collect()), key=str) == sorted(
             map(tuple, batch.tables[name].collect()), key=str), name
     assert C.ingest_changes(changes).count() == outcomes.count()
+
+
+def test_change_log_stream_batch_touching_one_table(spark, golden):
+    from conftest import make_changes
+    base = work_folder(spark, "test-change-log-partial")
+    first = make_changes(spark, [
+        (1, "students", "insert", None, '{"student_code":"SV4"}'),
+        (2, "scores", "update", 1, '{"score":9}'),
+        (3, "students", "delete", 2, None)])
+    second = make_changes(spark, [
+        (4, "courses", "update", 1, '{"name":"Toán cao cấp"}'),
+        (5, "courses", "delete", 4, None)])
+    first.write.parquet(f"{base}/in/chunk-000")
+    _finish(S.start_change_log_stream(spark, f"{base}/in", golden, f"{base}/st"))
+    second.write.parquet(f"{base}/in/chunk-001")
+    _finish(S.start_change_log_stream(spark, f"{base}/in", golden, f"{base}/st"))
+    outcomes, final = S.read_change_log_state(spark, f"{base}/st", golden)
+    batch = apply_change_log(golden["students"], golden["users"], golden["semesters"],
+                             golden["courses"], golden["scores"], first.unionByName(second))
+    assert sorted(map(tuple, outcomes.collect())) == sorted(map(tuple, batch.outcomes.collect()))
+    for name in golden:
+        assert sorted(map(tuple, final[name].collect()), key=str) == sorted(
+            map(tuple, batch.tables[name].collect()), key=str), name
