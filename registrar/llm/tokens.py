@@ -26,7 +26,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_CODES = _EXACT_CODES.copy()
 _CODES[65:91] = _CODES[97:123]
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
@@ -54,11 +55,11 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each byte span ``data[start:end]``."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, exact: bool = False) -> np.ndarray:
+    """64-bit hash of each byte span ``data[start:end]``; ``exact`` tells ``A-Z`` from ``a-z``."""
     power, inverse = _power_tables(data.size + 1)
     sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum(_CODES[data] * power[:data.size], out=sums[1:])
+    np.cumsum((_EXACT_CODES if exact else _CODES)[data] * power[:data.size], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
