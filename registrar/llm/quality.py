@@ -132,8 +132,8 @@ def train(texts: pa.Array, labels: np.ndarray) -> QualityModel:
     if len(set(labels.tolist())) < 2:
         size = line_features(pa.array([""]))[0].shape[1]
         return QualityModel(np.zeros(size), np.zeros((2, 2)), 0.0, 0.0)
-    features, length, first = line_features(texts)
-    features = features.astype(np.float64)
+    features, length, first = zip(*(line_features(block) for block in tokens.text_blocks(texts)))
+    features, length, first = np.concatenate(features, dtype=np.float64), np.concatenate(length), tokens.joined_offsets(first)
     owner = np.repeat(np.arange(len(labels)), np.diff(first))
     target = labels[owner].astype(float)
     has_next = owner[1:] == owner[:-1]

@@ -133,6 +133,21 @@ def blocks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
             start = stop
 
 
+def text_blocks(column: pa.Array) -> Iterator[pa.Array]:
+    """A column cut as ``blocks`` does, to keep work on a long one within bounded memory."""
+    for block in blocks(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text"):
+        yield block.column("text")
+
+
+def joined_offsets(parts: list[np.ndarray]) -> np.ndarray:
+    """Offsets of blocks, each beginning with 0, as offsets into the joined blocks."""
+    found, at = [np.zeros(1, np.int64)], 0
+    for part in parts:
+        found.append(part[1:] + at)
+        at += part[-1]
+    return np.concatenate(found)
+
+
 def signed(values: np.ndarray) -> pa.Array:
     """64-bit hashes as the signed longs that Spark has."""
     return pa.array(np.ascontiguousarray(values).view(np.int64))

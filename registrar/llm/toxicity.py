@@ -72,6 +72,12 @@ def encode(column: pa.Array) -> Encoded:
     return Encoded(rows, words.first, counts.argmax(axis=1))
 
 
+def encode_all(column: pa.Array) -> Encoded:
+    """``encode`` for a long column, block by block."""
+    rows, first, language = zip(*(encode(block) for block in tokens.text_blocks(column)))
+    return Encoded(np.concatenate(rows), tokens.joined_offsets(first), np.concatenate(language))
+
+
 class ToxicityModel(NamedTuple):
     table: np.ndarray
     filters: list[np.ndarray]
@@ -158,7 +164,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, batch: int = 64)
                              np.zeros(total + 1, np.float32), np.zeros(LANGUAGES))
     order = random.permutation(len(labels))
     kept, fitted = order[:len(order) // 5], order[len(order) // 5:]
-    encoded = encode(texts.take(pa.array(fitted)))
+    encoded = encode_all(texts.take(pa.array(fitted)))
     target = labels[fitted]
     model = ToxicityModel(_first_table(encoded, target, random), filters, np.zeros(total, np.float32), output,
                           np.zeros(LANGUAGES))
@@ -189,7 +195,7 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 6, batch: int = 64)
                             step = np.sqrt(table_rate[own[:, n]])[:, None]
                             np.add.at(table_rate, own[:, n], (change ** 2).mean(axis=1))
                             np.add.at(model.table, own[:, n], -rate * change / step)
-    judged = encode(texts.take(pa.array(kept)))
+    judged = encode_all(texts.take(pa.array(kept)))
     return model._replace(thresholds=_thresholds(model.logits(judged), judged.language, labels[kept]))
 
 
