@@ -9,10 +9,11 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+# Patterns end with (?![\s\S]), since $ would also match before a final line break.
+WHOLE_NUMBER = r"^[+-]?[0-9]+(?![\s\S])"
 # A JSON-style number written as text: optional sign, digits, optional fraction and exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?(?![\s\S])"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?![\s\S])"
 
 
 def col_(c) -> Column:

@@ -159,7 +159,8 @@ def failed_logins_daily(outcomes: DataFrame) -> DataFrame:
 
 def request_status_hourly(decisions: DataFrame) -> DataFrame:
     """Requests per hour, resource, method and final status."""
-    hour = F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz")
+    # date_trunc would pass through the session's time zone
+    hour = F.expr("cast(to_date(ts) AS timestamp_ntz) + make_dt_interval(0, hour(ts))")
     return (decisions.groupBy(hour.alias("hour"), "resource", "method", "status")
             .agg(F.count(F.lit(1)).alias("requests")))
 

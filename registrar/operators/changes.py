@@ -112,9 +112,9 @@ def ingest_changes(changes: DataFrame,
     op = F.col("op")
     missing_code = ((F.col("entity") == "students") & (op == "insert")
                     & field(mc, "student_code").isNull())
-    error = (F.when(types.isNull(), F.lit("unknown entity"))
+    error = (F.when(op == "delete", F.lit(None).cast("string"))
+              .when(types.isNull(), F.lit("unknown entity"))
               .when(~op.isin(list(OPS)), F.lit("unknown op"))
-              .when(op == "delete", F.lit(None).cast("string"))
               .when(mc.isNull(), F.lit("body is not a JSON object"))
               .when(F.size(mc) == 0, F.lit("body is empty"))
               .when(F.map_contains_key(mc, F.lit("id")), F.lit("id cannot be set"))

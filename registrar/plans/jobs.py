@@ -28,6 +28,14 @@ def _t(spark, source, *names):
     return out[0] if len(out) == 1 else out
 
 
+def _written(spark, label, **frames) -> DataFrame:
+    """Write each frame to its own folder below a new one; return the first, read back."""
+    base = work_folder(spark, label)
+    for name, df in frames.items():
+        io.write_table(df, f"{base}/{name}")
+    return spark.read.parquet(f"{base}/{next(iter(frames))}")
+
+
 # Reads
 
 def students_all(spark: SparkSession, source: str) -> DataFrame:
@@ -115,9 +123,11 @@ def change_outcomes(spark, source, entity: str = "scores") -> DataFrame:
 def _entity_job(entity, ops):
     def job(spark, source):
         table, changes = _t(spark, source, entity, "changes")
-        return C.apply_changes(table, changes, entity, ops).table
+        result = C.apply_changes(table, changes, entity, ops)
+        return _written(spark, job.__name__, **{entity: result.table, "outcomes": result.outcomes})
     job.__name__ = f"{entity}_{ops[0]}"
-    job.__doc__ = f"The whole {entity} table after the feed's {entity} {ops[0]}s."
+    job.__doc__ = (f"The whole {entity} table after the feed's {entity} {ops[0]}s. It is written to a new "
+                   "folder, beside the status and new id of each change (outcomes).")
     return job
 
 
@@ -135,16 +145,24 @@ students_update = _entity_job("students", ("update",))
 
 
 def accounts_provision(spark, source) -> DataFrame:
-    return U.accounts_provision(*_t(spark, source, "users", "students", "changes"))
+    return _written(spark, "accounts_provision",
+                    users=U.accounts_provision(*_t(spark, source, "users", "students", "changes")))
 
 
 def usernames_sync(spark, source) -> DataFrame:
-    return U.usernames_sync(*_t(spark, source, "users", "students", "changes"))
+    return _written(spark, "usernames_sync",
+                    users=U.usernames_sync(*_t(spark, source, "users", "students", "changes")))
 
 
 def students_delete_cascade(spark, source) -> DataFrame:
-    return U.students_delete_cascade(*_t(spark, source, "students", "users", "scores",
-                                         "changes"))
+    """Table and id of all rows that stay after the feed's students deletes. The three new tables and
+    the status of each delete (outcomes) are written beside them."""
+    students, users, scores, changes = _t(spark, source, "students", "users", "scores", "changes")
+    left = U.cascade_remove(students, users, scores, U.deleted_student_ids(changes))
+    return _written(spark, "students_delete_cascade",
+                    remaining=U.students_delete_cascade(students, users, scores, changes),
+                    outcomes=C.apply_changes(students, changes, "students", ("delete",)).outcomes,
+                    **dict(zip(("students", "users", "scores"), left)))
 
 
 def apply_change_log(spark, source) -> DataFrame:
@@ -170,29 +188,34 @@ def apply_change_log_tables(spark, source, write: bool = True):
 
 
 def score_write_notifications(spark, source) -> DataFrame:
-    outbox, _ = L.score_write_notifications(*_t(spark, source, "changes", "scores", "users",
-                                                "students"))
-    return outbox
+    outbox, scores = L.score_write_notifications(*_t(spark, source, "changes", "scores", "users",
+                                                     "students"))
+    return _written(spark, "score_write_notifications", outbox=outbox, scores=scores)
 
 
 def student_admission(spark, source) -> DataFrame:
-    return L.student_admission(*_t(spark, source, "changes", "students", "users"))[0]
+    report, students, users = L.student_admission(*_t(spark, source, "changes", "students", "users"))
+    return _written(spark, "student_admission", report=report, students=students, users=users)
 
 
 def student_profile_update(spark, source) -> DataFrame:
-    return L.student_profile_update(*_t(spark, source, "changes", "students", "users"))[0]
+    report, students, users = L.student_profile_update(*_t(spark, source, "changes", "students", "users"))
+    return _written(spark, "student_profile_update", report=report, students=students, users=users)
 
 
 def student_withdrawal(spark, source) -> DataFrame:
-    return L.student_withdrawal(*_t(spark, source, "changes", "students", "users", "scores"))[0]
+    report, tables = L.student_withdrawal(*_t(spark, source, "changes", "students", "users", "scores"))
+    return _written(spark, "student_withdrawal", report=report, **tables)
 
 
 def notify_score_added(spark, source) -> DataFrame:
-    return N.notify_score_added(*_t(spark, source, "changes", "users", "students"))
+    return _written(spark, "notify_score_added",
+                    outbox=N.notify_score_added(*_t(spark, source, "changes", "users", "students")))
 
 
 def notify_score_updated(spark, source) -> DataFrame:
-    return N.notify_score_updated(*_t(spark, source, "changes", "users", "scores"))
+    return _written(spark, "notify_score_updated",
+                    outbox=N.notify_score_updated(*_t(spark, source, "changes", "users", "scores")))
 
 
 # Access log
