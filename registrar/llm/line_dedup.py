@@ -103,7 +103,8 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
         runs.add(batch.select("key1", "key2", "id").distinct().groupBy("key1", "key2")
                  .agg(F.count(F.lit(1)).alias("documents"), F.max("id").alias("keeper")))
 
-    repeated = merged(runs.all_keys()).where(F.col("documents") >= min_documents)
+    # Written first, so that the join below reads it as it is and can split a very common line.
+    repeated = save(merged(runs.all_keys()).where(F.col("documents") >= min_documents), "repeated")
     gone = (lines.join(repeated, ["key1", "key2"]).where("id != keeper").groupBy("id", "content")
             .agg(F.collect_set("place").alias("gone")).toDF("_id", "_content", "_gone"))
     kept = documents.join(gone, (F.col(id_col).cast("long") == F.col("_id")) & (F.xxhash64(text) == F.col("_content")),
