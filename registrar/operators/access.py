@@ -46,7 +46,7 @@ def login_outcomes(logins: DataFrame, users: DataFrame) -> DataFrame:
     """One row per distinct attempt: status 404, 401 or 200, and the account on 200."""
     lg = once_per_key(logins, "attempt_id")
     accounts = first_account_per_username(users)
-    hot = [] if logins.isStreaming else hot_keys(logins, "username")
+    hot = {} if logins.isStreaming else hot_keys(logins, "username")
     j = lookup_join(lg, accounts, "username", "_account_name", "left", hot)
     status = (F.when(F.col("_a").isNull(), F.lit(404))
                .when(~F.coalesce(F.col("password_ok"), F.lit(False)), F.lit(401))
@@ -85,32 +85,27 @@ def _route_status(auth_status: Column) -> Column:
              .otherwise(F.lit(403)))
 
 
-def hot_credentials(requests: DataFrame) -> list:
+def hot_credentials(requests: DataFrame) -> dict:
     """The credentials cited most often (sampled from the raw feed)."""
-    return [] if requests.isStreaming else hot_keys(requests, credential("auth_header"))
+    return {} if requests.isStreaming else hot_keys(requests, credential("auth_header"))
 
 
 def decide_requests(requests: DataFrame, sessions: DataFrame,
-                    hot: list | None = None) -> DataFrame:
+                    hot: dict | None = None) -> DataFrame:
     """Every distinct request with its credential, authentication status, final status and
     claims: request_id, ts, method, resource, query, credential, auth_status, status,
     user_id, role, student_id.
 
-    Only requests with a numeric credential take part in the session join (one shuffle
-    keyed by session id); the rest are decided without it, so NULL keys never pile up in
-    one partition. The most frequent credentials (such as one replayed by a stale client)
-    are joined map-side against their sessions (``lookup_join``).
+    One join looks up the sessions. Requests without a numeric credential, and those of very
+    frequent credentials (such as one replayed by a stale client), are dealt over many tasks
+    (``lookup_join``).
     """
     rq = once_per_key(requests, "request_id").withColumn("credential", credential("auth_header"))
     s = sessions.select(F.col("session_id").alias("_sid"), F.col("user_id").alias("_uid"),
                         F.col("role").alias("_role"), F.col("student_id").alias("_stid"),
                         "issued_at", "expires_at")
     hot = hot_credentials(requests) if hot is None else hot
-    cited = lookup_join(rq.where(F.col("credential").isNotNull()), s, "credential", "_sid",
-                        "left", hot)
-    uncited = rq.where(F.col("credential").isNull()).select(
-        rq.columns + [F.lit(None).cast(t).alias(c) for c, t in s.dtypes])
-    j = cited.unionByName(uncited)
+    j = lookup_join(rq, s, "credential", "_sid", "left", hot)
     header = F.col("auth_header")
     inside = ((F.col("ts") >= F.col("issued_at")) & (F.col("ts") < F.col("expires_at")))
     auth = (F.when(header.isNull() | (header == ""), F.lit(401))
@@ -166,7 +161,7 @@ def request_status_hourly(decisions: DataFrame) -> DataFrame:
 
 
 def expired_credential_replays(requests: DataFrame, sessions: DataFrame,
-                               hot: list | None = None) -> DataFrame:
+                               hot: dict | None = None) -> DataFrame:
     """Sessions whose credential keeps arriving at or after its expiry."""
     rq = (once_per_key(requests, "request_id")
           .select("request_id", "ts", credential("auth_header").alias("credential"))
@@ -190,7 +185,7 @@ def fail_open_writes(decisions: DataFrame) -> DataFrame:
 
 
 def session_activity(decisions: DataFrame, sessions: DataFrame,
-                     hot: list | None = None) -> DataFrame:
+                     hot: dict | None = None) -> DataFrame:
     """Per cited session: requests citing it, how many were allowed, first and last use."""
     s = sessions.select("session_id", "user_id")
     cited = decisions.where(F.col("credential").isNotNull()).select("credential", "status", "ts")
@@ -227,12 +222,20 @@ def _query_param(query: Column, key: str) -> Column:
     return F.when(pos == 0, F.lit("")).otherwise(hit.substr(pos + 1, F.length(hit)))
 
 
+def _tally_key(student_id: Column, semester_id: Column) -> Column:
+    """The ids as one text; NULL leaves its side of the slash empty."""
+    left, right = (F.coalesce(c.cast("string"), F.lit("")) for c in (student_id, semester_id))
+    return F.concat(left, F.lit("/"), right)
+
+
 def grades_reads_served(decisions: DataFrame, scores: DataFrame) -> DataFrame:
     """For each allowed GET on grades: how many score rows that read returned.
 
     Counts come from pre-aggregated score tallies (per student and semester, per student,
     per semester and in total), looked up by the filter the read applied; no per-request
-    scan of scores. NULL in a lookup key means "no filter on that column".
+    scan of scores. The lookup key is the text "student/semester", with nothing for a column
+    that is not filtered. The reads are stored first, so that very frequent ones, such as
+    those without any filter, can be found and dealt over many tasks.
     """
     reads = decisions.where((F.col("method") == "GET") & (F.col("resource") == "grades")
                             & (F.col("status") == 200))
@@ -251,31 +254,21 @@ def grades_reads_served(decisions: DataFrame, scores: DataFrame) -> DataFrame:
     # A read matches nothing when a student has no student id or a filter is not a number.
     empty = F.when(student, F.col("student_id").isNull()).otherwise(
         (sid_on & sid_v.isNull()) | (sem_on & sem_v.isNull()))
-    r = reads.select("request_id", "role", k_student.alias("_ks"), k_semester.alias("_km"),
-                     empty.alias("_empty"))
+    r = materialize(reads.select("request_id", "role", F.when(~empty, _tally_key(k_student, k_semester))
+                                 .alias("_filter")))
 
-    sc = scores.select("student_id", "semester_id")
     # One pass over scores: the (student, semester) tallies, kept for the three rollups.
-    pair = materialize(sc.groupBy("student_id", "semester_id")
-                       .agg(F.count(F.lit(1)).alias("n")))
-    tallies = (pair.where(F.col("student_id").isNotNull() & F.col("semester_id").isNotNull())
-               .unionByName(pair.where(F.col("student_id").isNotNull())
-                            .groupBy("student_id").agg(F.sum("n").alias("n"))
-                            .withColumn("semester_id", F.lit(None).cast("bigint")))
-               .unionByName(pair.where(F.col("semester_id").isNotNull())
-                            .groupBy("semester_id").agg(F.sum("n").alias("n"))
-                            .withColumn("student_id", F.lit(None).cast("bigint")))
-               .unionByName(pair.agg(F.sum("n").alias("n"))
-                            .withColumn("student_id", F.lit(None).cast("bigint"))
-                            .withColumn("semester_id", F.lit(None).cast("bigint"))))
-    t = tallies.select(F.col("student_id").alias("_ts"), F.col("semester_id").alias("_tm"), "n")
-    cond = r["_ks"].eqNullSafe(t["_ts"]) & r["_km"].eqNullSafe(t["_tm"])
-    j = r.where(~F.col("_empty")).join(t, cond, "left")
-    counted = j.select("request_id", "role",
-                       F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("rows_returned"))
-    zero = r.where(F.col("_empty")).select("request_id", "role",
-                                           F.lit(0).cast("bigint").alias("rows_returned"))
-    return counted.unionByName(zero)
+    pair = materialize(scores.groupBy("student_id", "semester_id").agg(F.count(F.lit(1)).alias("n")))
+    by_student, by_semester = F.col("student_id").isNotNull(), F.col("semester_id").isNotNull()
+    student_id, semester_id, none = F.col("student_id"), F.col("semester_id"), F.lit(None)
+    tallies = (pair.where(by_student & by_semester).select(_tally_key(student_id, semester_id).alias("_key"), "n")
+               .unionByName(pair.where(by_student).groupBy(_tally_key(student_id, none).alias("_key"))
+                            .agg(F.sum("n").alias("n")))
+               .unionByName(pair.where(by_semester).groupBy(_tally_key(none, semester_id).alias("_key"))
+                            .agg(F.sum("n").alias("n")))
+               .unionByName(pair.agg(F.sum("n").alias("n")).select(_tally_key(none, none).alias("_key"), "n")))
+    return (lookup_join(r, tallies, "_filter", "_key", "left", hot_keys(r, "_filter"))
+            .select("request_id", "role", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows_returned")))
 
 
 ROLE_CENSUS_SQL = """

@@ -36,9 +36,10 @@ OPS = ("insert", "update", "delete")
 # Largest per-id change summary (or set of targeted ids) that is broadcast rather than
 # joined with a shuffle of the table.
 BROADCAST_ROWS = 500_000
-# Below this many changes no single target can overload a task, so hot targets are not
-# looked for.
-HOT_SPLIT_MIN_ROWS = 1_000_000
+
+# The next JSON number that follows a colon outside of quotes, and the text before it.
+BARE_NUMBER = (r'\G((?:[^":]++|"(?:[^"\\]++|\\[\s\S])*+"|:(?!\s*-?[0-9]))*+:\s*+)'
+               r'(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}])')
 
 INGESTED_COLUMNS = ["seq", "ts", "entity", "op", "target_id", "fields", "usable", "error"]
 OUTCOME_COLUMNS = ["seq", "op", "target_id", "status", "new_id"]
@@ -46,15 +47,25 @@ OUTCOME_COLUMNS = ["seq", "op", "target_id", "status", "new_id"]
 
 def _parse_body(df: DataFrame, body: str, out: str) -> DataFrame:
     """Add ``out``: the JSON object text of ``body`` as a map of key to value text (strings
-    unquoted, other values as JSON text, JSON null as NULL); NULL when the text is not one
-    JSON object. When a key repeats, the last value wins.
+    unquoted, numbers as written, other values as JSON text, JSON null as NULL); NULL when the
+    text is not exactly one JSON object. When a key repeats, the last value wins. In a body
+    with brackets inside, numbers may be written anew (``7.50`` as ``7.5``).
+
+    The JSON reader stops after the first complete value. So the body is read as the first
+    element of an array whose second one holds the body's hash: text that ends the array or
+    adds elements cannot also give that hash.
 
     The parse runs once per row into a column; the repeated-key pass only touches maps
     that have a repeated key.
     """
     b = F.col(body)
-    looks_like_object = b.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    df = df.withColumn("_raw", F.when(looks_like_object, F.from_json(b, "map<string,string>")))
+    end = F.xxhash64(b).cast("string")
+    flat = F.when(b.rlike(r"^\s*\{[^\[{]*$"), F.regexp_replace(b, BARE_NUMBER, '$1"$2"')).otherwise(b)
+    both = F.from_json(F.concat(F.lit("["), flat, F.lit(',{"end":"'), end, F.lit('"}]')),
+                       "array<map<string,string>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    df = df.withColumn("_both", F.when(b.rlike(r"^\s*\{"), both))
+    whole = (F.size("_both") == 2) & (F.try_element_at(F.get("_both", 1), F.lit("end")) == end)
+    df = df.withColumn("_raw", F.when(whole, F.get("_both", 0))).drop("_both")
     raw = F.col("_raw")
     keys = F.map_keys(raw)
     entries = F.map_entries(raw)
@@ -209,9 +220,8 @@ class EntityChanges:
         self.targeted = ch.where(F.col("op").isin("update", "delete"))
         if change_count is None:
             change_count = ch.count()
-        # Rows changed very often are looked up map-side (``lookup_join``).
-        self.hot_targets = (hot_keys(self.targeted, "target_id", fraction=0.1)
-                            if change_count >= HOT_SPLIT_MIN_ROWS else [])
+        # Lookups of rows that are changed very often are dealt over several tasks.
+        self.hot_targets = hot_keys(self.targeted, "target_id", fraction=0.1)
         touched = (self.targeted.where(F.col("target_id").isNotNull())
                    .select(F.col("target_id").alias("id")).distinct())
         touched = (F.broadcast(touched) if change_count <= BROADCAST_ROWS
@@ -309,49 +319,3 @@ def change_outcomes(table: DataFrame, changes: DataFrame, entity: str) -> DataFr
     """Status and new id of every change of ``entity``, applied one at a time in seq
     order: 500 unusable, 404 no such row at that moment, else 200."""
     return apply_changes(table, changes, entity).outcomes
-
-
-# Table-level jobs: the whole new table after one kind of change of one entity.
-
-def scores_insert(scores, changes, next_id=None):
-    return apply_changes(scores, changes, "scores", ("insert",), next_id).table
-
-
-def scores_update(scores, changes):
-    return apply_changes(scores, changes, "scores", ("update",)).table
-
-
-def scores_delete(scores, changes):
-    return apply_changes(scores, changes, "scores", ("delete",)).table
-
-
-def courses_insert(courses, changes, next_id=None):
-    return apply_changes(courses, changes, "courses", ("insert",), next_id).table
-
-
-def courses_update(courses, changes):
-    return apply_changes(courses, changes, "courses", ("update",)).table
-
-
-def courses_delete(courses, changes):
-    return apply_changes(courses, changes, "courses", ("delete",)).table
-
-
-def semesters_insert(semesters, changes, next_id=None):
-    return apply_changes(semesters, changes, "semesters", ("insert",), next_id).table
-
-
-def semesters_update(semesters, changes):
-    return apply_changes(semesters, changes, "semesters", ("update",)).table
-
-
-def semesters_delete(semesters, changes):
-    return apply_changes(semesters, changes, "semesters", ("delete",)).table
-
-
-def students_insert(students, changes, next_id=None):
-    return apply_changes(students, changes, "students", ("insert",), next_id).table
-
-
-def students_update(students, changes):
-    return apply_changes(students, changes, "students", ("update",)).table

@@ -34,16 +34,18 @@ def once_per_key(df: DataFrame, key: str) -> DataFrame:
     return df.distinct()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000, max_bytes: int = 64 << 20) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap for a large input;
-    a larger side is left to a shuffled join (or to adaptive execution's own runtime
-    size check).
+    Both are summed within each partition first, so the check sends one row per partition. A
+    larger side is left to a shuffled join (or to adaptive execution's own runtime size check).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = F.lit(0).cast("bigint")
+    for name, kind in df.dtypes:
+        wide = kind in ("string", "binary") or "<" in kind
+        size = size + (F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) if wide else F.lit(8))
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(size)).first()
+    return F.broadcast(df) if rows <= max_rows and (total or 0) <= max_bytes else df
 
 
 def _toward_zero(value: int, width: int) -> int:
@@ -133,36 +135,44 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def hot_keys(df: DataFrame, key, top: int = 64, fraction: float = 0.01,
-             seed: int = 17) -> list:
-    """Up to ``top`` most frequent non-NULL values of ``key`` (a name or Column) in a
-    ``fraction`` sample of ``df``: a sampled scan, a grouped count combined map-side and a
-    distributed top-k. A key holding a large share of the rows is all but certain to
-    be among them; at most ``top`` values reach the driver."""
+def hot_keys(df: DataFrame, key, fraction: float = 0.01, seed: int = 17) -> dict:
+    """Values of ``key`` (a name or Column) that hold more rows than an average shuffle
+    partition, each with the number of partitions its rows would fill.
+
+    Counted in a ``fraction`` sample of ``df``, drawn before the key is computed. Fewer keys
+    than there are shuffle partitions can pass, so that bounds what reaches the Spark driver.
+    Keys seen fewer than 10 times in the sample are too small to matter.
+    """
     k = F.col(key) if isinstance(key, str) else key
-    sample = df.select(k.alias("_k")).sample(fraction=fraction, seed=seed)
-    counts = sample.where(F.col("_k").isNotNull()).groupBy("_k").agg(
-        F.count(F.lit(1)).alias("_n"))
-    return [r["_k"] for r in counts.orderBy(F.col("_n").desc()).limit(top).collect()]
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = (df.sample(fraction=fraction, seed=seed).select(k.alias("_k")).rollup("_k")
+              .agg(F.count(F.lit(1)).alias("_n"), F.grouping("_k").alias("_all")))
+    rows = counts.where(F.col("_n") >= 10).orderBy(F.desc("_all"), F.desc("_n")).limit(partitions + 2).collect()
+    total = rows[0]["_n"] if rows else 0
+    return {r["_k"]: -(-r["_n"] * partitions // total) for r in rows
+            if not r["_all"] and r["_k"] is not None and r["_n"] * partitions > total}
 
 
 def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
-                how: str = "left", hot: list | None = None) -> DataFrame:
-    """``big`` joined to ``small`` (one row per key) on ``big_key == small_key``, safe
-    for skewed keys.
-
-    Rows of ``big`` whose key is in ``hot`` (see ``hot_keys``) are joined map-side against
-    their at most ``len(hot)`` rows of ``small``; every other key takes an ordinary
-    shuffled join. A hot key therefore never lands in one reduce task. Without hot keys,
-    or on a stream, it is the plain join.
+                how: str = "left", hot: dict | None = None) -> DataFrame:
+    """``big`` joined to ``small`` on ``big_key == small_key``, safe for skewed and NULL keys.
+
+    Rows of ``big`` whose key is in ``hot`` (see ``hot_keys``) are dealt over as many parts as
+    the key fills partitions, and its rows of ``small`` are repeated once per part. Rows with
+    a NULL key match nothing and are dealt over all partitions. Both sides are read once. On a
+    stream it is the plain join.
     """
-    if big.isStreaming or not hot:
+    if big.isStreaming:
         return big.join(small, big[big_key] == small[small_key], how)
-    is_hot = F.col(big_key).isin(hot)
-    big_hot, big_cold = big.where(is_hot), big.where(~is_hot | F.col(big_key).isNull())
-    small_hot = small.where(F.col(small_key).isin(hot))
-    small_cold = small.where(~F.col(small_key).isin(hot))
-    hot_part = big_hot.join(F.broadcast(small_hot), big_hot[big_key] == small_hot[small_key],
-                            how)
-    cold_part = big_cold.join(small_cold, big_cold[big_key] == small_cold[small_key], how)
-    return hot_part.unionByName(cold_part)
+    hot = hot or {}
+    row = F.xxhash64(*[c for c, t in big.dtypes if "map<" not in t and t != "variant"])
+    part, copies = F.when(F.col(big_key).isNull(), row), F.array(F.lit(0).cast("bigint"))
+    if hot:
+        parts = F.create_map(*[F.lit(x) for pair in hot.items() for x in pair])
+        part = part.when(F.col(big_key).isin(list(hot)), F.pmod(row, F.try_element_at(parts, F.col(big_key))))
+        copies = F.when(F.col(small_key).isin(list(hot)), F.sequence(
+            F.lit(0).cast("bigint"), F.try_element_at(parts, F.col(small_key)).cast("bigint") - 1)).otherwise(copies)
+    left = big.withColumn("_part", part.otherwise(F.lit(0)))
+    right = small.withColumn("_copy", F.explode(copies))
+    return (left.join(right, (left[big_key] == right[small_key]) & (left["_part"] == right["_copy"]), how)
+            .drop("_part", "_copy"))

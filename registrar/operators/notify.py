@@ -44,9 +44,13 @@ def reachable_tokens(users: DataFrame) -> DataFrame:
 
 def outbox_rows(writes: DataFrame, users: DataFrame, title: str, template: str) -> DataFrame:
     """Outbox rows for score writes (seq, fields, student_id) whose student is reachable.
-    Students written to very often are joined map-side (``lookup_join``)."""
+    The writes are stored first, since they are read twice: for students written to very
+    often, and for the join."""
     tokens = reachable_tokens(users)
-    hot = [] if writes.isStreaming else hot_keys(writes, "student_id")
+    hot = {}
+    if not writes.isStreaming:
+        writes = materialize(writes)
+        hot = hot_keys(writes, "student_id")
     return (lookup_join(writes, tokens, "student_id", "_to", "inner", hot)
             .select("seq", "student_id", "fcm_token", F.lit(title).alias("title"),
                     _message(template, F.col("fields")).alias("message")))

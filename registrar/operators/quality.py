@@ -33,7 +33,7 @@ def dangling_references(tables: dict[str, DataFrame]) -> DataFrame:
             keys = broadcast_if_small(keys)
         rows = tables[table].where(F.col(column).isNotNull())
         # Many rows may share one referenced id (a student with very many scores).
-        hot = hot_keys(rows, column) if table == "scores" else []
+        hot = hot_keys(rows, column) if table == "scores" else {}
         missing = (lookup_join(rows, keys, column, "_ref", "left_anti", hot)
                    .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                            F.col("id").alias("row_id"), F.col(column).alias("missing_id")))

@@ -37,7 +37,7 @@ OUTCOME_COLUMNS = ["seq", "entity", "op", "target_id", "status", "new_id"]
 class ChangeLogResult:
     outcomes: DataFrame            # seq, entity, op, target_id, status, new_id
     tables: dict[str, DataFrame]   # students, users, semesters, courses, scores
-    next_ids: dict[str, DataFrame] | None = None
+    rejected: DataFrame            # unusable changes, parsed, with their error
 
 
 def _student_deletes(ingested: DataFrame) -> DataFrame:
@@ -132,7 +132,8 @@ def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame
     return ChangeLogResult(
         outcomes=outcomes,
         tables={"students": st.table, "users": new_users, "semesters": se.table,
-                "courses": co.table, "scores": sc.table})
+                "courses": co.table, "scores": sc.table},
+        rejected=ing.where("NOT usable"))
 
 
 def score_write_notifications(changes: DataFrame, scores: DataFrame, users: DataFrame,

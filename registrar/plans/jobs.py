@@ -8,7 +8,6 @@ session's checkpoint folder and return what they read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from registrar.operators import access as A
 from registrar.operators import accounts as U
@@ -16,6 +15,7 @@ from registrar.operators import changes as C
 from registrar.operators import notify as N
 from registrar.operators import quality as Q
 from registrar.operators import reads as R
+from registrar.operators.common import materialize
 from registrar.plans import change_log as L
 from registrar.session import work_folder
 from registrar.sources import files as io
@@ -99,7 +99,8 @@ def export_json(spark, source, student_filter=None, semester_filter=None) -> Dat
 
 def write_table(spark, source) -> DataFrame:
     scores, changes = _t(spark, source, "scores", "changes")
-    path = io.write_table(C.scores_insert(scores, changes), work_folder(spark, "scores-version"))
+    path = io.write_table(C.apply_changes(scores, changes, "scores", ("insert",)).table,
+                          work_folder(spark, "scores-version"))
     return spark.read.parquet(path)
 
 
@@ -113,7 +114,10 @@ def course_catalog_export(spark, source, semester_filter: str | None = None) ->
 # Change feed
 
 def ingest_changes(spark, source) -> DataFrame:
-    return C.ingest_changes(_t(spark, source, "changes"))
+    """The parsed feed. Unusable changes are also written apart, with their reason (quarantine)."""
+    parsed = _written(spark, "ingested", changes=C.ingest_changes(_t(spark, source, "changes")))
+    _written(spark, "quarantine", changes=parsed.where("NOT usable"))
+    return parsed
 
 
 def change_outcomes(spark, source, entity: str = "scores") -> DataFrame:
@@ -166,8 +170,8 @@ def students_delete_cascade(spark, source) -> DataFrame:
 
 
 def apply_change_log(spark, source) -> DataFrame:
-    """Outcomes of the whole feed; the new tables are written under the checkpoint folder
-    (see ``apply_change_log_tables``)."""
+    """Outcomes of the whole feed; the new tables, and unusable changes with their reason
+    (quarantine), are written under the checkpoint folder."""
     return apply_change_log_tables(spark, source)[0]
 
 
@@ -183,6 +187,7 @@ def apply_change_log_tables(spark, source, write: bool = True):
             io.write_table(df, f"{base}/{name}")
             tables[name] = spark.read.parquet(f"{base}/{name}")
         io.write_table(res.outcomes, f"{base}/outcomes")
+        io.write_table(res.rejected, f"{base}/quarantine")
         return spark.read.parquet(f"{base}/outcomes"), tables
     return res.outcomes, tables
 
@@ -228,11 +233,9 @@ def session_claims(spark, source) -> DataFrame:
     return A.sessions_from(*_t(spark, source, "logins", "users"))
 
 
-def _decisions(spark, source):
+def _decisions(spark, source) -> DataFrame:
     rq, lg, us = _t(spark, source, "requests", "logins", "users")
-    sessions = A.sessions_from(lg, us)
-    hot = A.hot_credentials(rq)
-    return A.decide_requests(rq, sessions, hot), sessions, hot
+    return A.decide_requests(rq, A.sessions_from(lg, us))
 
 
 def request_authentication(spark, source) -> DataFrame:
@@ -246,7 +249,11 @@ def request_authorization(spark, source) -> DataFrame:
 
 
 def access_log_audit(spark, source) -> DataFrame:
-    return A.access_log_audit(*_t(spark, source, "requests", "logins", "users"))
+    """Writes login outcomes, sessions and request decisions, each from the one before it."""
+    rq, lg, us = _t(spark, source, "requests", "logins", "users")
+    outcomes = _written(spark, "access-audit", outcomes=A.login_outcomes(lg, us))
+    sessions = _written(spark, "access-audit", sessions=A.session_claims(outcomes))
+    return _written(spark, "access-audit", decisions=A.request_authorization(rq, sessions))
 
 
 def failed_logins_daily(spark, source) -> DataFrame:
@@ -254,7 +261,7 @@ def failed_logins_daily(spark, source) -> DataFrame:
 
 
 def request_status_hourly(spark, source) -> DataFrame:
-    return A.request_status_hourly(_decisions(spark, source)[0])
+    return A.request_status_hourly(_decisions(spark, source))
 
 
 def expired_credential_replays(spark, source) -> DataFrame:
@@ -263,20 +270,22 @@ def expired_credential_replays(spark, source) -> DataFrame:
 
 
 def fail_open_writes(spark, source) -> DataFrame:
-    return A.fail_open_writes(_decisions(spark, source)[0])
+    return A.fail_open_writes(_decisions(spark, source))
 
 
 def session_activity(spark, source) -> DataFrame:
-    d, s, hot = _decisions(spark, source)
-    return A.session_activity(d, s, hot)
+    rq, lg, us = _t(spark, source, "requests", "logins", "users")
+    sessions = materialize(A.sessions_from(lg, us))
+    hot = A.hot_credentials(rq)
+    return A.session_activity(A.decide_requests(rq, sessions, hot), sessions, hot)
 
 
 def grades_reads_served(spark, source) -> DataFrame:
-    return A.grades_reads_served(_decisions(spark, source)[0], _t(spark, source, "scores"))
+    return A.grades_reads_served(_decisions(spark, source), _t(spark, source, "scores"))
 
 
 def active_principals_daily_approx(spark, source) -> DataFrame:
-    return A.active_principals_daily_approx(_decisions(spark, source)[0])
+    return A.active_principals_daily_approx(_decisions(spark, source))
 
 
 def role_census(spark, source) -> DataFrame:
@@ -320,7 +329,3 @@ def marks_out_of_range(spark, source) -> DataFrame:
 
 def score_distribution_by_subject(spark, source) -> DataFrame:
     return Q.score_distribution_by_subject(_t(spark, source, "scores"))
-
-
-def row_count(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -43,15 +43,17 @@ def write_table(df: DataFrame, target: str, table: str | None = None, mode: str
     """Persist a table version.
 
     ``target`` is a folder for a new Parquet version (``mode`` "new"), or a JDBC URL to
-    append the rows to ``table`` (``mode`` "new" or "append"). A folder must not exist
-    yet and must not hold files the plan reads.
+    write the rows to ``table``: a table that does not exist yet ("new"), or one that gains
+    only these rows ("append"). A folder must not exist yet and must not hold files the plan
+    reads.
     """
     if mode not in ("new", "append") or (mode == "append" and not target.startswith("jdbc:")):
         raise ValueError(f"unsupported write mode {mode!r} for {target}")
     if target.startswith("jdbc:"):
         if not table:
             raise ValueError("a database target needs a table name")
-        df.write.jdbc(target, table, mode="append", properties=dict(jdbc_properties or {}))
+        df.write.jdbc(target, table, mode="append" if mode == "append" else "errorifexists",
+                      properties=dict(jdbc_properties or {}))
         return f"{target}#{table}"
     norm = target.replace("file://", "").replace("file:", "").rstrip("/")
     for p in _input_paths(df):

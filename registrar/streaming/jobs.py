@@ -10,8 +10,8 @@ it can be stopped and restarted without repeating or losing rows.
 * ``start_access_log_stream``: request decisions from the login and request feeds. A
   request whose login has not arrived yet is held back; it is decided when the login
   arrives, or as "no session" once the login feed has moved more than the allowed
-  lateness past the request. ``close_access_log_stream`` decides what is still held
-  back when a feed is known to be complete.
+  lateness past the request. ``read_access_decisions`` also decides what is still held
+  back when told that the feeds are complete.
 * ``start_change_log_stream``: the whole feed applied batch by batch to the five tables,
   each batch seeing the tables the previous batch committed.
 
@@ -153,30 +153,17 @@ def start_access_log_stream(spark: SparkSession, logins_source: str, requests_so
             .trigger(availableNow=True).start())
 
 
-def close_access_log_stream(spark: SparkSession, state: str, users: DataFrame) -> None:
-    """Decide every request still held back, for feeds known to be complete: a login
-    that has not arrived by now never will."""
+def read_access_decisions(spark: SparkSession, state: str, complete: bool = False) -> DataFrame:
+    """All decisions committed so far. With ``complete``, for feeds that have ended, also those
+    of requests still held back: a login that has not arrived by now never will. These are
+    decided while reading and not committed, so the stream can go on after all."""
     store = BatchStore(spark, f"{state}/batches")
-    closing = BatchStore(spark, f"{state}/closed")
-    prev = store.last()
-    if prev is None or closing.committed(0) or "pending" not in prev["outputs"]:
-        return
-    pending = spark.read.parquet(f"{prev['folder']}/pending")
-    outcomes = store.read_all("logins")
-    folder = closing.new_folder(0)
-    decided = decide_requests(pending, session_claims(outcomes)).select(REQUEST_COLUMNS)
-    decided.write.parquet(f"{folder}/decisions")
-    closing.commit(0, {"folder": folder, "outputs": ["decisions"]})
-
-
-def read_access_decisions(spark: SparkSession, state: str) -> DataFrame:
-    parts = [BatchStore(spark, f"{state}/{n}").read_all("decisions")
-             for n in ("batches", "closed")]
-    parts = [p for p in parts if p is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    decisions, last = store.read_all("decisions"), store.last()
+    if not complete or last is None:
+        return decisions
+    held = spark.read.parquet(f"{last['folder']}/pending")
+    return decisions.unionByName(
+        decide_requests(held, session_claims(store.read_all("logins"))).select(REQUEST_COLUMNS))
 
 
 # Whole change feed

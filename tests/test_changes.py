@@ -41,6 +41,28 @@ def test_ingest_rules(spark):
     assert all(r.error for r in got.values() if not r.usable)
 
 
+def test_bodies_must_be_exactly_one_json_object(spark):
+    # Made-up bodies that a lenient reader would take for an object.
+    bad = ['{"score":1}}', '{"score":1}{"score":2}', "{'score':5}", '{"score":1}]}', '{"score":1},{"score":2}',
+           '{"score":1},{"end":"1"}]}', '[{"score":1}]', '{"score":01}', '{"score":NaN}', '{"score":1', '{score:1}',
+           '{"score":1.}', '7', 'null', ' ']
+    got = C.ingest_changes(make_changes(spark, [(i, "scores", "update", 1, b) for i, b in enumerate(bad)])).collect()
+    assert [bad[r.seq] for r in got if r.usable or r.fields is not None] == []
+    assert {r.error for r in got} == {"body is not a JSON object"}
+
+
+def test_numbers_keep_their_text(spark):
+    # Made-up values; the long one has more pieces than a recursive pattern could take.
+    long = '\\"x: 5, ' * 20_000
+    rows = {1: ('{"subject_name":7.50,"score": 1e1}', {"subject_name": "7.50", "score": "1e1"}),
+            2: ('{"subject_name":"a: 7.50, \\":1,","score":-0.10 }', {"subject_name": 'a: 7.50, ":1,', "score": "-0.10"}),
+            3: (f'{{"subject_name":"{long}","score":2.0}}', {"subject_name": '"x: 5, ' * 20_000, "score": "2.0"}),
+            4: (' {"subject_name":[1, 2],"score":null}\n', {"subject_name": "[1,2]", "score": None}),
+            5: ('{"subject_name":true}', {"subject_name": "true"})}
+    got = C.ingest_changes(make_changes(spark, [(i, "scores", "update", 1, b) for i, (b, _) in rows.items()])).collect()
+    assert {r.seq: r.fields for r in got} == {i: fields for i, (_, fields) in rows.items()}
+
+
 def test_insert_ids_follow_seq_order(spark, golden):
     ch = make_changes(spark, [(30, "scores", "insert", None, '{"score":1}'),
                               (10, "scores", "insert", None, '{"score":2}'),
@@ -54,7 +76,7 @@ def test_update_last_writer_per_column(spark, golden):
     ch = make_changes(spark, [(1, "scores", "update", 1, '{"score":9}'),
                               (2, "scores", "update", 1, '{"subject_name":"Tin"}'),
                               (3, "scores", "update", 1, '{"score":null}')])
-    row = C.scores_update(golden["scores"], ch).where("id = 1").first()
+    row = C.apply_changes(golden["scores"], ch, "scores", ("update",)).table.where("id = 1").first()
     assert (row.student_id, row.semester_id, row.subject_name, row.score) == (1, 1, "Tin", None)
 
 

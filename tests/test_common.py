@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from registrar.operators.common import lookup_join, number_in_order, running_max_before
+from registrar.operators.common import broadcast_if_small, hot_keys, lookup_join, number_in_order, running_max_before
 
 
 def test_number_in_order_across_several_bucket_levels(spark):
@@ -35,6 +35,39 @@ def test_lookup_join_with_a_hot_key_equals_plain_join(spark):
     small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 40)], "sk bigint, v string")
     for how in ("left", "inner", "left_anti"):
         plain = big.join(small, big["k"] == small["sk"], how)
-        split = lookup_join(big, small, "k", "sk", how, hot=[1, 2])
+        split = lookup_join(big, small, "k", "sk", how, hot={1: 5, 2: 2})
+        assert split.columns == plain.columns
         assert sorted(map(tuple, split.collect()), key=str) == sorted(
             map(tuple, plain.collect()), key=str)
+
+
+def test_hot_keys_are_those_that_fill_more_than_a_partition(spark):
+    even = spark.range(20_000).selectExpr("id % 1000 AS k")
+    assert hot_keys(even, "k", fraction=0.5) == {}
+    skewed = spark.range(20_000).selectExpr("CASE WHEN id % 2 = 0 THEN 7 WHEN id % 4 = 1 THEN NULL ELSE id END AS k")
+    assert hot_keys(skewed, "k", fraction=0.5).keys() == {7}
+    assert hot_keys(skewed.where("false"), "k") == {}
+
+
+def test_rows_without_a_key_are_dealt_over_all_partitions(spark):
+    big = spark.range(8000).selectExpr("id", "CAST(NULL AS BIGINT) AS k")
+    small = spark.range(10).selectExpr("id AS sk", "'x' AS v")
+    joined = lookup_join(big, small.hint("merge"), "k", "sk")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = joined.selectExpr("spark_partition_id() AS p").groupBy("p").count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in sizes) == 8000
+    assert max(r["count"] for r in sizes) < 2000
+
+
+def test_broadcast_is_bounded_in_rows_and_bytes(spark):
+    def marked(df):
+        return "broadcast" in df._jdf.queryExecution().logical().toString()
+
+    rows = spark.range(100).selectExpr("id", "repeat('x', 100) AS text", "map('a', text) AS fields")
+    assert marked(broadcast_if_small(rows))
+    assert not marked(broadcast_if_small(rows, max_rows=99))
+    assert not marked(broadcast_if_small(rows, max_bytes=10_000))
+    assert marked(broadcast_if_small(rows.where("false")))

@@ -8,7 +8,9 @@ import io
 
 import pytest
 
+from registrar.operators.changes import apply_changes
 from registrar.plans import jobs
+from registrar.sources.tables import read_table
 
 
 def plan_text(df) -> str:
@@ -19,7 +21,7 @@ def plan_text(df) -> str:
 
 
 JOBS = ["course_catalog", "scores_visible", "ingest_changes", "change_outcomes",
-        "scores_update", "students_delete_cascade", "access_log_audit", "session_activity",
+        "scores_update", "students_delete_cascade", "request_authorization", "session_activity",
         "grades_reads_served", "dangling_references", "feed_lateness", "notify_score_added",
         "failed_logins_daily", "active_principals_daily_approx"]
 
@@ -33,7 +35,8 @@ def test_no_python_evaluation(spark, data_dir, name):
 
 
 def test_updates_stream_the_table_through_a_broadcast_join(spark, data_dir):
-    text = plan_text(jobs.scores_update(spark, f"{data_dir}/sf0.01"))
+    scores, changes = (read_table(spark, f"{data_dir}/sf0.01", n) for n in ("scores", "changes"))
+    text = plan_text(apply_changes(scores, changes, "scores", ("update",)).table)
     tree = text.split("== Physical Plan ==")[1].strip().split("\n\n")[0].splitlines()
     scan = next(i for i, ln in enumerate(tree) if "Scan parquet" in ln)
     # Every operator above the scores scan is an ancestor of it (it is the first leaf),
