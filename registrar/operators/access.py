@@ -18,7 +18,7 @@ Feeds may deliver a row twice; every job counts each attempt or request once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.functions.columns import is_exactly, whole_number
@@ -27,6 +27,8 @@ from registrar.operators.common import hot_keys, lookup_join, materialize, once_
 METHODS = ("GET", "POST", "PUT", "DELETE")
 RESOURCES = ("students", "grades", "courses", "semesters")
 SESSION_LIFETIME = "INTERVAL 24 HOURS"
+# ts cut to its hour; date_trunc would pass through the session's time zone
+HOUR_OF_TS = "cast(to_date(ts) AS timestamp_ntz) + make_dt_interval(0, hour(ts))"
 
 LOGIN_COLUMNS = ["attempt_id", "ts", "username", "status", "user_id", "role", "student_id"]
 SESSION_COLUMNS = ["session_id", "user_id", "role", "student_id", "issued_at", "expires_at"]
@@ -154,9 +156,7 @@ def failed_logins_daily(outcomes: DataFrame) -> DataFrame:
 
 def request_status_hourly(decisions: DataFrame) -> DataFrame:
     """Requests per hour, resource, method and final status."""
-    # date_trunc would pass through the session's time zone
-    hour = F.expr("cast(to_date(ts) AS timestamp_ntz) + make_dt_interval(0, hour(ts))")
-    return (decisions.groupBy(hour.alias("hour"), "resource", "method", "status")
+    return (decisions.groupBy(F.expr(HOUR_OF_TS).alias("hour"), "resource", "method", "status")
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
@@ -196,6 +196,38 @@ def session_activity(decisions: DataFrame, sessions: DataFrame,
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
 
 
+def guessed_logins(outcomes: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Successful logins right after wrong passwords on the same username: how many failures came
+    directly before, when the first of them was, and the allowed reads and writes of the session.
+
+    A failure belongs to the next success, so both share the number of successes before them.
+    That number is counted within each hour and carried over the hours of a username: a username
+    with very many attempts is not ordered in one task.
+    """
+    tried = outcomes.where(F.col("status").isin(200, 401)).withColumn("_hour", F.expr(HOUR_OF_TS))
+    won, lost = F.col("status") == 200, F.col("status") == 401
+    in_hour = (Window.partitionBy("username", "_hour").orderBy("ts", "attempt_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    hours_before = (Window.partitionBy("username").orderBy("_hour")
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (tried.groupBy("username", "_hour").agg(F.count(F.when(won, 1)).alias("_won"))
+               .select("username", "_hour", F.sum("_won").over(hours_before).alias("_carried")))
+    runs = (tried.withColumn("_run", F.count(F.when(won, 1)).over(in_hour))
+            .join(carried, ["username", "_hour"])
+            .groupBy("username", (F.col("_run") + F.coalesce("_carried", F.lit(0))).alias("_run"))
+            .agg(F.max(F.when(won, F.col("attempt_id"))).alias("session_id"), F.max("user_id").alias("user_id"),
+                 F.max(F.when(won, F.col("ts"))).alias("login_ts"), F.count(F.when(lost, 1)).alias("failures"),
+                 F.min(F.when(lost, F.col("ts"))).alias("first_failure"))
+            .where(F.col("session_id").isNotNull() & (F.col("failures") > 0)))
+    read = F.col("method") == "GET"
+    used = (decisions.where(F.col("status") == 200).groupBy(F.col("credential").alias("session_id"))
+            .agg(F.count(F.when(read, 1)).alias("reads"), F.count(F.when(~read, 1)).alias("writes")))
+    return (runs.join(used, "session_id", "left")
+            .select("session_id", "user_id", "username", "login_ts", "failures", "first_failure",
+                    F.coalesce("reads", F.lit(0)).cast("bigint").alias("reads"),
+                    F.coalesce("writes", F.lit(0)).cast("bigint").alias("writes")))
+
+
 def active_principals_daily_approx(decisions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct accounts with allowed requests per day (HyperLogLog++ with
     relative standard deviation ``rsd``; mergeable partial sketches, no per-user shuffle)."""
@@ -228,15 +260,10 @@ def _tally_key(student_id: Column, semester_id: Column) -> Column:
     return F.concat(left, F.lit("/"), right)
 
 
-def grades_reads_served(decisions: DataFrame, scores: DataFrame) -> DataFrame:
-    """For each allowed GET on grades: how many score rows that read returned.
-
-    Counts come from pre-aggregated score tallies (per student and semester, per student,
-    per semester and in total), looked up by the filter the read applied; no per-request
-    scan of scores. The lookup key is the text "student/semester", with nothing for a column
-    that is not filtered. The reads are stored first, so that very frequent ones, such as
-    those without any filter, can be found and dealt over many tasks.
-    """
+def _grade_reads(decisions: DataFrame) -> DataFrame:
+    """Every allowed GET on grades with ``_filter``, the filter it applied: the text
+    "student/semester", with nothing for a column that is not filtered, or NULL when the
+    read matches no rows."""
     reads = decisions.where((F.col("method") == "GET") & (F.col("resource") == "grades")
                             & (F.col("status") == 200))
     sid_text = _query_param(F.col("query"), "studentId")
@@ -254,8 +281,52 @@ def grades_reads_served(decisions: DataFrame, scores: DataFrame) -> DataFrame:
     # A read matches nothing when a student has no student id or a filter is not a number.
     empty = F.when(student, F.col("student_id").isNull()).otherwise(
         (sid_on & sid_v.isNull()) | (sem_on & sem_v.isNull()))
-    r = materialize(reads.select("request_id", "role", F.when(~empty, _tally_key(k_student, k_semester))
-                                 .alias("_filter")))
+    return reads.select("request_id", "ts", "role",
+                        F.when(~empty, _tally_key(k_student, k_semester)).alias("_filter"))
+
+
+def marks_exposure(decisions: DataFrame, students: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per student: how many allowed grade reads showed at least one of the student's marks, to
+    the student (``own_reads``) and to other callers, with the latest of the others.
+
+    Reads are counted per filter first. Each student is then looked up under every filter that
+    shows the student: the own id, each semester with marks, and both. Reads without a filter
+    show all students with marks, so their one total is added to each.
+    """
+    own = is_exactly("role", "student")
+    reads = materialize(_grade_reads(decisions).where(F.col("_filter").isNotNull()).groupBy("_filter")
+                        .agg(F.count(F.when(own, 1)).alias("own"), F.count(F.when(~own, 1)).alias("other"),
+                             F.max(F.when(~own, F.col("ts"))).alias("last")))
+    marks = materialize(scores.where(F.col("student_id").isNotNull()).select("student_id", "semester_id").distinct())
+    marked = marks.select("student_id").distinct()
+    student, semester, none = F.col("student_id"), F.col("semester_id"), F.lit(None)
+    filters = (marks.where(semester.isNotNull())
+               .select("student_id", F.explode(F.array(_tally_key(student, semester), _tally_key(none, semester)))
+                       .alias("_key"))
+               .unionByName(marked.select("student_id", _tally_key(student, none).alias("_key"))))
+    shown = (lookup_join(filters, reads, "_key", "_filter", "inner", hot_keys(filters, "_key"))
+             .select("student_id", "own", "other", "last"))
+    unfiltered = reads.where(F.col("_filter") == _tally_key(none, none)).first()
+    if unfiltered:
+        latest = F.lit(str(unfiltered["last"])).cast("timestamp_ntz")
+        shown = shown.unionByName(marked.select("student_id", F.lit(0).alias("own"),
+                                                F.lit(unfiltered["other"]).alias("other"), latest.alias("last")))
+    counts = shown.groupBy("student_id").agg(F.sum("own").alias("own"), F.sum("other").alias("other"),
+                                             F.max("last").alias("last_other_read"))
+    return (students.select(F.col("id").alias("student_id")).join(counts, "student_id", "left")
+            .select("student_id", F.coalesce("own", F.lit(0)).cast("bigint").alias("own_reads"),
+                    F.coalesce("other", F.lit(0)).cast("bigint").alias("other_reads"), "last_other_read"))
+
+
+def grades_reads_served(decisions: DataFrame, scores: DataFrame) -> DataFrame:
+    """For each allowed GET on grades: how many score rows that read returned.
+
+    Counts come from pre-aggregated score tallies (per student and semester, per student,
+    per semester and in total), looked up by the filter the read applied; no per-request
+    scan of scores. The reads are stored first, so that very frequent ones, such as those
+    without any filter, can be found and dealt over many tasks.
+    """
+    r = materialize(_grade_reads(decisions).drop("ts"))
 
     # One pass over scores: the (student, semester) tallies, kept for the three rollups.
     pair = materialize(scores.groupBy("student_id", "semester_id").agg(F.count(F.lit(1)).alias("n")))
@@ -376,14 +447,27 @@ FROM decisions d JOIN sessions s ON d.credential = s.session_id
 GROUP BY s.session_id, s.user_id
 """
 
-GRADES_READS_SERVED_SQL = ACCESS_STEPS_SQL + """,
+GUESSED_LOGINS_SQL = ACCESS_STEPS_SQL + """,
+ordered AS (
+  SELECT *, lag(status) OVER w AS status_before,
+         coalesce(count(*) FILTER (WHERE status = 200) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+  FROM login_outcomes WINDOW w AS (PARTITION BY username ORDER BY ts, attempt_id))
+SELECT o.attempt_id AS session_id, o.a_user_id AS user_id, o.username, o.ts AS login_ts,
+       (SELECT count(*) FROM ordered f WHERE f.username = o.username AND f.run = o.run AND f.status = 401) AS failures,
+       (SELECT min(f.ts) FROM ordered f WHERE f.username = o.username AND f.run = o.run AND f.status = 401) AS first_failure,
+       (SELECT count(*) FROM decisions d WHERE d.credential = o.attempt_id AND d.status = 200 AND d.method = 'GET') AS reads,
+       (SELECT count(*) FROM decisions d WHERE d.credential = o.attempt_id AND d.status = 200 AND d.method <> 'GET') AS writes
+FROM ordered o WHERE o.status = 200 AND o.status_before = 401
+"""
+
+GRADE_READ_STEPS_SQL = ACCESS_STEPS_SQL + """,
 reads AS (
-  SELECT request_id, role, student_id,
+  SELECT request_id, ts, role, student_id,
          list_filter(string_split(query, '&'), lambda p: split_part(p, '=', 1) = 'studentId')[1] AS sp,
          list_filter(string_split(query, '&'), lambda p: split_part(p, '=', 1) = 'semesterId')[1] AS mp
   FROM decisions WHERE method = 'GET' AND resource = 'grades' AND status = 200),
 params AS (
-  SELECT request_id, role, student_id,
+  SELECT request_id, ts, role, student_id,
          CASE WHEN sp IS NULL THEN NULL WHEN strpos(sp, '=') = 0 THEN ''
               ELSE substr(sp, strpos(sp, '=') + 1) END AS s_text,
          CASE WHEN mp IS NULL THEN NULL WHEN strpos(mp, '=') = 0 THEN ''
@@ -393,6 +477,22 @@ keys AS (
   SELECT *, CASE WHEN regexp_full_match(s_text, '[+-]?[0-9]+') THEN TRY_CAST(s_text AS BIGINT) END AS s_val,
             CASE WHEN regexp_full_match(m_text, '[+-]?[0-9]+') THEN TRY_CAST(m_text AS BIGINT) END AS m_val
   FROM params)
+"""
+
+MARKS_EXPOSURE_SQL = GRADE_READ_STEPS_SQL + """,
+shown AS (
+  SELECT DISTINCT k.request_id, k.ts, k.role, s.student_id
+  FROM keys k JOIN (SELECT DISTINCT student_id, semester_id FROM scores) s ON
+     CASE WHEN k.role IS NOT DISTINCT FROM 'student' THEN s.student_id = k.student_id
+          ELSE (k.s_text IS NULL OR k.s_text = '' OR s.student_id = k.s_val)
+           AND (k.m_text IS NULL OR k.m_text = '' OR s.semester_id = k.m_val) END)
+SELECT t.id AS student_id, count(*) FILTER (WHERE s.role = 'student') AS own_reads,
+       count(s.request_id) FILTER (WHERE s.role IS DISTINCT FROM 'student') AS other_reads,
+       max(s.ts) FILTER (WHERE s.role IS DISTINCT FROM 'student') AS last_other_read
+FROM students t LEFT JOIN shown s ON s.student_id = t.id GROUP BY t.id
+"""
+
+GRADES_READS_SERVED_SQL = GRADE_READ_STEPS_SQL + """
 SELECT k.request_id, k.role,
   (SELECT count(*) FROM scores s WHERE
      CASE WHEN k.role IS NOT DISTINCT FROM 'student' THEN s.student_id = k.student_id

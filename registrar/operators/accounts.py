@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.functions.columns import present
+from registrar.functions.columns import is_exactly, present
 from registrar.operators.changes import (EntityChanges, entity_changes, field, ingest_changes,
                                          names, next_id_of)
 from registrar.operators.common import broadcast_if_small, materialize, number_in_order
@@ -78,6 +78,41 @@ def usernames_sync(users: DataFrame, students: DataFrame, changes: DataFrame) ->
     return apply_renames(users, code_renames(applied))
 
 
+def accounts_reconcile(users: DataFrame, students: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Mend accounts that do not follow their student record; return (report, new users table).
+
+    The report has one row per account to mend: ``remove`` when its student does not exist,
+    ``rename`` when its username is not the student's non-empty code, and ``create`` for a
+    student with a code (even an empty one) but no account. New ids follow the students' ids.
+    """
+    owners = students.select(F.col("id").alias("_sid"), "student_code")
+    code = F.col("student_code")
+    action = (F.when(F.col("_sid").isNull(), F.lit("remove"))
+               .when(present(code) & ~F.col("username").eqNullSafe(code), F.lit("rename")))
+    mended = (users.where(F.col("student_id").isNotNull())
+              .join(owners, F.col("student_id") == F.col("_sid"), "left")
+              .withColumn("action", action).where(F.col("action").isNotNull())
+              .select(F.col("id").alias("user_id"), "action", "student_id", F.col("username").alias("old_username"),
+                      F.when(F.col("action") == "rename", code).alias("new_username")))
+    taken = users.select(F.col("student_id").alias("_sid")).distinct()
+    alone = (owners.where(code.isNotNull()).join(taken, "_sid", "left_anti")
+             .select(F.col("_sid").alias("student_id"), code.alias("new_username")))
+    created = number_in_order(alone, "student_id", next_id_of(users), out_col="user_id")
+    report = materialize(mended.unionByName(created.select(
+        "user_id", F.lit("create").alias("action"), "student_id", F.lit(None).cast("string").alias("old_username"),
+        "new_username")))
+
+    is_new = F.col("action") == "create"
+    fixes = broadcast_if_small(report.where(~is_new).select(F.col("user_id").alias("_uid"), "action", "new_username"))
+    kept = (users.join(fixes, users["id"] == fixes["_uid"], "left")
+            .where(~is_exactly("action", "remove"))
+            .select([F.coalesce("new_username", "username").alias(c) if c == "username" else F.col(c)
+                     for c in users.columns]))
+    accounts = report.where(is_new).select(F.col("user_id").alias("id"), F.col("new_username").alias("username"),
+                                           F.lit("student").alias("role"), "student_id")
+    return report, kept.unionByName(_as_users(accounts, users))
+
+
 def deleted_student_ids(changes: DataFrame) -> DataFrame:
     """Distinct non-NULL targets of the feed's students deletes."""
     return (entity_changes(ingest_changes(changes), "students", ("delete",))
@@ -107,6 +142,18 @@ def students_delete_cascade(students: DataFrame, users: DataFrame, scores: DataF
             .unionByName(sc.select(F.lit("scores").alias("table_name"), "id")))
 
 
+ACCOUNTS_RECONCILE_SQL = """
+SELECT u.id AS user_id, CASE WHEN s.id IS NULL THEN 'remove' ELSE 'rename' END AS action, u.student_id,
+       u.username AS old_username, s.student_code AS new_username
+FROM users u LEFT JOIN students s ON u.student_id = s.id
+WHERE u.student_id IS NOT NULL
+  AND (s.id IS NULL OR (s.student_code <> '' AND u.username IS DISTINCT FROM s.student_code))
+UNION ALL
+SELECT (SELECT max(id) FROM users) + row_number() OVER (ORDER BY id), 'create', id, NULL, student_code
+FROM students
+WHERE student_code IS NOT NULL AND id NOT IN (SELECT student_id FROM users WHERE student_id IS NOT NULL)
+"""
+
 STUDENTS_DELETE_CASCADE_SQL = """
 WITH t AS (SELECT DISTINCT target_id AS sid FROM changes
            WHERE entity = 'students' AND op = 'delete' AND target_id IS NOT NULL)

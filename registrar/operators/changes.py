@@ -181,10 +181,11 @@ class EntityResult:
     """
 
     def __init__(self, outcomes: DataFrame, inserted: DataFrame, lifetimes: DataFrame,
-                 applied_updates: DataFrame, build_table):
+                 deaths: DataFrame, applied_updates: DataFrame, build_table):
         self.outcomes = outcomes                # seq, op, target_id, status, new_id
         self.inserted = inserted                # seq, new_id, fields of each usable insert
         self.lifetimes = lifetimes              # id, birth (NULL: before the feed)
+        self.deaths = deaths                    # id, death: the seq of the change that removed it
         self.applied_updates = applied_updates  # seq, target_id, fields that took effect
         self._build_table = build_table
         self._table = None
@@ -270,7 +271,7 @@ class EntityChanges:
         patches = (applied.groupBy(F.col("target_id").alias("id")).agg(*patch_aggs)
                    if patch_aggs else applied.select(F.col("target_id").alias("id")).distinct())
         return EntityResult(outcomes=outcomes, inserted=self.inserted,
-                            lifetimes=self.lifetimes,
+                            lifetimes=self.lifetimes, deaths=deaths,
                             applied_updates=applied.select("seq", "target_id", "fields"),
                             build_table=lambda: self._new_table(deaths, patches))
 

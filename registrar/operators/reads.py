@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from registrar.functions.columns import optional_filter_key
+from registrar.functions.columns import is_exactly, optional_filter_key
 from registrar.operators.common import broadcast_if_small
 
 STUDENT_ROLE = "student"
@@ -114,6 +114,39 @@ def course_catalog_by_semester(courses: DataFrame, semesters: DataFrame, users:
     return course_catalog(courses, semesters, users)
 
 
+def course_roster_by_semester(courses: DataFrame, semesters: DataFrame, users: DataFrame) -> DataFrame:
+    """Every course with its semester's name and its teacher's account: username, raw role, and
+    whether that role is anything but exactly 'teacher' (NULL when there is no such account)."""
+    sem = broadcast_if_small(semesters.select(F.col("id").alias("semester_id"), F.col("name").alias("semester_name")))
+    teachers = users.select(F.col("id").alias("_account"), F.col("username").alias("teacher_name"),
+                            F.col("role").alias("teacher_role"))
+    return (courses.join(sem, "semester_id", "left")
+            .join(teachers, F.col("teacher_id") == F.col("_account"), "left")
+            .select("semester_id", "semester_name", F.col("id").alias("course_id"), F.col("name").alias("course_name"),
+                    "teacher_id", "teacher_name", "teacher_role",
+                    F.when(F.col("_account").isNotNull(), ~is_exactly("teacher_role", "teacher")).alias("not_teacher")))
+
+
+def student_transcripts(students: DataFrame, scores: DataFrame, semesters: DataFrame) -> DataFrame:
+    """One row per student with the list of all marks, latest semester first (marks of missing or
+    undated semesters last), then by semester id descending and score id. Students without marks
+    have an empty list."""
+    sem = broadcast_if_small(semesters.select(F.col("id").alias("semester_id"), F.col("name").alias("semester_name"),
+                                              F.unix_date("start_date").alias("_day")))
+    # Ascending order of the bitwise complement is descending order of the number, without overflow.
+    latest_first = [x for c in ("_day", "semester_id") for x in
+                    (F.col(c).isNull().alias(f"no_{c}"), F.coalesce(F.bitwise_not(F.col(c)), F.lit(0)).alias(f"by_{c}"))]
+    mark = F.struct(F.col("id").alias("score_id"), "semester_id", "semester_name", "subject_name", "score")
+    marks = (scores.where(F.col("student_id").isNotNull()).join(sem, "semester_id", "left")
+             .groupBy("student_id")
+             .agg(F.array_sort(F.collect_list(F.struct(*latest_first, "id", mark.alias("mark")))).alias("_marks")))
+    return (students.join(marks, students["id"] == marks["student_id"], "left")
+            .select(students["id"].alias("student_id"), "student_code", "full_name", "major",
+                    F.coalesce(F.col("_marks.mark"), F.array().cast(
+                        "array<struct<score_id:bigint,semester_id:bigint,semester_name:string,"
+                        "subject_name:string,score:double>>")).alias("marks")))
+
+
 def student_contacts(users: DataFrame, students: DataFrame) -> DataFrame:
     """Token and full name of every account whose student_id names an existing student."""
     s = students.select(F.col("id").alias("_sid"), "full_name")
@@ -143,6 +176,13 @@ LEFT JOIN users u ON c.teacher_id = u.id
 ORDER BY c.id DESC
 """
 
+COURSE_ROSTER_BY_SEMESTER_SQL = """
+SELECT c.semester_id, s.name AS semester_name, c.id AS course_id, c.name AS course_name, c.teacher_id,
+       u.username AS teacher_name, u.role AS teacher_role,
+       CASE WHEN u.id IS NOT NULL THEN u.role IS DISTINCT FROM 'teacher' END AS not_teacher
+FROM courses c LEFT JOIN semesters s ON c.semester_id = s.id LEFT JOIN users u ON c.teacher_id = u.id
+"""
+
 SEMESTERS_LATEST_FIRST_SQL = """
 SELECT id, name, start_date FROM semesters ORDER BY start_date DESC NULLS LAST, id DESC
 """

@@ -24,7 +24,7 @@ from registrar.functions.columns import read_as
 from registrar.operators.accounts import (_as_users, apply_renames, cascade_remove,
                                           code_renames, provisioned_accounts)
 from registrar.operators.changes import (BROADCAST_ROWS, ENTITY_COLUMNS, EntityChanges,
-                                         entity_changes, feed_stats, field, ingest_changes,
+                                         EntityResult, entity_changes, feed_stats, field, ingest_changes,
                                          names, next_id_of, next_ids_of)
 from registrar.operators.common import broadcast_if_small, materialize
 from registrar.operators.notify import OUTBOX_COLUMNS, added_messages, updated_messages
@@ -38,6 +38,8 @@ class ChangeLogResult:
     outcomes: DataFrame            # seq, entity, op, target_id, status, new_id
     tables: dict[str, DataFrame]   # students, users, semesters, courses, scores
     rejected: DataFrame            # unusable changes, parsed, with their error
+    ingested: DataFrame            # all changes, parsed
+    scores: EntityResult           # what the feed did to the scores
 
 
 def _student_deletes(ingested: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame
         outcomes=outcomes,
         tables={"students": st.table, "users": new_users, "semesters": se.table,
                 "courses": co.table, "scores": sc.table},
-        rejected=ing.where("NOT usable"))
+        rejected=ing.where("NOT usable"), ingested=ing, scores=sc)
 
 
 def score_write_notifications(changes: DataFrame, scores: DataFrame, users: DataFrame,

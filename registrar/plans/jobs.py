@@ -8,6 +8,7 @@ session's checkpoint folder and return what they read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from registrar.operators import access as A
 from registrar.operators import accounts as U
@@ -17,8 +18,10 @@ from registrar.operators import quality as Q
 from registrar.operators import reads as R
 from registrar.operators.common import materialize
 from registrar.plans import change_log as L
+from registrar.plans import feed_reports as H
 from registrar.session import work_folder
 from registrar.sources import files as io
+from registrar.sources.tables import RECORD_TABLES
 from registrar.sources.tables import load_tables as _load_tables
 from registrar.sources.tables import read_table
 
@@ -104,6 +107,17 @@ def write_table(spark, source) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def student_transcripts(spark, source) -> DataFrame:
+    """Written as one JSON object per student, NULL fields kept, and read back."""
+    result = R.student_transcripts(*_t(spark, source, "students", "scores", "semesters"))
+    path = io.export_json(result, work_folder(spark, "student-transcripts"))
+    return io.read_json_export(spark, path, result)
+
+
+def course_roster_by_semester(spark, source) -> DataFrame:
+    return R.course_roster_by_semester(*_t(spark, source, "courses", "semesters", "users"))
+
+
 def course_catalog_export(spark, source, semester_filter: str | None = None) -> DataFrame:
     cat = R.course_catalog_by_semester(*_t(spark, source, "courses", "semesters", "users"),
                                        semester_filter)
@@ -192,6 +206,40 @@ def apply_change_log_tables(spark, source, write: bool = True):
     return res.outcomes, tables
 
 
+def _apply_all(spark, source) -> L.ChangeLogResult:
+    return L.apply_change_log(*_t(spark, source, "students", "users", "semesters", "courses", "scores", "changes"))
+
+
+def rejected_changes(spark, source) -> DataFrame:
+    """Changes to correct and send again; written with their status and reason."""
+    return _written(spark, "rejected_changes",
+                    changes=H.rejected_changes(_t(spark, source, "changes"), _apply_all(spark, source)))
+
+
+def records_delta(spark, source) -> DataFrame:
+    """What the whole feed changed in each table. The new rows of inserts and updates (``<table>_rows``)
+    and the ids of deleted rows (``<table>_deleted``) are written beside the report."""
+    tables, parts, report = _apply_all(spark, source).tables, {}, None
+    for name in RECORD_TABLES:
+        delta = materialize(H.table_delta(_t(spark, source, name), tables[name]))
+        deleted = F.col("action") == "delete"
+        parts[f"{name}_rows"] = delta.where(~deleted).select(tables[name].columns)
+        parts[f"{name}_deleted"] = delta.where(deleted).select("id")
+        rows = delta.select(F.lit(name).alias("table_name"), "id", "action", "changed_columns")
+        report = rows if report is None else report.unionByName(rows)
+    return _written(spark, "records_delta", report=report, **parts)
+
+
+def score_history(spark, source) -> DataFrame:
+    return H.score_history(_t(spark, source, "scores"), _apply_all(spark, source))
+
+
+def accounts_reconcile(spark, source) -> DataFrame:
+    """Accounts to mend; the new users table is written beside the report."""
+    report, users = U.accounts_reconcile(*_t(spark, source, "users", "students"))
+    return _written(spark, "accounts_reconcile", report=report, users=users)
+
+
 def score_write_notifications(spark, source) -> DataFrame:
     outbox, scores = L.score_write_notifications(*_t(spark, source, "changes", "scores", "users",
                                                      "students"))
@@ -284,6 +332,16 @@ def grades_reads_served(spark, source) -> DataFrame:
     return A.grades_reads_served(_decisions(spark, source), _t(spark, source, "scores"))
 
 
+def marks_exposure(spark, source) -> DataFrame:
+    return A.marks_exposure(_decisions(spark, source), *_t(spark, source, "students", "scores"))
+
+
+def guessed_logins(spark, source) -> DataFrame:
+    rq, lg, us = _t(spark, source, "requests", "logins", "users")
+    outcomes = materialize(A.login_outcomes(lg, us))
+    return A.guessed_logins(outcomes, A.decide_requests(rq, A.session_claims(outcomes)))
+
+
 def active_principals_daily_approx(spark, source) -> DataFrame:
     return A.active_principals_daily_approx(_decisions(spark, source))
 

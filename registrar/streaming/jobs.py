@@ -8,10 +8,9 @@ it can be stopped and restarted without repeating or losing rows.
 * ``start_change_feed_dedup``: each change once, appended to a Parquet folder.
 * ``start_notify_stream``: score notifications (stream-static lookups) to a Parquet folder.
 * ``start_access_log_stream``: request decisions from the login and request feeds. A
-  request whose login has not arrived yet is held back; it is decided when the login
-  arrives, or as "no session" once the login feed has moved more than the allowed
-  lateness past the request. ``read_access_decisions`` also decides what is still held
-  back when told that the feeds are complete.
+  request whose login has not arrived yet is held back until it does, however late.
+  ``read_access_decisions`` gives the answer for all rows read so far: what is still held
+  back is decided while reading, as if its login did not exist.
 * ``start_change_log_stream``: the whole feed applied batch by batch to the five tables,
   each batch seeing the tables the previous batch committed.
 
@@ -24,16 +23,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.operators.access import REQUEST_COLUMNS, decide_requests, login_outcomes, \
-    session_claims
+from registrar.operators.access import (REQUEST_COLUMNS, SESSION_LIFETIME, decide_requests, login_outcomes,
+                                        session_claims)
 from registrar.operators.changes import ingest_changes, next_id_of
 from registrar.operators.notify import notify_writes
 from registrar.plans.change_log import apply_change_log
 from registrar.sources.tables import FEED_SCHEMAS, RECORD_TABLES, struct_of
 from registrar.streaming.store import BatchStore
 
-DEFAULT_LATENESS = "3 days"
-
 
 def read_feed_stream(spark: SparkSession, folder: str, feed: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -88,43 +85,42 @@ def _as_events(df: DataFrame, kind: str, key: str) -> DataFrame:
     return df.select(cols)
 
 
+def _decided(requests: DataFrame, logins: DataFrame) -> DataFrame:
+    """The requests' decisions by these login outcomes; ``_known``: the cited login is among them."""
+    decided = decide_requests(requests, session_claims(logins))
+    known = logins.select(F.col("attempt_id").alias("_known"))
+    return decided.join(known, decided["credential"] == known["_known"], "left")
+
+
 def _decide_batch(spark, store: BatchStore, batch_id: int, logins_b: DataFrame,
-                  requests_b: DataFrame, users: DataFrame, lateness: str | None) -> None:
-    """Decide what a batch makes decidable; hold the rest back for a later batch."""
-    prev = store.last()
+                  requests_b: DataFrame, users: DataFrame) -> None:
+    """Decide the batch's requests, and those held back earlier whose login is in this batch.
+    Requests that cite a login not seen yet are held back."""
     folder = store.new_folder(batch_id)
     login_outcomes(logins_b, users).write.parquet(f"{folder}/logins")
-    new_outcomes = spark.read.parquet(f"{folder}/logins")
-    earlier = store.read_all("logins")
-    outcomes = new_outcomes if earlier is None else earlier.unionByName(new_outcomes)
-    top = new_outcomes.agg(F.max("ts")).first()[0]
-    seen = max([str(t) for t in (top, (prev or {}).get("max_login_ts")) if t is not None],
-               default=None)
-    pending = (spark.read.parquet(f"{prev['folder']}/pending")
-               if prev and "pending" in prev["outputs"] else None)
-    candidates = requests_b if pending is None else pending.unionByName(requests_b)
-    decided = decide_requests(candidates, session_claims(outcomes))
-    known = outcomes.select(F.col("attempt_id").alias("_known"))
-    decided = decided.join(known, decided["credential"] == known["_known"], "left")
-    final = (F.col("credential").isNull() | (F.col("status") == 404)
-             | F.col("_known").isNotNull())
-    if lateness is None:
-        final = F.lit(True)
-    elif seen is not None:
-        final = final | (F.col("ts") < F.lit(seen).cast("timestamp_ntz")
-                         - F.expr(f"INTERVAL {lateness}"))
-    decided = decided.withColumn("_final", final)
-    decided.where("_final").select(REQUEST_COLUMNS).write.parquet(f"{folder}/decisions")
-    held = decided.where(~F.col("_final")).select("request_id")
-    (candidates.join(held, "request_id", "left_semi")
-     .write.parquet(f"{folder}/pending"))
-    store.commit(batch_id, {"folder": folder, "outputs": ["logins", "decisions", "pending"],
-                            "max_login_ts": seen})
+    arrived = spark.read.parquet(f"{folder}/logins")
+    earlier, held = store.read_all("logins"), store.read_all("held")
+    first, last = requests_b.agg(F.min("ts"), F.max("ts")).first()
+    logins = arrived
+    if earlier is not None and first is not None:
+        # Only a session open at some request's time can admit it, so older logins are not read.
+        first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in (first, last))
+        logins = arrived.unionByName(earlier.where(
+            (F.col("ts") >= first - F.expr(SESSION_LIFETIME)) & (F.col("ts") <= last)))
+    decided = _decided(requests_b, logins).withColumn(
+        "_final", F.col("credential").isNull() | (F.col("status") == 404) | F.col("_known").isNotNull())
+    decisions = decided.where("_final").select(REQUEST_COLUMNS)
+    if held is not None:
+        decisions = decisions.unionByName(
+            _decided(held, arrived).where(F.col("_known").isNotNull()).select(REQUEST_COLUMNS))
+    decisions.write.parquet(f"{folder}/decisions")
+    (requests_b.join(decided.where(~F.col("_final")).select("request_id"), "request_id", "left_semi")
+     .write.parquet(f"{folder}/held"))
+    store.commit(batch_id, {"folder": folder, "outputs": ["logins", "decisions", "held"]})
 
 
 def start_access_log_stream(spark: SparkSession, logins_source: str, requests_source: str,
-                            users: DataFrame, state: str, lateness: str = DEFAULT_LATENESS,
-                            **kw):
+                            users: DataFrame, state: str, **kw):
     """Decide requests as logins and requests arrive. Decisions are committed per batch
     under ``state``; read them with ``read_access_decisions``."""
     lg = _as_events(read_feed_stream(spark, logins_source, "logins", **kw), "login",
@@ -144,7 +140,7 @@ def start_access_log_stream(spark: SparkSession, logins_source: str, requests_so
             requests_b = batch.where(F.col("kind") == "request").select(
                 F.col("id").alias("request_id"), "ts", "auth_header", "method", "resource",
                 "query")
-            _decide_batch(spark, store, batch_id, logins_b, requests_b, users, lateness)
+            _decide_batch(spark, store, batch_id, logins_b, requests_b, users)
         finally:
             batch.unpersist()
 
@@ -153,15 +149,15 @@ def start_access_log_stream(spark: SparkSession, logins_source: str, requests_so
             .trigger(availableNow=True).start())
 
 
-def read_access_decisions(spark: SparkSession, state: str, complete: bool = False) -> DataFrame:
-    """All decisions committed so far. With ``complete``, for feeds that have ended, also those
-    of requests still held back: a login that has not arrived by now never will. These are
-    decided while reading and not committed, so the stream can go on after all."""
+def read_access_decisions(spark: SparkSession, state: str) -> DataFrame | None:
+    """One decision for every request read so far (None before the first batch). A request whose
+    login has not arrived is decided without it, here and not for good: once the login has
+    arrived, the stream decides it anew."""
     store = BatchStore(spark, f"{state}/batches")
-    decisions, last = store.read_all("decisions"), store.last()
-    if not complete or last is None:
-        return decisions
-    held = spark.read.parquet(f"{last['folder']}/pending")
+    decisions = store.read_all("decisions")
+    if decisions is None:
+        return None
+    held = store.read_all("held").join(decisions.select("request_id"), "request_id", "left_anti")
     return decisions.unionByName(
         decide_requests(held, session_claims(store.read_all("logins"))).select(REQUEST_COLUMNS))
 

@@ -76,18 +76,23 @@ def typed(entity, fields):
 
 
 def apply_feed(tables, changes, entities=("scores", "students", "courses", "semesters"),
-               cascade=True, accounts=True):
+               cascade=True, accounts=True, after_each=None):
     """Apply ``changes`` (dicts with seq, entity, op, target_id, body) in seq order.
 
     ``tables`` maps names to {id: row dict}; it is changed in place. Returns outcomes as
-    {seq: (entity, op, target_id, status, new_id)}.
+    {seq: (entity, op, target_id, status, new_id)}. ``after_each(seq, outcome)`` is called after
+    every change, with the tables as they are then.
     """
     seen = {}
     for c in changes:
         seen.setdefault(c["seq"], c)
     next_id = {e: max(tables[e], default=0) + 1 for e in tables}
     out = {}
+    done = None
     for seq in sorted(seen):
+        if after_each and done in out:
+            after_each(done, out[done])
+        done = seq
         c = seen[seq]
         e, op, t = c["entity"], c["op"], c["target_id"]
         if e not in entities:
@@ -133,4 +138,6 @@ def apply_feed(tables, changes, entities=("scores", "students", "courses", "seme
                 out[seq] = (e, op, t, 200, None)
             else:
                 out[seq] = (e, op, t, 404, None)
+    if after_each and done in out:
+        after_each(done, out[done])
     return out

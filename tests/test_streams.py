@@ -60,13 +60,14 @@ def test_access_log_stream_equals_batch(spark, data_dir):
     _deliver(requests, f"{base}/rq", 0, 2)      # requests before the logins they cite
     _deliver(logins, f"{base}/lg", 0, 1)
     _finish(S.start_access_log_stream(spark, f"{base}/lg", f"{base}/rq", users, f"{base}/st"))
-    # Taking the feeds for complete too early must not change what comes later.
-    early = S.read_access_decisions(spark, f"{base}/st", complete=True)
-    assert early.count() == early.select("request_id").distinct().count()
+    # Reading early gives the batch answer on what has arrived, and changes nothing later.
+    early = S.read_access_decisions(spark, f"{base}/st")
+    arrived = A.access_log_audit(requests[0].unionByName(requests[1]), logins[0], users)
+    assert sorted(tuple(r) for r in early.collect()) == sorted(tuple(r) for r in arrived.collect())
     _deliver(logins, f"{base}/lg", 1, len(logins))
     _deliver(requests, f"{base}/rq", 2, len(requests))
     _finish(S.start_access_log_stream(spark, f"{base}/lg", f"{base}/rq", users, f"{base}/st"))
-    got = S.read_access_decisions(spark, f"{base}/st", complete=True)
+    got = S.read_access_decisions(spark, f"{base}/st")
     batch = A.access_log_audit(read_table(spark, src, "requests"),
                                read_table(spark, src, "logins"), users)
     assert got.count() == batch.count()
