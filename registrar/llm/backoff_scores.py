@@ -26,39 +26,67 @@ BLOCK_TEXT_BYTES = 8_000_000
 BACKOFF = 0.4
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and the place in them of each value (as ``np.unique``, in less memory)."""
+    order = np.argsort(values)
+    ordered = values[order]
+    new = np.ones(values.size, bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    place = np.empty(values.size, np.int32)
+    place[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return ordered[new], place
+
+
 def _grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.ndarray], np.ndarray, np.ndarray]:
     """Of a block of texts: its distinct n-grams of all orders, ascending, with their counts; and
     for each order the place in them of the n-gram that ends at each word (-1 if none does)."""
-    words = tokens.find_words(texts, tokens.LETTERS)
-    hashes = tokens.span_hashes(words.data, words.starts, words.ends)
-    owner = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    inside = np.arange(owner.size) - words.first[owner]
+    hashes, firsts = [np.zeros(0, np.uint64)], []
+    for part in tokens.text_blocks(texts.combine_chunks()):
+        words = tokens.find_words(part, tokens.LETTERS)
+        hashes.append(tokens.span_hashes(words.data, words.starts, words.ends))
+        firsts.append(words.first)
+    hashes, first = np.concatenate(hashes), tokens.joined_offsets(firsts)
+    owner = np.repeat(np.arange(len(texts)), np.diff(first))
+    inside = np.arange(owner.size) - first[owner]
     found, ends = [], []
     for n in range(1, order + 1):
-        found.append(tokens.ngrams(hashes, words.first, n)[1])
+        found.append(tokens.ngrams(hashes, first, n)[1])
         ends.append(np.flatnonzero(inside >= n - 1))
-    distinct, place, counts = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+    found = np.concatenate(found)
+    distinct, place = _distinct(found)
     places, at = [], 0
     for end in ends:
         full = np.full(owner.size, -1, np.int32)
         full[end] = place[at:at + end.size]
         places.append(full)
         at += end.size
-    return distinct, places, counts, words.first
+    return distinct, places, np.bincount(place, minlength=distinct.size), first
+
+
+def _pack(rows: list[np.ndarray]) -> pa.Array:
+    """The values of each row as one binary: first their lowest bytes, then the next ones, so that
+    the high bytes, nearly all equal, compress to almost nothing on their way between tasks."""
+    return pa.array([x.view(np.uint8).reshape(x.size, x.itemsize).T.tobytes() for x in rows], pa.binary())
+
+
+def _unpack(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The values that ``_pack`` made each row of."""
+    size = np.dtype(kind).itemsize
+    return [np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column]
 
 
 def _elsewhere(place: np.ndarray, owner: np.ndarray, total: np.ndarray) -> np.ndarray:
     """For each word, how often the n-gram ending there occurs in other documents."""
     has = np.flatnonzero(place >= 0)
     key = owner[has].astype(np.int64) * total.size + place[has]
-    _, back, own = np.unique(key, return_inverse=True, return_counts=True)
+    _, back = _distinct(key)
     counts = np.zeros(place.size)
-    counts[has] = total[place[has]] - own[back]
+    counts[has] = total[place[has]] - np.bincount(back)[back]
     return counts
 
 
 def score_by_backoff(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     order: int = 2) -> DataFrame:
+                     order: int = 3) -> DataFrame:
     """Score each text by the n-grams, up to ``order`` words long, of all other rows.
 
     A word scores the count of the longest n-gram ending there that is known, divided by the
@@ -88,28 +116,28 @@ def score_by_backoff(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
     def explode(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, _, counts, _ = _grams(pa.Table.from_batches(batches).column("text"), order)
-        at = np.concatenate([[0], np.searchsorted(grams, edges), [grams.size]])
+        at = np.searchsorted(grams, edges)
+        # ascending hashes travel as the steps between them, which are smaller numbers
+        steps = [np.diff(x, prepend=np.uint64(0)) for x in np.split(grams, at)]
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(parts, dtype=np.int32)), pa.array(np.full(parts, key[0].as_py(), np.int32)),
-             tokens.binaries(grams, at), tokens.binaries(counts.astype(np.int32), at)],
+             _pack(steps), _pack(np.split(counts.astype(np.int32), at))],
             ["part", "block", "grams", "counts"])
 
     def count(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
-        grams = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("grams")]
-        counts = [np.frombuffer(x.as_buffer(), np.int32) for x in table.column("counts")]
-        at = np.concatenate([[0], np.cumsum([x.size for x in grams])])
-        own = np.concatenate(counts).astype(np.int64)
-        _, place = np.unique(np.concatenate(grams), return_inverse=True)
+        grams = [np.cumsum(x, dtype=np.uint64) for x in _unpack(table.column("grams"), np.uint64)]
+        own = np.concatenate(_unpack(table.column("counts"), np.int32)).astype(np.int64)
+        _, place = _distinct(np.concatenate(grams))
         others = np.bincount(place, own).astype(np.int64)[place] - own if own.size else own
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(len(grams), key[0].as_py(), np.int32)), table.column("block").combine_chunks(),
-             tokens.binaries(others, at)], ["part", "block", "others"])
+             _pack(np.split(others, np.cumsum([x.size for x in grams])[:-1]))], ["part", "block", "others"])
 
     def score(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
         _, places, counts, first = _grams(texts.column("text"), order)
         answers = answers.sort_by("part").column("others")
-        total = counts + np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x.as_buffer(), np.int64) for x in answers)])
+        total = counts + np.concatenate([np.zeros(0, np.int64), *_unpack(answers, np.int64)])
         length = np.diff(first)
         owner = np.repeat(np.arange(length.size), length)
         known = [_elsewhere(place, owner, total) for place in places]

@@ -150,6 +150,14 @@ def test_backoff_scores(spark, order, monkeypatch):
     same([(r.doc_id, r.n_words, None if r.log_score is None else f"{r.log_score:.4f}") for r in found], expected)
 
 
+def test_document_scores_tell_unknown_phrases_of_known_pairs(spark, tmp_path):
+    texts = ["old stones watch", "old stones rest", "birds stones watch"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    scores = {r.doc_id: r.log_score for r in backoff_scores.document_scores(spark, str(tmp_path)).collect()}
+    # both pairs of the first text are known, but no other text holds its three words in a row
+    assert scores[0] == pytest.approx(math.log(0.4 * 0.4 * 1 / 6) + math.log(0.4 * 1 / 1) + math.log(0.4 * 1 / 2))
+
+
 def test_shards_fit_their_limit(spark):
     rows = made_up_texts() + [(9, "same" * 50, "g", "p")] * 60
     found = sharding.assign_shards(spark.createDataFrame(rows, SCHEMA), max_bytes=3000).toPandas()
