@@ -2,7 +2,8 @@
 
 A row's place is the bits of its key's hash. The directory names shards by their leading bits:
 all rows start in one bucket, and only a bucket over the byte limit is split on its next bit. Sizes
-are summed for several depths at once, so each pass over the rows settles many levels.
+are summed for several depths at once, so each pass over the rows settles many levels. The whole
+rows are then dealt out by shard, and each shard is written by one task into a folder of its own.
 
 Only DataFrame functions are used, and the directory stays a table.
 """
@@ -15,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm.storage import save
+from registrar.operators.common import broadcast_if_small
+from registrar.session import work_folder
 
 MAX_BYTES = 64 * 1024 * 1024
 #: Depths settled by each pass beyond the one at which an even split would fit.
@@ -51,6 +54,23 @@ def shard_directory(rows: DataFrame, max_bytes: int) -> DataFrame:
         low, high = high + 1, min(128, high + 1 + SPARE_BITS)
 
 
+def _measures(id_col: str, text_col: str) -> list[Column]:
+    return [F.col(id_col).alias("id"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("size"),
+            F.xxhash64(id_col).alias("key"), F.xxhash64(F.monotonically_increasing_id()).alias("spread")]
+
+
+def _place(rows: DataFrame, max_bytes: int) -> DataFrame:
+    """Saved ``rows`` with the columns of ``_measures``, and the shard of each."""
+    rows = rows.withColumn("path", F.concat(_bits(F.col("key")), _bits(F.col("spread"))))
+    directory = save(shard_directory(rows.select("path", "size"), max_bytes), "directory")
+    found = None
+    for (length,) in sorted(directory.select(F.length("cell")).distinct().collect()):
+        cells = broadcast_if_small(directory.where(F.length("cell") == length))
+        part = rows.join(cells, F.substring("path", 1, length) == F.col("cell"))
+        found = part if found is None else found.union(part)
+    return rows.join(directory, F.col("path") == F.col("cell")) if found is None else found
+
+
 def assign_shards(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   max_bytes: int = MAX_BYTES) -> DataFrame:
     """The id and n_bytes of each row with its shard: its name (leading hash bits, empty while one
@@ -61,21 +81,28 @@ def assign_shards(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     id like any other; only if they do not fit into one shard are they split further, in the order
     in which they were read. Other columns are ignored. An empty table gives no rows.
     """
-    rows = save(documents.select(
-        F.col(id_col).alias("id"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("size"),
-        F.xxhash64(id_col).alias("key"), F.xxhash64(F.monotonically_increasing_id()).alias("spread")), "sizes")
-    rows = rows.withColumn("path", F.concat(_bits(F.col("key")), _bits(F.col("spread"))))
-    directory = save(shard_directory(rows.select("path", "size"), max_bytes), "directory")
-    found = None
-    for (length,) in sorted(directory.select(F.length("cell")).distinct().collect()):
-        part = rows.join(directory.where(F.length("cell") == length),
-                         F.substring("path", 1, length) == F.col("cell"))
-        found = part if found is None else found.union(part)
-    if found is None:
-        found = rows.join(directory, F.col("path") == F.col("cell"))
+    found = _place(save(documents.select(*_measures(id_col, text_col)), "sizes"), max_bytes)
     return found.select(F.col("id").alias(id_col), F.col("size").alias("n_bytes"), "shard", "shard_bytes", "shard_rows")
 
 
+def write_shards(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Write the rows, with all their columns, as one Parquet folder for each shard, under a new folder
+    of the shared work folder. Returns what ``assign_shards`` does, and the shard's folder as ``shard_path``.
+    """
+    # the rows are saved first: read again from their source, they could come in another order
+    rows = save(documents.select(F.struct("*").alias("row"), *_measures(id_col, text_col)), "rows", compression="zstd")
+    found = _place(rows, max_bytes)
+    folder, name = work_folder(documents.sparkSession, "shards"), "shard"
+    while name in map(str.lower, documents.columns):
+        name = f"_{name}"
+    # a letter before the bits keeps them from being read as a number
+    (found.select("row.*", F.concat(F.lit("b"), "shard").alias(name)).repartition(name)
+     .write.partitionBy(name).option("compression", "zstd").parquet(folder))
+    return found.select(F.col("id").alias(id_col), F.col("size").alias("n_bytes"), "shard", "shard_bytes", "shard_rows",
+                        F.concat(F.lit(f"{folder}/{name}=b"), "shard").alias("shard_path"))
+
+
 def document_shards(spark: SparkSession, source: str) -> DataFrame:
-    """Shards of at most 64 MiB of text for all ``documents``."""
-    return assign_shards(spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text"))
+    """All ``documents`` written as shards of at most 64 MiB of text, and the shard of each."""
+    return write_shards(spark.read.parquet(f"{source}/documents.parquet"))

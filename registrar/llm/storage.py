@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from registrar.session import work_folder
 
 
-def save(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under the shared work folder; return the copy."""
+def save(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write ``df`` as Parquet, with the writer's ``options``, to a new folder under the shared work
+    folder; return the copy."""
     path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -168,6 +168,26 @@ def test_shards_fit_their_limit(spark):
     assert not any(b.startswith(a) for a, b in zip(shards, shards[1:]))
 
 
+def test_written_shards_hold_the_whole_rows(spark, tmp_path):
+    rows = made_up_texts() + [(9, "same" * 50, "g", "p")] * 60
+    docs = spark.createDataFrame(rows, SCHEMA).withColumnRenamed("grams", "shard")
+    found = sharding.write_shards(docs, max_bytes=3000).toPandas()
+    written = []
+    for path, part in found.groupby("shard_path"):
+        shard = spark.read.parquet(path)
+        assert shard.columns == docs.columns and len(shard.inputFiles()) == 1
+        held = shard.collect()
+        assert len(held) == len(part) == part.shard_rows.iloc[0]
+        assert sum(len((r.text or "").encode()) for r in held) == part.shard_bytes.iloc[0]
+        written += held
+    assert found.shard_path.nunique() > 5
+    same(written, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (path,) = {r.shard_path for r in sharding.document_shards(spark, str(tmp_path)).collect()}
+    same(spark.read.parquet(path).collect(), rows)
+    assert sharding.write_shards(docs.limit(0)).count() == 0
+
+
 def test_pieces_decode_to_the_text(spark):
     vocabulary = piece_sampling.read_vocabulary(piece_sampling.default_model())
     rows = made_up_texts() + [(900, "日本 ▁ mark 🎉\n\n  two  spaces ", "g", "p"), (901, " ", "g", "p")]
