@@ -42,8 +42,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source: str) -
 
 
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Add a sampled segmentation into vocabulary pieces."""
-    return piece_sampling.encode_pieces(docs, piece_sampling.read_vocabulary(piece_sampling.default_model()))
+    """Add a sampled segmentation into vocabulary pieces, and whether it decodes to the same text."""
+    vocabulary = piece_sampling.read_vocabulary(piece_sampling.default_model())
+    decoded = piece_sampling.decode_pieces(piece_sampling.encode_pieces(docs, vocabulary), vocabulary)
+    return decoded.withColumn("lossless", F.col("text").eqNullSafe(F.col("decoded"))).drop("decoded")
 
 
 STAGES = [

@@ -11,7 +11,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from registrar.llm import (backoff_scores, decontamination, embedding_dedup, line_dedup, ngram_join, piece_sampling,
                            quality, sharding, tokens, tool_calls, toxicity)
 from registrar.llm.components import connected_components
@@ -198,6 +200,19 @@ def test_pieces_decode_to_the_text(spark):
     same([(r.doc_id, r.pieces) for r in again], [(r.doc_id, r.pieces) for r in found])
 
 
+def test_pipeline_tells_texts_that_do_not_decode(spark, monkeypatch):
+    encode = piece_sampling.encode_pieces
+
+    def damaged(docs, vocabulary):  # made up for the test: the second text loses its last piece
+        return encode(docs, vocabulary).withColumn(
+            "pieces", F.expr("IF(doc_id = 2, slice(pieces, 1, size(pieces) - 1), pieces)"))
+
+    monkeypatch.setattr(piece_sampling, "encode_pieces", damaged)
+    docs = spark.createDataFrame([(1, "old stones"), (2, "quiet birds"), (3, None)], "doc_id long, text string")
+    found = corpus_pipeline.cut_into_pieces(spark, docs, "")
+    assert {r.doc_id: r.lossless for r in found.collect()} == {1: True, 2: False, 3: True}
+
+
 def test_classifiers_tell_made_up_labels():
     rng = random.Random(1)
     plain = [". ".join(" ".join(rng.choices(WORDS, k=8)) for _ in range(4)) + "\n" + " ".join(WORDS) for _ in range(200)]
