@@ -36,9 +36,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source: str) -
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = decontamination.find_contamination(docs, spark.read.parquet(f"{source}/benchmark.parquet"))
-    gone = found.where(decontamination.contaminated()).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    # the whole row stands for the id, so each is judged by its own text, whatever ids repeat or are null
+    found = decontamination.find_contamination(docs.select(F.struct("*").alias("row"), "text"),
+                                               spark.read.parquet(f"{source}/benchmark.parquet"), id_col="row")
+    return found.where(~decontamination.contaminated()).select("row.*")
 
 
 def cut_into_pieces(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

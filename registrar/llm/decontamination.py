@@ -21,8 +21,6 @@ from registrar.llm import tokens
 #: Bytes of benchmark text in one automaton. A larger benchmark is scanned for in several
 #: parts, one after the other, so that no task holds more than this at once.
 PART_BYTES = 4_000_000
-FOUND = ("n_words long, items array<long>, "
-         "spans array<struct<first_word:int,end_word:int,start:int,end:int>>")
 
 _NORMAL = bytes(ord(" ") if not tokens.LETTERS[b] else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -103,7 +101,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.lit(0).cast("long").alias("n_words"),
         F.lit(None).cast("array<long>").alias("items"),
         F.lit(None).cast("array<struct<first_word:int,end_word:int,start:int,end:int>>").alias("spans"))
-    kind = documents.schema[id_col].dataType.simpleString()
+    schema = found.schema
 
     def scan(part: tuple):
         sent = documents.sparkSession.sparkContext.broadcast(part)
@@ -127,8 +125,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
 
     for k in range(parts):
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == k).distinct()
-        found = found.mapInArrow(scan(tuple(sorted(tuple(r) for r in part.collect()))),
-                                 f"id {kind}, text string, {FOUND}")
+        found = found.mapInArrow(scan(tuple(sorted(tuple(r) for r in part.collect()))), schema)
     return found.withColumnRenamed("id", id_col).drop("text")
 
 

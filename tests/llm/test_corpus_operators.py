@@ -200,6 +200,15 @@ def test_pieces_decode_to_the_text(spark):
     same([(r.doc_id, r.pieces) for r in again], [(r.doc_id, r.pieces) for r in found])
 
 
+def test_pipeline_judges_each_row_by_its_own_passages(spark, tmp_path):
+    spark.createDataFrame([(1, "tiny question")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, "a tiny question"), (None, "old stones"), (5, "tiny question here"), (5, "quiet birds"), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))
+    assert found.columns == docs.columns
+    same(found.collect(), [rows[1], rows[3], rows[4]])
+
+
 def test_pipeline_tells_texts_that_do_not_decode(spark, monkeypatch):
     encode = piece_sampling.encode_pieces
 
