@@ -7,7 +7,8 @@ the same way on every run, whatever the partitions.
 
 No piece spans the border between a word and the space before the next, so the lattice is built
 once for each distinct word of a block of texts, and its paths are drawn for all occurrences
-together.
+together. The sums of a long word would fall below the smallest double, so each place keeps its own
+power of two.
 """
 
 from __future__ import annotations
@@ -25,9 +26,7 @@ from pyspark.sql import functions as F
 from registrar.llm import tokens
 
 SPACE = 32
-#: Longer words are cut into units of at most this many bytes, between characters.
-UNIT_BYTES = 48
-#: Largest exponent of ``sharpness``: path weights of a whole unit then stay above the smallest double.
+#: Largest exponent of ``sharpness``: the weight of every piece then stays far above the smallest double.
 MAX_SHARPNESS = 1.3
 
 
@@ -83,19 +82,11 @@ def read_vocabulary(model_file: str, sharpness: float = 1.0) -> Vocabulary:
 
 
 def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Borders of the units: spaces with the word after them, cut where longer than allowed."""
+    """Borders of the units: spaces with the word after them."""
     border = np.zeros(data.size + 1, bool)
     border[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
     border[offsets] = True
     edges = np.flatnonzero(border)
-    for i in np.flatnonzero(np.diff(edges) > UNIT_BYTES):
-        at, end = edges[i], edges[i + 1]
-        while end - at > UNIT_BYTES:
-            at += UNIT_BYTES
-            while data[at] & 0xC0 == 0x80:
-                at -= 1
-            border[at] = True
-    edges = np.flatnonzero(border)
     return edges[:-1], edges[1:]
 
 
@@ -133,24 +124,35 @@ def _lattice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabulary:
     # longer pieces first: they are the likeliest, so the draw tries them first
     at, length, piece, weight = (np.concatenate(x[::-1]) for x in zip(*arcs))
     begin = (node[owner] + inside)[at]
-    end, depth = begin + length, (inside[at] + length).astype(np.int8)
+    end, depth = begin + length, inside[at] + length
     total = np.zeros(node[-1])
     total[node[:-1]] = 1
+    # the weight of all paths to a node is its total times two to its power; nodes not reached have the least
+    power = np.full(node[-1], -(1 << 30), np.int32)
+    power[node[:-1]] = 0
     order = np.argsort(depth, kind="stable")
-    bounds = np.searchsorted(depth[order], np.arange(1, UNIT_BYTES + 2))
+    bounds = np.searchsorted(depth[order], np.arange(1, size.max() + 2))
     begin, into, share = begin[order], end[order], weight[order]
     for low, high in zip(bounds, bounds[1:]):
-        share[low:high] *= total[begin[low:high]]
-        np.add.at(total, into[low:high], share[low:high])
+        if low == high:
+            continue
+        source, target = begin[low:high], into[low:high]
+        np.maximum.at(power, target, power[source])
+        part = np.ldexp(share[low:high] * total[source], power[source] - power[target])
+        np.add.at(total, target, part)
+        share[low:high] = np.divide(part, total[target], out=np.zeros(part.size), where=part > 0)
+        total[target], more = np.frexp(total[target])
+        reached = np.unique(target, return_index=True)[1]
+        power[target[reached]] += more[reached]
     reached = share > 0
-    order, into, share = order[reached], into[reached], share[reached] / total[into[reached]]
+    order, into, share = order[reached], into[reached], share[reached]
     group = np.argsort(into, kind="stable")
     order, into, running = order[group], into[group], np.cumsum(share[group])
     first_arc = np.searchsorted(into, np.arange(total.size + 1))
     new = first_arc[:-1][first_arc[1:] > first_arc[:-1]]
     running -= np.repeat(running[new] - share[group[new]], np.diff(np.append(new, into.size)))
     running[np.append(new[1:], into.size) - 1] = 1
-    return node, first_arc[:-1].astype(np.int32), running, length[order].astype(np.int8), piece[order].astype(np.int32)
+    return node, first_arc[:-1].astype(np.int32), running, length[order], piece[order].astype(np.int32)
 
 
 def sample_pieces(column: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary,

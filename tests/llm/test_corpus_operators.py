@@ -200,6 +200,18 @@ def test_pieces_decode_to_the_text(spark):
     same([(r.doc_id, r.pieces) for r in again], [(r.doc_id, r.pieces) for r in found])
 
 
+def test_pieces_span_any_place_of_a_long_word(spark):
+    vocabulary = piece_sampling.read_vocabulary(piece_sampling.default_model())
+    word = "international" * 400
+    docs = spark.createDataFrame([(i, word) for i in range(60)], "doc_id long, text string")
+    found = piece_sampling.decode_pieces(piece_sampling.encode_pieces(docs, vocabulary), vocabulary).collect()
+    assert all(r.decoded == word for r in found)
+    borders = Counter(b for r in found for b in itertools.accumulate(len(vocabulary.pieces[i]) for i in r.pieces))
+    # no distance from the start makes a place a border in every sample
+    for step in (32, 48, 64):
+        assert any(borders[b] < 60 for b in range(step, len(word), step))
+
+
 def test_pipeline_judges_each_row_by_its_own_passages(spark, tmp_path):
     spark.createDataFrame([(1, "tiny question")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     rows = [(None, "a tiny question"), (None, "old stones"), (5, "tiny question here"), (5, "quiet birds"), (6, None)]
