@@ -91,7 +91,7 @@ def repeated_windows(texts: DataFrame, n: int = WINDOW) -> DataFrame:
                .select("part", "known", F.explode(F.arrays_zip("hashes", "holders")).alias("w"))
                .select("part", "known", F.col("w.hashes").alias("hash"), F.col("w.holders").alias("id")))
     holders = Window.partitionBy("part", "hash", F.when(F.col("known"), F.col("id"))).orderBy("id")
-    return (windows.withColumn("place", F.row_number().over(holders)).where("known OR place > 1")
+    return (windows.withColumn("place", F.rank().over(holders)).where("known OR place > 1")
             .groupBy("id").agg(F.collect_list("hash").alias("hashes")))
 
 
