@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import make_changes
+from frames import make_changes
 
 from registrar.operators import accounts as U
 from registrar.operators import changes as C

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import make_changes, rows_of
+from frames import make_changes, rows_of
 from registrar.operators import accounts, reads
 from registrar.plans import feed_reports, jobs
 from registrar.plans.change_log import apply_change_log

@@ -96,7 +96,7 @@ def test_change_log_stream_equals_batch(spark, data_dir):
 
 
 def test_change_log_stream_batch_touching_one_table(spark, golden):
-    from conftest import make_changes
+    from frames import make_changes
     base = work_folder(spark, "test-change-log-partial")
     first = make_changes(spark, [
         (1, "students", "insert", None, '{"student_code":"SV4"}'),

@@ -10,7 +10,7 @@ from registrar import __main__ as cli
 from registrar.functions.columns import whole_number
 from registrar.operators.changes import ingest_changes
 from registrar.plans import jobs
-from conftest import make_changes, rows_of
+from frames import make_changes, rows_of
 
 
 def written(spark, label, name):
