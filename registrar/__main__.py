@@ -1,9 +1,11 @@
 """Run one job from the command line and write its result.
 
-    python -m registrar JOB SOURCE OUTPUT [--set NAME=VALUE ...] [--format parquet|json|csv] [--master URL]
+    python -m registrar JOB SOURCE OUTPUT [--set NAME=VALUE ...] [--connect FILE]
+                             [--format parquet|json|csv] [--master URL]
 
 JOB is a job name from ``registrar.plans.jobs`` (for example ``access_log_audit``),
-SOURCE the folder of input tables, OUTPUT a new folder for the result. ``--set`` gives a
+SOURCE the folder of input tables or a JDBC URL, OUTPUT a new folder for the result. ``--connect``
+names a JSON file with the properties to connect to the database with, such as user and password. ``--set`` gives a
 parameter of the job, such as ``--set student_filter=12`` for ``scores_search``.
 """
 
@@ -11,9 +13,11 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 
 from registrar.plans import jobs
 from registrar.session import build_session
+from registrar.sources import Database
 
 
 def main(argv=None) -> None:
@@ -25,6 +29,7 @@ def main(argv=None) -> None:
     parser.add_argument("source")
     parser.add_argument("output")
     parser.add_argument("--set", metavar="NAME=VALUE", action="append", default=[])
+    parser.add_argument("--connect", metavar="FILE", default=None)
     parser.add_argument("--format", default="parquet", choices=("parquet", "json", "csv"))
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
@@ -35,7 +40,11 @@ def main(argv=None) -> None:
             parser.error(f"{args.job} has no parameter {name}; it takes {', '.join(list(known)[2:]) or 'none'}")
         given[name] = int(value) if "int" in str(known[name].annotation) else value
     spark = build_session(f"registrar-{args.job}", master=args.master)
-    result = job(spark, args.source, **given)
+    source = args.source
+    if args.connect:
+        with open(args.connect, encoding="utf-8") as file:
+            source = Database(source, json.load(file))
+    result = job(spark, source, **given)
     writer = result.write.mode("errorifexists")
     if args.format == "json":
         writer.option("ignoreNullFields", False).json(args.output)

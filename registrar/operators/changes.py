@@ -181,20 +181,31 @@ class EntityResult:
     """
 
     def __init__(self, outcomes: DataFrame, inserted: DataFrame, lifetimes: DataFrame,
-                 deaths: DataFrame, applied_updates: DataFrame, build_table):
+                 deaths: DataFrame, applied_updates: DataFrame, find_changed, build_table):
         self.outcomes = outcomes                # seq, op, target_id, status, new_id
         self.inserted = inserted                # seq, new_id, fields of each usable insert
         self.lifetimes = lifetimes              # id, birth (NULL: before the feed)
         self.deaths = deaths                    # id, death: the seq of the change that removed it
         self.applied_updates = applied_updates  # seq, target_id, fields that took effect
+        self._find_changed = find_changed
         self._build_table = build_table
-        self._table = None
+        self._changed = self._table = None
+
+    def _per_id(self) -> DataFrame:
+        if self._changed is None:
+            self._changed = self._find_changed()
+        return self._changed
+
+    @property
+    def changed_ids(self) -> DataFrame:
+        """The ids of all rows that were added, updated or removed."""
+        return self._per_id().select("id").unionByName(self.inserted.select(F.col("new_id").alias("id")))
 
     @property
     def table(self) -> DataFrame:
         """The new table, columns in the old table's order."""
         if self._table is None:
-            self._table = self._build_table()
+            self._table = self._build_table(self._per_id())
         return self._table
 
 
@@ -273,15 +284,14 @@ class EntityChanges:
         return EntityResult(outcomes=outcomes, inserted=self.inserted,
                             lifetimes=self.lifetimes, deaths=deaths,
                             applied_updates=applied.select("seq", "target_id", "fields"),
-                            build_table=lambda: self._new_table(deaths, patches))
+                            find_changed=lambda: materialize(deaths.join(patches, "id", "full_outer")),
+                            build_table=self._new_table)
 
-    def _new_table(self, deaths: DataFrame, patches: DataFrame) -> DataFrame:
+    def _new_table(self, per_id: DataFrame) -> DataFrame:
         # One row per id that dies or changes: bounded by the changes (plus cascade
         # victims), not by the table. Written once, then broadcast when small enough so
         # the table streams through a map-side join instead of being shuffled.
-        per_id = broadcast_if_small(materialize(deaths.join(patches, "id", "full_outer")),
-                                    BROADCAST_ROWS)
-
+        per_id = broadcast_if_small(per_id, BROADCAST_ROWS)
         types = dict(self.table.dtypes)
         new_rows = self.inserted.select(
             [F.col("new_id").alias("id")]

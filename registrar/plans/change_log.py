@@ -15,6 +15,7 @@ are followed, so the cost grows with the deletes, not with the scores table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -40,6 +41,7 @@ class ChangeLogResult:
     rejected: DataFrame            # unusable changes, parsed, with their error
     ingested: DataFrame            # all changes, parsed
     scores: EntityResult           # what the feed did to the scores
+    changed_ids: dict[str, Callable[[], DataFrame]]   # per table, the ids of added, updated and removed rows
 
 
 def _student_deletes(ingested: DataFrame) -> DataFrame:
@@ -121,7 +123,13 @@ def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame
     gone = (all_users["student_id"] == deletes["sid"]) & (
         all_users["_birth"].isNull() | (deletes["dseq"] > all_users["_birth"]))
     survivors = all_users.join(deletes, gone, "left_anti").drop("_birth")
-    new_users = apply_renames(survivors, code_renames(st.applied_updates))
+    renames = code_renames(st.applied_updates)
+    new_users = apply_renames(survivors, renames)
+
+    def changed_users() -> DataFrame:
+        owners = broadcast_if_small(deletes.select("sid").union(renames.select("student_id")).distinct(), BROADCAST_ROWS)
+        return (users.join(owners, users["student_id"] == owners["sid"], "left_semi").select("id")
+                .unionByName(accounts.select("id")))
 
     outcomes = None
     for name, res in (("students", st), ("scores", sc), ("courses", co), ("semesters", se)):
@@ -135,7 +143,9 @@ def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame
         outcomes=outcomes,
         tables={"students": st.table, "users": new_users, "semesters": se.table,
                 "courses": co.table, "scores": sc.table},
-        rejected=ing.where("NOT usable"), ingested=ing, scores=sc)
+        rejected=ing.where("NOT usable"), ingested=ing, scores=sc,
+        changed_ids={"users": changed_users, "students": lambda: st.changed_ids, "scores": lambda: sc.changed_ids,
+                     "courses": lambda: co.changed_ids, "semesters": lambda: se.changed_ids})
 
 
 def score_write_notifications(changes: DataFrame, scores: DataFrame, users: DataFrame,

@@ -1,5 +1,5 @@
-"""Runnable jobs: each reads the tables it needs from ``source`` (a folder of Parquet
-tables, one ``<name>.parquet`` each) and returns its result DataFrame.
+"""Runnable jobs: each reads the tables it needs from ``source`` and returns its result DataFrame.
+``source`` is a folder of Parquet tables, one ``<name>.parquet`` each, or a ``Database``.
 
 Jobs that write (exports, new table versions) put their output in a new folder under the
 session's checkpoint folder and return what they read back from it.
@@ -24,6 +24,8 @@ from registrar.sources import files as io
 from registrar.sources.tables import RECORD_TABLES
 from registrar.sources.tables import load_tables as _load_tables
 from registrar.sources.tables import read_table
+from registrar.sources.versions import RangedTable
+from registrar.streaming.store import BatchStore
 
 
 def _t(spark, source, *names):
@@ -138,33 +140,57 @@ def change_outcomes(spark, source, entity: str = "scores") -> DataFrame:
     return C.change_outcomes(_t(spark, source, entity), _t(spark, source, "changes"), entity)
 
 
-def _entity_job(entity, ops):
-    def job(spark, source):
-        table, changes = _t(spark, source, entity, "changes")
-        result = C.apply_changes(table, changes, entity, ops)
-        return _written(spark, job.__name__, **{entity: result.table, "outcomes": result.outcomes})
-    job.__name__ = f"{entity}_{ops[0]}"
-    job.__doc__ = (f"The whole {entity} table after the feed's {entity} {ops[0]}s. It is written to a new "
-                   "folder, beside the status and new id of each change (outcomes).")
+def _apply(spark, source, entity, op, next_id=None, versions=None) -> DataFrame:
+    """The whole table of ``entity`` after the feed's changes of one kind.
+
+    It is written to a new folder, beside the status and new id of each change (outcomes). If
+    ``versions`` names a folder, the changes apply to the last version kept there (at first, to the
+    table of ``source``), and the next one writes only the ranges of ids that changed."""
+    table, changes = _t(spark, source, entity, "changes")
+    if not versions:
+        result = C.apply_changes(table, changes, entity, (op,), next_id)
+        return _written(spark, f"{entity}_{op}", **{entity: result.table, "outcomes": result.outcomes})
+    store = BatchStore(spark, versions)
+    last = store.last() or {"paths": {}}
+    old = RangedTable(table, last["paths"].get(entity))
+    result = C.apply_changes(old.read(), changes, entity, (op,), next_id)
+    number = max(store.markers(), default=-1) + 1
+    folder = store.new_folder(number)
+    io.write_table(result.outcomes, f"{folder}/outcomes")
+    new = old.replace(result.table, result.changed_ids, f"{folder}/{entity}")
+    store.commit(number, {"folder": folder, "outputs": ["outcomes"], "paths": last["paths"] | {entity: new.paths}})
+    return new.read()
+
+
+def _entity_job(entity, op):
+    if op == "insert":
+        def job(spark, source, next_id: int | None = None, versions: str | None = None) -> DataFrame:
+            return _apply(spark, source, entity, op, next_id, versions)
+    else:
+        def job(spark, source, versions: str | None = None) -> DataFrame:
+            return _apply(spark, source, entity, op, versions=versions)
+    job.__name__, job.__doc__ = f"{entity}_{op}", _apply.__doc__
     return job
 
 
-scores_insert = _entity_job("scores", ("insert",))
-scores_update = _entity_job("scores", ("update",))
-scores_delete = _entity_job("scores", ("delete",))
-courses_insert = _entity_job("courses", ("insert",))
-courses_update = _entity_job("courses", ("update",))
-courses_delete = _entity_job("courses", ("delete",))
-semesters_insert = _entity_job("semesters", ("insert",))
-semesters_update = _entity_job("semesters", ("update",))
-semesters_delete = _entity_job("semesters", ("delete",))
-students_insert = _entity_job("students", ("insert",))
-students_update = _entity_job("students", ("update",))
-
-
-def accounts_provision(spark, source) -> DataFrame:
-    return _written(spark, "accounts_provision",
-                    users=U.accounts_provision(*_t(spark, source, "users", "students", "changes")))
+scores_insert = _entity_job("scores", "insert")
+scores_update = _entity_job("scores", "update")
+scores_delete = _entity_job("scores", "delete")
+courses_insert = _entity_job("courses", "insert")
+courses_update = _entity_job("courses", "update")
+courses_delete = _entity_job("courses", "delete")
+semesters_insert = _entity_job("semesters", "insert")
+semesters_update = _entity_job("semesters", "update")
+semesters_delete = _entity_job("semesters", "delete")
+students_insert = _entity_job("students", "insert")
+students_update = _entity_job("students", "update")
+
+
+def accounts_provision(spark, source, next_id: int | None = None,
+                       next_student_id: int | None = None) -> DataFrame:
+    """``next_id`` is the first new account's id, ``next_student_id`` the first new student's."""
+    return _written(spark, "accounts_provision", users=U.accounts_provision(
+        *_t(spark, source, "users", "students", "changes"), next_id, next_student_id))
 
 
 def usernames_sync(spark, source) -> DataFrame:

@@ -7,6 +7,8 @@ and fails otherwise, so a job never runs on a table it would misread.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,15 @@ FEED_SCHEMAS: dict[str, list[tuple[str, T.DataType]]] = {
 RECORD_TABLES = ("students", "users", "semesters", "courses", "scores")
 
 
+@dataclass(frozen=True)
+class Database:
+    """A database as the source of a job: its JDBC URL and the properties to connect with, such as
+    ``user``, ``password`` and ``driver``. They are not part of its printed form."""
+
+    url: str
+    properties: dict[str, str] = field(default_factory=dict, repr=False)
+
+
 class SchemaMismatch(ValueError):
     """A required column is missing or has a type it cannot be read as."""
 
@@ -86,15 +97,17 @@ def required_columns(name: str) -> list[tuple[str, T.DataType]]:
     raise KeyError(f"unknown table {name!r}")
 
 
-def read_table(spark: SparkSession, source: str, name: str, *,
+def read_table(spark: SparkSession, source: str | Database, name: str, *,
                jdbc_properties: dict | None = None, num_partitions: int = 10) -> DataFrame:
     """Read one record table or feed and check its required columns.
 
-    ``source`` is either a folder holding ``<name>.parquet`` or a JDBC URL. A database
+    ``source`` is a folder holding ``<name>.parquet``, a ``Database`` or a JDBC URL. A database
     table is read in ``num_partitions`` parallel ranges of ``id`` (or of the feed's first
     column), which also caps the number of concurrent connections.
     """
     required = required_columns(name)
+    if isinstance(source, Database):
+        source, jdbc_properties = source.url, source.properties | (jdbc_properties or {})
     if source.startswith("jdbc:"):
         key = required[0][0]
         props = dict(jdbc_properties or {})

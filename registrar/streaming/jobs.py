@@ -29,6 +29,7 @@ from registrar.operators.changes import ingest_changes, next_id_of
 from registrar.operators.notify import notify_writes
 from registrar.plans.change_log import apply_change_log
 from registrar.sources.tables import FEED_SCHEMAS, RECORD_TABLES, struct_of
+from registrar.sources.versions import RANGE_BITS, RangedTable
 from registrar.streaming.store import BatchStore
 
 
@@ -170,11 +171,20 @@ _REACHES = {"students": ("students", "users", "scores"), "scores": ("scores",),
             "courses": ("courses",), "semesters": ("semesters",)}
 
 
+def _current_tables(marker: dict | None, first: dict[str, DataFrame]) -> dict[str, RangedTable]:
+    """The tables as of a commit marker, which names the folder of every range of ids written so far."""
+    paths = marker["paths"] if marker else {}
+    bits = marker["range_bits"] if marker else RANGE_BITS
+    return {n: RangedTable(first[n], paths.get(n), bits) for n in RECORD_TABLES}
+
+
 def start_change_log_stream(spark: SparkSession, source: str, tables: dict[str, DataFrame],
-                            state: str, **kw):
-    """Apply the change stream batch by batch to the five tables, starting from
-    ``tables``. Outcomes and table versions are committed per batch under ``state``; a
-    table that no change of the batch can reach keeps its previous version unwritten."""
+                            state: str, range_bits: int = RANGE_BITS, **kw):
+    """Apply the change stream batch by batch to the five tables, starting from ``tables``.
+
+    Outcomes and table versions are committed per batch under ``state``. A batch writes only the
+    ranges of ``2 ** range_bits`` ids (see ``RangedTable``) in which it adds, updates or removes
+    rows; all others keep their files. The first batch decides the size of the ranges."""
     changes = read_feed_stream(spark, source, "changes", **kw).dropDuplicates(["seq"])
     store = BatchStore(spark, f"{state}/batches")
 
@@ -182,13 +192,10 @@ def start_change_log_stream(spark: SparkSession, source: str, tables: dict[str,
         if store.committed(batch_id):
             return
         prev = store.last()
-        paths = dict(prev["paths"]) if prev else {n: None for n in RECORD_TABLES}
-        current = {n: spark.read.parquet(paths[n]) if paths[n] else tables[n]
-                   for n in RECORD_TABLES}
-        if prev:
-            next_ids = dict(prev["next_ids"])
-        else:
-            next_ids = {n: next_id_of(tables[n]) for n in RECORD_TABLES}
+        bits = prev["range_bits"] if prev else range_bits
+        versions = _current_tables(prev or {"paths": {}, "range_bits": bits}, tables)
+        current = {n: v.read() for n, v in versions.items()}
+        next_ids = dict(prev["next_ids"]) if prev else {n: next_id_of(tables[n]) for n in RECORD_TABLES}
         batch.persist()
         try:
             entities = {r["entity"] for r in batch.select("entity").distinct().collect()}
@@ -197,11 +204,8 @@ def start_change_log_stream(spark: SparkSession, source: str, tables: dict[str,
                                    current["scores"], batch, next_ids=next_ids)
             folder = store.new_folder(batch_id)
             res.outcomes.write.parquet(f"{folder}/outcomes")
-            reached = {t for e in entities for t in _REACHES.get(e, ())}
-            for n in RECORD_TABLES:
-                if n in reached:
-                    res.tables[n].write.parquet(f"{folder}/{n}")
-                    paths[n] = f"{folder}/{n}"
+            for n in {t for e in entities for t in _REACHES.get(e, ())}:
+                versions[n] = versions[n].replace(res.tables[n], res.changed_ids[n](), f"{folder}/{n}")
         finally:
             batch.unpersist()
         added = (spark.read.parquet(f"{folder}/outcomes")
@@ -211,8 +215,8 @@ def start_change_log_stream(spark: SparkSession, source: str, tables: dict[str,
             next_ids[r["entity"]] += r["count"]
             if r["entity"] == "students":
                 next_ids["users"] += r["count"]
-        store.commit(batch_id, {"folder": folder, "outputs": ["outcomes"], "paths": paths,
-                                "next_ids": next_ids})
+        store.commit(batch_id, {"folder": folder, "outputs": ["outcomes"], "range_bits": bits,
+                                "paths": {n: v.paths for n, v in versions.items()}, "next_ids": next_ids})
 
     return (changes.writeStream.foreachBatch(run)
             .option("checkpointLocation", f"{state}/checkpoint")
@@ -222,8 +226,5 @@ def start_change_log_stream(spark: SparkSession, source: str, tables: dict[str,
 def read_change_log_state(spark: SparkSession, state: str, initial: dict[str, DataFrame]):
     """(outcomes so far, current tables) of a change-log stream."""
     store = BatchStore(spark, f"{state}/batches")
-    last = store.last()
-    paths = last["paths"] if last else {n: None for n in RECORD_TABLES}
-    tables = {n: spark.read.parquet(paths[n]) if paths[n] else initial[n]
-              for n in RECORD_TABLES}
+    tables = {n: v.read() for n, v in _current_tables(store.last(), initial).items()}
     return store.read_all("outcomes"), tables
