@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from registrar.functions.columns import read_as
 from registrar.operators.common import (broadcast_if_small, hot_keys, lookup_join,
                                         materialize, number_in_order, once_per_key)
+from registrar.session import work_folder
 
 # Writable columns of each entity and the type each body value must be readable as.
 ENTITY_COLUMNS: dict[str, list[tuple[str, str]]] = {
@@ -37,9 +38,9 @@ OPS = ("insert", "update", "delete")
 # joined with a shuffle of the table.
 BROADCAST_ROWS = 500_000
 
-# The next JSON number that follows a colon outside of quotes, and the text before it.
-BARE_NUMBER = (r'\G((?:[^":]++|"(?:[^"\\]++|\\[\s\S])*+"|:(?!\s*-?[0-9]))*+:\s*+)'
-               r'(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}])')
+# The next JSON number outside of quotes, and the text before it.
+BARE_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\[\s\S])*+")*+)'
+               r'(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*[,}\]])')
 
 INGESTED_COLUMNS = ["seq", "ts", "entity", "op", "target_id", "fields", "usable", "error"]
 OUTCOME_COLUMNS = ["seq", "op", "target_id", "status", "new_id"]
@@ -48,24 +49,31 @@ OUTCOME_COLUMNS = ["seq", "op", "target_id", "status", "new_id"]
 def _parse_body(df: DataFrame, body: str, out: str) -> DataFrame:
     """Add ``out``: the JSON object text of ``body`` as a map of key to value text (strings
     unquoted, numbers as written, other values as JSON text, JSON null as NULL); NULL when the
-    text is not exactly one JSON object. When a key repeats, the last value wins. In a body
-    with brackets inside, numbers may be written anew (``7.50`` as ``7.5``).
+    text is not exactly one JSON object. When a key repeats, the last value wins.
 
-    The JSON reader stops after the first complete value. So the body is read as the first
-    element of an array whose second one holds the body's hash: text that ends the array or
-    adds elements cannot also give that hash.
+    The JSON reader would write numbers anew (``7.50`` as ``7.5``). So every number outside of
+    quotes is first made a string, marked with the body's hash, and the marks are taken off again.
+
+    It also stops after the first complete value. So the body is read as the first element of
+    an array whose second one holds the body's hash: text that ends the array or adds elements
+    cannot also give that hash.
 
     The parse runs once per row into a column; the repeated-key pass only touches maps
     that have a repeated key.
     """
     b = F.col(body)
     end = F.xxhash64(b).cast("string")
-    flat = F.when(b.rlike(r"^\s*\{[^\[{]*$"), F.regexp_replace(b, BARE_NUMBER, '$1"$2"')).otherwise(b)
-    both = F.from_json(F.concat(F.lit("["), flat, F.lit(',{"end":"'), end, F.lit('"}]')),
+    mark = F.concat(F.lit("#"), end, F.lit("#"))
+    marked = F.regexp_replace(b, F.lit(BARE_NUMBER), F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    both = F.from_json(F.concat(F.lit("["), marked, F.lit(',{"end":"'), end, F.lit('"}]')),
                        "array<map<string,string>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     df = df.withColumn("_both", F.when(b.rlike(r"^\s*\{"), both))
     whole = (F.size("_both") == 2) & (F.try_element_at(F.get("_both", 1), F.lit("end")) == end)
-    df = df.withColumn("_raw", F.when(whole, F.get("_both", 0))).drop("_both")
+    def as_written(_key, value):
+        inner = F.regexp_replace(value, F.concat(F.lit('"'), mark, F.lit('([^"]*)"')), F.lit("$1"))
+        return F.when(F.left(value, F.lit(1)).isin("{", "["), inner).otherwise(F.replace(value, mark, F.lit("")))
+
+    df = df.withColumn("_raw", F.when(whole, F.transform_values(F.get("_both", 0), as_written))).drop("_both")
     raw = F.col("_raw")
     keys = F.map_keys(raw)
     entries = F.map_entries(raw)
@@ -312,8 +320,20 @@ class EntityChanges:
         return patched.select(out_cols)
 
 
+def store_ingested(ingested: DataFrame) -> DataFrame:
+    """The parsed feed, written once in a folder for each entity and op (``kind``). Jobs that follow
+    several entities then read only the folders that each step needs."""
+    known = F.col("entity").isin(list(ENTITY_COLUMNS)) & F.col("op").isin(list(OPS))
+    kept = ingested.withColumn("kind", F.when(known, F.concat_ws("-", "entity", "op")).otherwise("other"))
+    path = work_folder(ingested.sparkSession, "parsed-feed")
+    kept.write.partitionBy("kind").parquet(path)
+    return ingested.sparkSession.read.schema(kept.schema).parquet(path)
+
+
 def entity_changes(ingested: DataFrame, entity: str, ops=OPS) -> DataFrame:
     """The ingested changes of one entity, restricted to the given ops."""
+    if "kind" in ingested.columns:
+        ingested = ingested.where(F.col("kind").isin([f"{entity}-{op}" for op in ops]))
     return ingested.where((F.col("entity") == entity) & F.col("op").isin(list(ops)))
 
 

@@ -26,7 +26,7 @@ from registrar.operators.accounts import (_as_users, apply_renames, cascade_remo
                                           code_renames, provisioned_accounts)
 from registrar.operators.changes import (BROADCAST_ROWS, ENTITY_COLUMNS, EntityChanges,
                                          EntityResult, entity_changes, feed_stats, field, ingest_changes,
-                                         names, next_id_of, next_ids_of)
+                                         names, next_id_of, next_ids_of, store_ingested)
 from registrar.operators.common import broadcast_if_small, materialize
 from registrar.operators.notify import OUTBOX_COLUMNS, added_messages, updated_messages
 
@@ -95,7 +95,7 @@ def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame
                      ingested: DataFrame | None = None) -> ChangeLogResult:
     """Apply the whole feed to the five tables; one outcome row per distinct seq."""
     next_ids = dict(next_ids or {})
-    ing = ingested if ingested is not None else materialize(ingest_changes(changes))
+    ing = ingested if ingested is not None else store_ingested(ingest_changes(changes))
     tables = {"students": students, "scores": scores, "courses": courses,
               "semesters": semesters}
     stats = feed_stats(ing)
@@ -195,11 +195,11 @@ def student_withdrawal(changes: DataFrame, students: DataFrame, users: DataFrame
                        scores: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Delete the feed's targeted students with their scores and accounts.
 
-    Returns (report of seq, target_id, status in seq order; the three new tables)."""
+    Returns (report of seq, target_id, status; the three new tables)."""
     ing = materialize(entity_changes(ingest_changes(changes), "students", ("delete",)))
     res = EntityChanges(students, ing, "students").result()
     targets = (ing.where(F.col("target_id").isNotNull())
                .select(F.col("target_id").alias("sid")).distinct())
     st, us, sc = cascade_remove(students, users, scores, targets)
-    report = res.outcomes.select("seq", "target_id", "status").orderBy("seq")
+    report = res.outcomes.select("seq", "target_id", "status")
     return report, {"students": st, "users": us, "scores": sc}

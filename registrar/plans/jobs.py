@@ -284,7 +284,7 @@ def student_profile_update(spark, source) -> DataFrame:
 
 def student_withdrawal(spark, source) -> DataFrame:
     report, tables = L.student_withdrawal(*_t(spark, source, "changes", "students", "users", "scores"))
-    return _written(spark, "student_withdrawal", report=report, **tables)
+    return _written(spark, "student_withdrawal", report=report, **tables).orderBy("seq")
 
 
 def notify_score_added(spark, source) -> DataFrame:

@@ -55,7 +55,7 @@ class RangedTable:
             name = f"_{name}"
         (new.where(self._within(ranges)).withColumn(name, of_id).repartition(name)
          .write.partitionBy(name).parquet(folder))
-        left = self.first.sparkSession.read.schema(f"`{name}` bigint").parquet(folder).distinct()
-        filled = {r[0] for r in left.collect()}
+        files = self.first.sparkSession.read.schema(self.first.schema).parquet(folder).inputFiles()
+        filled = {int(file.split("/")[-2].partition("=")[2]) for file in files}
         paths = {r: f"{folder}/{name}={r}" if r in filled else None for r in ranges}
         return RangedTable(self.first, self.paths | paths, self.bits)

@@ -16,12 +16,22 @@ ENTITY_COLUMNS = {
 }
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def _json(v):
+    if isinstance(v, Number):
+        return str(v)
+    if isinstance(v, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_json(x)}" for k, x in v.items()) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(_json, v)) + "]"
+    return json.dumps(v, ensure_ascii=False)
+
+
 def _text(v):
-    if v is None:
-        return None
-    if isinstance(v, str):
-        return v
-    return json.dumps(v)
+    return v if v is None else str(v) if isinstance(v, str) else _json(v)
 
 
 def _read(text, kind):
@@ -54,7 +64,7 @@ def parse(entity, op, body):
     if body is None:
         return False, None
     try:
-        obj = json.loads(body)
+        obj = json.loads(body, parse_int=Number, parse_float=Number)
     except ValueError:
         return False, None
     if not isinstance(obj, dict) or not obj:

@@ -49,11 +49,7 @@ def test_ingest_matches_model(odd):
         ok, fields = parse(c["entity"], c["op"], c["body"])
         assert got[seq][0] == ok, (seq, c["body"])
         if ok and c["op"] != "delete":
-            assert set(got[seq][1]) == set(fields), (seq, c["body"])
-            for k, v in fields.items():
-                g = got[seq][1][k]
-                # Numbers may be rendered differently; their values must agree.
-                assert g == v or float(g) == float(v), (seq, k, g, v)
+            assert got[seq][1] == fields, (seq, c["body"])
 
 
 def test_notifications_match_model(odd):

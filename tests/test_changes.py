@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from frames import make_changes
 
+
 from registrar.operators import accounts as U
 from registrar.operators import changes as C
 from registrar.operators import notify as N
+from registrar.operators.changes import entity_changes, ingest_changes, store_ingested
 from registrar.plans import change_log as L
 
 
@@ -164,3 +167,27 @@ def test_score_write_notifications_counts_earlier_deletes(spark, golden):
                                                 golden["students"])
     assert sorted((r.seq, r.message) for r in outbox.collect()) == [
         (3, "Môn A đã được nhập điểm"), (4, "Môn B đã được cập nhật điểm")]
+
+
+@pytest.mark.parametrize("body, field, text", [
+    ('{"subject_name":"Toan [A]","score":7.50}', "score", "7.50"),
+    ('{"subject_name":"a \\" {1} -2","score" : -0.10e+2 }', "subject_name", 'a " {1} -2'),
+    ('{"subject_name":"a \\" {1} -2","score" : -0.10e+2 }', "score", "-0.10e+2"),
+    ('{"subject_name":{"a":[7.50, "7.50", {"b":1.0}]}}', "subject_name", '{"a":[7.50,"7.50",{"b":1.0}]}'),
+    ('{"subject_name":[]," score":1}', None, None),
+    ('{"score":123456789012345678901234567890.10}', "score", "123456789012345678901234567890.10"),
+    ('{"score":01}', None, None), ('{"score":1 2}', None, None), ('{"score":-}', None, None),
+])
+def test_numbers_stay_as_written(spark, body, field, text):
+    row = ingest_changes(make_changes(spark, [(1, "scores", "update", 1, body)])).first()
+    assert row.usable == (field is not None)
+    assert field is None or row.fields[field] == text
+
+
+def test_stored_feed_is_read_by_entity_and_op(spark):
+    feed = make_changes(spark, [(1, "scores", "update", 1, '{"score":1}'), (2, "courses", "delete", 1, None),
+                                (3, "", "insert", None, "{}")])
+    stored = store_ingested(ingest_changes(feed))
+    one = entity_changes(stored, "courses")
+    assert [r.seq for r in one.collect()] == [2] and {r.entity for r in stored.collect()} == {"scores", "courses", ""}
+    assert "PartitionFilters: [kind" in one._jdf.queryExecution().toString()

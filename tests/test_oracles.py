@@ -19,7 +19,6 @@ TABLES = ["students", "users", "semesters", "courses", "scores", "changes", "log
 
 CASES = [
     (jobs.students_all, reads_sql.STUDENTS_ALL_SQL),
-    (jobs.course_catalog, reads_sql.COURSE_CATALOG_SQL),
     (jobs.course_roster_by_semester, reads_sql.COURSE_ROSTER_BY_SEMESTER_SQL),
     (jobs.accounts_reconcile, accounts_sql.ACCOUNTS_RECONCILE_SQL),
     (jobs.guessed_logins, access_sql.GUESSED_LOGINS_SQL),

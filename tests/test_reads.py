@@ -6,6 +6,8 @@ import contextlib
 import io
 
 from registrar.operators import reads as R
+from registrar.plans import jobs
+from registrar.sources import read_table
 
 
 def ids(df, col="id"):
@@ -76,3 +78,14 @@ def test_filters_reach_the_parquet_scan(spark, data_dir):
         plan.explain("formatted")
     text = buf.getvalue()
     assert "PushedFilters: [IsNotNull(semester_id), EqualTo(semester_id,3)]" in text
+
+
+def test_catalog_equals_a_plain_lookup(spark, data_dir):
+    rows = {n: [r.asDict() for r in read_table(spark, f"{data_dir}/odd", n).collect()] for n in ("courses", "semesters", "users")}
+    terms, accounts = ({r["id"]: r[c] for r in rows[n]} for n, c in (("semesters", "name"), ("users", "username")))
+    want = [c | {"semester_name": terms.get(c["semester_id"]), "teacher_name": accounts.get(c["teacher_id"])}
+            for c in sorted(rows["courses"], key=lambda c: -c["id"])]
+    for job in (jobs.course_catalog, jobs.course_catalog_export):
+        assert [r.asDict() for r in job(spark, f"{data_dir}/odd").collect()] == want
+    assert [r.asDict() for r in jobs.course_catalog_by_semester(spark, f"{data_dir}/odd").collect()] == [
+        c for c in want if c["semester_id"] == 16]

@@ -71,3 +71,13 @@ def test_job_parameters_from_the_shell(spark, data_dir, tmp_path, monkeypatch):
     assert {r.student_id for r in spark.read.parquet(out).collect()} == {student}
     with pytest.raises(SystemExit):
         cli.main(["scores_search", source, f"{out}-2", "--set", "colour=red"])
+
+
+def test_withdrawal_report_is_in_order(spark, data_dir):
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        seqs = [r.seq for r in jobs.student_withdrawal(spark, f"{data_dir}/sf0.01").collect()]
+    finally:
+        spark.conf.unset(coalesce)
+    assert len(seqs) > 50 and seqs == sorted(seqs)
