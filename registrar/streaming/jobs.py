@@ -20,12 +20,13 @@ with a marker (``BatchStore``), so a batch run again after a failure is a no-op.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registrar.operators.access import (REQUEST_COLUMNS, SESSION_LIFETIME, decide_requests, login_outcomes,
-                                        session_claims)
+from registrar.operators.access import (REQUEST_COLUMNS, SESSION_LIFETIME, credential, decide_requests,
+                                        hot_credentials, login_outcomes, session_claims)
 from registrar.operators.changes import ingest_changes, next_id_of
+from registrar.operators.common import lookup_join, materialize
 from registrar.operators.notify import notify_writes
 from registrar.plans.change_log import apply_change_log
 from registrar.sources.tables import FEED_SCHEMAS, RECORD_TABLES, struct_of
@@ -86,21 +87,50 @@ def _as_events(df: DataFrame, kind: str, key: str) -> DataFrame:
     return df.select(cols)
 
 
-def _decided(requests: DataFrame, logins: DataFrame) -> DataFrame:
-    """The requests' decisions by these login outcomes; ``_known``: the cited login is among them."""
-    decided = decide_requests(requests, session_claims(logins))
-    known = logins.select(F.col("attempt_id").alias("_known"))
-    return decided.join(known, decided["credential"] == known["_known"], "left")
+# Logins are dealt into parts by id: LOGIN_RANGE consecutive ids share one, so that the logins that
+# arrive together fall into few of them.
+LOGIN_RANGE, LOGIN_PARTS = 1 << 16, 256
+_HELD = "request_id bigint, ts timestamp_ntz, auth_header string, method string, resource string, query string"
+_KNOWN = "bucket bigint, bits binary"
+
+
+def _part_of(login: str) -> Column:
+    return F.pmod(F.floor(F.expr(f"{login} div {LOGIN_RANGE}")), F.lit(LOGIN_PARTS)).cast("bigint").alias("part")
+
+
+def _parts(ids: DataFrame, login: str) -> list[int]:
+    return [r[0] for r in ids.select(_part_of(login)).distinct().collect()]
+
+
+def _login_bits(logins: DataFrame) -> DataFrame:
+    """The ids of the logins as bitmaps of 32,768 consecutive ids (part, bucket, bits)."""
+    return logins.groupBy(_part_of("attempt_id"), F.bitmap_bucket_number("attempt_id").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("attempt_id")).alias("bits"))
+
+
+def _among(cited: DataFrame, bits: DataFrame) -> DataFrame:
+    """The ids of ``cited`` (credential) that are set in the bitmaps, as ``known``."""
+    at = cited.select("credential", F.bitmap_bucket_number("credential").alias("cited_bucket"),
+                      F.bitmap_bit_position("credential").cast("int").alias("at"))
+    byte = F.conv(F.hex(F.expr("substring(bits, at div 8 + 1, 1)")), 16, 10).cast("int")
+    return (at.join(bits, F.col("cited_bucket") == F.col("bucket"))
+            .where(F.getbit(byte, F.col("at") % 8) == 1).select(F.col("credential").alias("known")).distinct())
 
 
 def _decide_batch(spark, store: BatchStore, batch_id: int, logins_b: DataFrame,
                   requests_b: DataFrame, users: DataFrame) -> None:
     """Decide the batch's requests, and those held back earlier whose login is in this batch.
-    Requests that cite a login not seen yet are held back."""
+
+    Only requests that cite a login not seen yet are held back. Whether a login was seen is kept in
+    bitmaps of login ids, so a request that replays an old session is final at once, without reading
+    old logins. Requests held back lie in parts by the login they cite, and a batch only reads the
+    parts of its own logins."""
     folder = store.new_folder(batch_id)
     login_outcomes(logins_b, users).write.parquet(f"{folder}/logins")
     arrived = spark.read.parquet(f"{folder}/logins")
-    earlier, held = store.read_all("logins"), store.read_all("held")
+    parts = {"known": store.write_parts(_login_bits(arrived), f"{folder}/known")}
+
+    earlier = store.read_all("logins")
     first, last = requests_b.agg(F.min("ts"), F.max("ts")).first()
     logins = arrived
     if earlier is not None and first is not None:
@@ -108,16 +138,22 @@ def _decide_batch(spark, store: BatchStore, batch_id: int, logins_b: DataFrame,
         first, last = (F.lit(str(t)).cast("timestamp_ntz") for t in (first, last))
         logins = arrived.unionByName(earlier.where(
             (F.col("ts") >= first - F.expr(SESSION_LIFETIME)) & (F.col("ts") <= last)))
-    decided = _decided(requests_b, logins).withColumn(
-        "_final", F.col("credential").isNull() | (F.col("status") == 404) | F.col("_known").isNotNull())
-    decisions = decided.where("_final").select(REQUEST_COLUMNS)
-    if held is not None:
-        decisions = decisions.unionByName(
-            _decided(held, arrived).where(F.col("_known").isNotNull()).select(REQUEST_COLUMNS))
+    hot = hot_credentials(requests_b)
+    decided = materialize(decide_requests(requests_b, session_claims(logins), hot))
+    cited = materialize(decided.where("credential IS NOT NULL").select("credential").distinct())
+    bits = (spark.read.schema(_KNOWN).parquet(f"{folder}/known").select("bucket", "bits")
+            .unionByName(store.read_parts("known", _KNOWN, _parts(cited, "credential"))))
+    decided = lookup_join(decided, _among(cited, bits), "credential", "known", "left", hot).withColumn(
+        "_final", F.col("credential").isNull() | F.col("known").isNotNull())
+
+    waiting = store.read_parts("held", _HELD, parts["known"]).withColumn("cites", credential("auth_header"))
+    freed = waiting.join(arrived.select("attempt_id"), F.col("cites") == F.col("attempt_id"), "left_semi").drop("cites")
+    decisions = decided.where("_final").select(REQUEST_COLUMNS).unionByName(
+        decide_requests(freed, session_claims(arrived)).select(REQUEST_COLUMNS))
     decisions.write.parquet(f"{folder}/decisions")
-    (requests_b.join(decided.where(~F.col("_final")).select("request_id"), "request_id", "left_semi")
-     .write.parquet(f"{folder}/held"))
-    store.commit(batch_id, {"folder": folder, "outputs": ["logins", "decisions", "held"]})
+    held = requests_b.join(decided.where(~F.col("_final")).select("request_id", "credential"), "request_id")
+    parts["held"] = store.write_parts(held.withColumn("part", _part_of("credential")).drop("credential"), f"{folder}/held")
+    store.commit(batch_id, {"folder": folder, "outputs": ["logins", "decisions"], "parts": parts})
 
 
 def start_access_log_stream(spark: SparkSession, logins_source: str, requests_source: str,
@@ -158,7 +194,7 @@ def read_access_decisions(spark: SparkSession, state: str) -> DataFrame | None:
     decisions = store.read_all("decisions")
     if decisions is None:
         return None
-    held = store.read_all("held").join(decisions.select("request_id"), "request_id", "left_anti")
+    held = store.read_parts("held", _HELD).join(decisions.select("request_id"), "request_id", "left_anti")
     return decisions.unionByName(
         decide_requests(held, session_claims(store.read_all("logins"))).select(REQUEST_COLUMNS))
 

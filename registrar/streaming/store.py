@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,3 +57,18 @@ class BatchStore:
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
+
+    def write_parts(self, df: DataFrame, path: str) -> list[int]:
+        """Write ``df`` in one folder for each value of its long column ``part``; return these values."""
+        df.repartition("part").write.partitionBy("part").parquet(path)
+        files = self.spark.read.schema(df.drop("part").schema).parquet(path).inputFiles()
+        return sorted({int(file.split("/")[-2].partition("=")[2]) for file in files})
+
+    def read_parts(self, name: str, schema: str, parts: Collection[int] | None = None) -> DataFrame:
+        """Output ``name`` of all committed batches, from the folders of ``parts`` only (None: of all).
+        The markers' ``parts`` tell which of them each batch wrote."""
+        paths = [f"{info['folder']}/{name}/part={part}" for _, info in sorted(self.markers().items())
+                 for part in info.get("parts", {}).get(name, []) if parts is None or part in parts]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from registrar.operators import access as A
@@ -10,7 +12,9 @@ from registrar.operators import notify as N
 from registrar.plans.change_log import apply_change_log
 from registrar.session import work_folder
 from registrar.sources import read_table, read_tables
+from registrar.sources.tables import FEED_SCHEMAS, struct_of
 from registrar.streaming import jobs as S
+from registrar.streaming.store import BatchStore
 
 
 def _chunks(df, key, n=3):
@@ -116,3 +120,34 @@ def test_change_log_stream_batch_touching_one_table(spark, golden):
     for name in golden:
         assert sorted(map(tuple, final[name].collect()), key=str) == sorted(
             map(tuple, batch.tables[name].collect()), key=str), name
+
+
+def test_requests_wait_only_for_logins_that_never_came(spark, golden):
+    """Made-up logins and requests: an old session replayed months later, a login that comes late,
+    and tokens that are nobody's."""
+    base = work_folder(spark, "test-waiting")
+
+    def day(days, hours=0):
+        return dt.datetime(2025, 1, 1) + dt.timedelta(days=days, hours=hours)
+
+    logins = [[(1, day(0), "admin", True), (2, day(0), "SV1", True)], [(70_000, day(90), "SV2", True)],
+              [(3, day(91), "nobody", True)]]
+    requests = [[(10, day(0, 1), "Bearer 1", "GET", "grades", None)],
+                [(11, day(90), "Bearer 1", "GET", "grades", None), (12, day(91, 1), "Bearer 3", "GET", "courses", None),
+                 (13, day(90, 1), "Bearer 70000", "GET", "grades", None), (14, day(90), "Bearer 999999999999", "GET", "grades", None),
+                 (15, day(90), "Bearer 5", "GET", "grades", None), (16, day(90), None, "GET", "grades", None)],
+                [(17, day(91, 2), "Bearer 2", "POST", "grades", None)]]
+    schemas = {n: struct_of(FEED_SCHEMAS[n]) for n in ("logins", "requests")}
+    for i in range(3):
+        for name, rows in (("logins", logins[i]), ("requests", requests[i])):
+            spark.createDataFrame(rows, schemas[name]).write.parquet(f"{base}/{name}/chunk-{i}")
+        _finish(S.start_access_log_stream(spark, f"{base}/logins", f"{base}/requests", golden["users"], f"{base}/state"))
+        seen = [spark.createDataFrame(sum(rows[:i + 1], []), schemas[n]) for n, rows in (("requests", requests), ("logins", logins))]
+        got = S.read_access_decisions(spark, f"{base}/state")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(
+            map(tuple, A.access_log_audit(*seen, golden["users"]).collect()), key=str)
+    store = BatchStore(spark, f"{base}/state/batches")
+    final = [{r.request_id for r in spark.read.parquet(f"{m['folder']}/decisions").collect()} for _, m in sorted(store.markers().items())]
+    assert final == [{10}, {11, 13, 16}, {12, 17}]              # 14 and 15 still wait
+    assert [m["parts"]["known"] for _, m in sorted(store.markers().items())] == [[0], [1], [0]]
+    assert {r.request_id for r in store.read_parts("held", S._HELD, [0]).collect()} == {12, 15}
