@@ -1,26 +1,25 @@
 """Streaming versions of the feed jobs.
 
-Every query reads its feed as a stream of Parquet files, drops repeated deliveries with
-Structured Streaming's keyed deduplication (state kept in the checkpoint, RocksDB-backed
-when the session uses that provider), and keeps its progress in a checkpoint folder, so
-it can be stopped and restarted without repeating or losing rows.
+Every query reads its feed as a stream of Parquet files and keeps its progress in a checkpoint, so
+it can be stopped and restarted without repeating or losing rows. Each batch writes its outputs to a
+new folder and commits it with a marker (``BatchStore``), so a batch run again after a failure is a
+no-op. Repeated deliveries, however late, are known by bitmaps of the ids seen (``SeenIds``).
 
-* ``start_change_feed_dedup``: each change once, appended to a Parquet folder.
-* ``start_notify_stream``: score notifications (stream-static lookups) to a Parquet folder.
+* ``start_change_feed_dedup``: each change once; read them with ``read_changes``.
+* ``start_notify_stream``: score notifications (stream-static lookups); read them with ``read_outbox``.
 * ``start_access_log_stream``: request decisions from the login and request feeds. A
   request whose login has not arrived yet is held back until it does, however late.
   ``read_access_decisions`` gives the answer for all rows read so far: what is still held
   back is decided while reading, as if its login did not exist.
 * ``start_change_log_stream``: the whole feed applied batch by batch to the five tables,
   each batch seeing the tables the previous batch committed.
-
-The two ``foreachBatch`` jobs write each batch's outputs to a new folder and commit it
-with a marker (``BatchStore``), so a batch run again after a failure is a no-op.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.operators.access import (REQUEST_COLUMNS, SESSION_LIFETIME, credential, decide_requests,
@@ -31,6 +30,7 @@ from registrar.operators.notify import notify_writes
 from registrar.plans.change_log import apply_change_log
 from registrar.sources.tables import FEED_SCHEMAS, RECORD_TABLES, struct_of
 from registrar.sources.versions import RANGE_BITS, RangedTable
+from registrar.streaming.seen import SeenIds, part_of
 from registrar.streaming.store import BatchStore
 
 
@@ -45,24 +45,56 @@ def read_feed_stream(spark: SparkSession, folder: str, feed: str,
     return reader.parquet(folder)
 
 
-def _sink(df: DataFrame, output: str, checkpoint: str):
-    return (df.writeStream.format("parquet").outputMode("append")
-            .option("path", output).option("checkpointLocation", checkpoint)
+def _each_batch(spark: SparkSession, stream: DataFrame, state: str, work: Callable[[BatchStore, DataFrame, str], dict]):
+    """Run ``work(store, batch, folder)`` on every batch and commit what it returns."""
+    store = BatchStore(spark, f"{state}/batches")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if store.committed(batch_id):
+            return
+        folder = store.new_folder(batch_id)
+        batch.persist()
+        try:
+            store.commit(batch_id, {"folder": folder} | work(store, batch, folder))
+        finally:
+            batch.unpersist()
+
+    return (stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{state}/checkpoint")
             .trigger(availableNow=True).start())
 
 
-def start_change_feed_dedup(spark: SparkSession, source: str, output: str, checkpoint: str,
-                            **kw):
-    """Append each distinct change (by seq) once to ``output``."""
-    changes = read_feed_stream(spark, source, "changes", **kw)
-    return _sink(changes.dropDuplicates(["seq"]), output, checkpoint)
+def start_change_feed_dedup(spark: SparkSession, source: str, state: str, **kw):
+    """Keep each distinct change (by seq) once, in batches committed under ``state``."""
+    def work(store: BatchStore, batch: DataFrame, folder: str) -> dict:
+        seqs = SeenIds(store, "seqs")
+        new = seqs.first_time(batch, "seq")
+        new.write.parquet(f"{folder}/changes")
+        return {"outputs": ["changes"], "parts": {"seqs": seqs.add(new, "seq", folder)}}
 
+    return _each_batch(spark, read_feed_stream(spark, source, "changes", **kw), state, work)
 
-def start_notify_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+
+def read_changes(spark: SparkSession, state: str) -> DataFrame | None:
+    """All changes read so far by ``start_change_feed_dedup`` (None before the first batch)."""
+    return BatchStore(spark, f"{state}/batches").read_all("changes")
+
+
+def start_notify_stream(spark: SparkSession, source: str, state: str,
                         users: DataFrame, students: DataFrame, scores: DataFrame, **kw):
-    """Append the outbox rows of the score writes in the change stream to ``output``."""
-    ingested = ingest_changes(read_feed_stream(spark, source, "changes", **kw))
-    return _sink(notify_writes(ingested, users, students, scores), output, checkpoint)
+    """Append the outbox rows of the score writes in the change stream, in batches committed under
+    ``state``."""
+    def work(store: BatchStore, batch: DataFrame, folder: str) -> dict:
+        seqs = SeenIds(store, "seqs")
+        new = seqs.first_time(batch, "seq")
+        notify_writes(materialize(ingest_changes(new)), users, students, scores).write.parquet(f"{folder}/outbox")
+        return {"outputs": ["outbox"], "parts": {"seqs": seqs.add(new, "seq", folder)}}
+
+    return _each_batch(spark, read_feed_stream(spark, source, "changes", **kw), state, work)
+
+
+def read_outbox(spark: SparkSession, state: str) -> DataFrame | None:
+    """All outbox rows that ``start_notify_stream`` committed (None before the first batch)."""
+    return BatchStore(spark, f"{state}/batches").read_all("outbox")
 
 
 # Access decisions
@@ -87,48 +119,22 @@ def _as_events(df: DataFrame, kind: str, key: str) -> DataFrame:
     return df.select(cols)
 
 
-# Logins are dealt into parts by id: LOGIN_RANGE consecutive ids share one, so that the logins that
-# arrive together fall into few of them.
-LOGIN_RANGE, LOGIN_PARTS = 1 << 16, 256
 _HELD = "request_id bigint, ts timestamp_ntz, auth_header string, method string, resource string, query string"
-_KNOWN = "bucket bigint, bits binary"
-
-
-def _part_of(login: str) -> Column:
-    return F.pmod(F.floor(F.expr(f"{login} div {LOGIN_RANGE}")), F.lit(LOGIN_PARTS)).cast("bigint").alias("part")
-
-
-def _parts(ids: DataFrame, login: str) -> list[int]:
-    return [r[0] for r in ids.select(_part_of(login)).distinct().collect()]
-
 
-def _login_bits(logins: DataFrame) -> DataFrame:
-    """The ids of the logins as bitmaps of 32,768 consecutive ids (part, bucket, bits)."""
-    return logins.groupBy(_part_of("attempt_id"), F.bitmap_bucket_number("attempt_id").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("attempt_id")).alias("bits"))
 
-
-def _among(cited: DataFrame, bits: DataFrame) -> DataFrame:
-    """The ids of ``cited`` (credential) that are set in the bitmaps, as ``known``."""
-    at = cited.select("credential", F.bitmap_bucket_number("credential").alias("cited_bucket"),
-                      F.bitmap_bit_position("credential").cast("int").alias("at"))
-    byte = F.conv(F.hex(F.expr("substring(bits, at div 8 + 1, 1)")), 16, 10).cast("int")
-    return (at.join(bits, F.col("cited_bucket") == F.col("bucket"))
-            .where(F.getbit(byte, F.col("at") % 8) == 1).select(F.col("credential").alias("known")).distinct())
-
-
-def _decide_batch(spark, store: BatchStore, batch_id: int, logins_b: DataFrame,
-                  requests_b: DataFrame, users: DataFrame) -> None:
+def _decide_batch(store: BatchStore, folder: str, logins_b: DataFrame, requests_b: DataFrame, users: DataFrame) -> dict:
     """Decide the batch's requests, and those held back earlier whose login is in this batch.
 
     Only requests that cite a login not seen yet are held back. Whether a login was seen is kept in
-    bitmaps of login ids, so a request that replays an old session is final at once, without reading
-    old logins. Requests held back lie in parts by the login they cite, and a batch only reads the
-    parts of its own logins."""
-    folder = store.new_folder(batch_id)
-    login_outcomes(logins_b, users).write.parquet(f"{folder}/logins")
+    bitmaps, so a request that replays an old session is final at once, without reading old logins.
+    Requests held back lie in parts by the login they cite, and a batch only reads the parts of its
+    own logins."""
+    spark, seen, requests = store.spark, SeenIds(store, "login_ids"), SeenIds(store, "request_ids")
+    login_outcomes(seen.first_time(logins_b, "attempt_id"), users).write.parquet(f"{folder}/logins")
     arrived = spark.read.parquet(f"{folder}/logins")
-    parts = {"known": store.write_parts(_login_bits(arrived), f"{folder}/known")}
+    requests_b = requests.first_time(requests_b, "request_id")
+    parts = {"login_ids": seen.add(arrived, "attempt_id", folder),
+             "request_ids": requests.add(requests_b, "request_id", folder)}
 
     earlier = store.read_all("logins")
     first, last = requests_b.agg(F.min("ts"), F.max("ts")).first()
@@ -141,49 +147,35 @@ def _decide_batch(spark, store: BatchStore, batch_id: int, logins_b: DataFrame,
     hot = hot_credentials(requests_b)
     decided = materialize(decide_requests(requests_b, session_claims(logins), hot))
     cited = materialize(decided.where("credential IS NOT NULL").select("credential").distinct())
-    bits = (spark.read.schema(_KNOWN).parquet(f"{folder}/known").select("bucket", "bits")
-            .unionByName(store.read_parts("known", _KNOWN, _parts(cited, "credential"))))
-    decided = lookup_join(decided, _among(cited, bits), "credential", "known", "left", hot).withColumn(
-        "_final", F.col("credential").isNull() | F.col("known").isNotNull())
-
-    waiting = store.read_parts("held", _HELD, parts["known"]).withColumn("cites", credential("auth_header"))
-    freed = waiting.join(arrived.select("attempt_id"), F.col("cites") == F.col("attempt_id"), "left_semi").drop("cites")
-    decisions = decided.where("_final").select(REQUEST_COLUMNS).unionByName(
+    known = seen.among(cited, "credential").union(
+        cited.join(arrived, F.col("credential") == F.col("attempt_id"), "left_semi"))
+    decided = lookup_join(decided, known, "credential", "seen_id", "left", hot).withColumn(
+        "final", F.col("credential").isNull() | F.col("seen_id").isNotNull())
+
+    waiting = store.read_parts("held", _HELD, parts["login_ids"]).withColumn("cites", credential("auth_header"))
+    freed = waiting.join(arrived, F.col("cites") == F.col("attempt_id"), "left_semi").drop("cites")
+    decisions = decided.where("final").select(REQUEST_COLUMNS).unionByName(
         decide_requests(freed, session_claims(arrived)).select(REQUEST_COLUMNS))
     decisions.write.parquet(f"{folder}/decisions")
-    held = requests_b.join(decided.where(~F.col("_final")).select("request_id", "credential"), "request_id")
-    parts["held"] = store.write_parts(held.withColumn("part", _part_of("credential")).drop("credential"), f"{folder}/held")
-    store.commit(batch_id, {"folder": folder, "outputs": ["logins", "decisions"], "parts": parts})
+    held = requests_b.join(decided.where("NOT final").select("request_id", "credential"), "request_id")
+    parts["held"] = store.write_parts(held.select("*", part_of("credential")).drop("credential"), f"{folder}/held")
+    return {"outputs": ["logins", "decisions"], "parts": parts}
 
 
 def start_access_log_stream(spark: SparkSession, logins_source: str, requests_source: str,
                             users: DataFrame, state: str, **kw):
     """Decide requests as logins and requests arrive. Decisions are committed per batch
     under ``state``; read them with ``read_access_decisions``."""
-    lg = _as_events(read_feed_stream(spark, logins_source, "logins", **kw), "login",
-                    "attempt_id")
-    rq = _as_events(read_feed_stream(spark, requests_source, "requests", **kw), "request",
-                    "request_id")
-    events = lg.unionByName(rq).dropDuplicates(["kind", "id"])
-    store = BatchStore(spark, f"{state}/batches")
+    events = _as_events(read_feed_stream(spark, logins_source, "logins", **kw), "login", "attempt_id").unionByName(
+        _as_events(read_feed_stream(spark, requests_source, "requests", **kw), "request", "request_id"))
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if store.committed(batch_id):
-            return
-        batch.persist()
-        try:
-            logins_b = batch.where(F.col("kind") == "login").select(
-                F.col("id").alias("attempt_id"), "ts", "username", "password_ok")
-            requests_b = batch.where(F.col("kind") == "request").select(
-                F.col("id").alias("request_id"), "ts", "auth_header", "method", "resource",
-                "query")
-            _decide_batch(spark, store, batch_id, logins_b, requests_b, users)
-        finally:
-            batch.unpersist()
+    def work(store: BatchStore, batch: DataFrame, folder: str) -> dict:
+        logins = batch.where("kind = 'login'").select(F.col("id").alias("attempt_id"), "ts", "username", "password_ok")
+        requests = batch.where("kind = 'request'").select(
+            F.col("id").alias("request_id"), "ts", "auth_header", "method", "resource", "query")
+        return _decide_batch(store, folder, logins, requests, users)
 
-    return (events.writeStream.foreachBatch(run)
-            .option("checkpointLocation", f"{state}/checkpoint")
-            .trigger(availableNow=True).start())
+    return _each_batch(spark, events, state, work)
 
 
 def read_access_decisions(spark: SparkSession, state: str) -> DataFrame | None:
@@ -221,29 +213,18 @@ def start_change_log_stream(spark: SparkSession, source: str, tables: dict[str,
     Outcomes and table versions are committed per batch under ``state``. A batch writes only the
     ranges of ``2 ** range_bits`` ids (see ``RangedTable``) in which it adds, updates or removes
     rows; all others keep their files. The first batch decides the size of the ranges."""
-    changes = read_feed_stream(spark, source, "changes", **kw).dropDuplicates(["seq"])
-    store = BatchStore(spark, f"{state}/batches")
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        if store.committed(batch_id):
-            return
-        prev = store.last()
-        bits = prev["range_bits"] if prev else range_bits
-        versions = _current_tables(prev or {"paths": {}, "range_bits": bits}, tables)
-        current = {n: v.read() for n, v in versions.items()}
-        next_ids = dict(prev["next_ids"]) if prev else {n: next_id_of(tables[n]) for n in RECORD_TABLES}
-        batch.persist()
-        try:
-            entities = {r["entity"] for r in batch.select("entity").distinct().collect()}
-            res = apply_change_log(current["students"], current["users"],
-                                   current["semesters"], current["courses"],
-                                   current["scores"], batch, next_ids=next_ids)
-            folder = store.new_folder(batch_id)
-            res.outcomes.write.parquet(f"{folder}/outcomes")
-            for n in {t for e in entities for t in _REACHES.get(e, ())}:
-                versions[n] = versions[n].replace(res.tables[n], res.changed_ids[n](), f"{folder}/{n}")
-        finally:
-            batch.unpersist()
+    def work(store: BatchStore, batch: DataFrame, folder: str) -> dict:
+        seqs = SeenIds(store, "seqs")
+        new = seqs.first_time(batch, "seq")
+        prev = store.last() or {"paths": {}, "range_bits": range_bits,
+                                "next_ids": {n: next_id_of(tables[n]) for n in RECORD_TABLES}}
+        versions, next_ids = _current_tables(prev, tables), dict(prev["next_ids"])
+        current = [versions[n].read() for n in ("students", "users", "semesters", "courses", "scores")]
+        res = apply_change_log(*current, new, next_ids=next_ids)
+        res.outcomes.write.parquet(f"{folder}/outcomes")
+        entities = {r["entity"] for r in new.select("entity").distinct().collect()}
+        for n in {t for e in entities for t in _REACHES.get(e, ())}:
+            versions[n] = versions[n].replace(res.tables[n], res.changed_ids[n](), f"{folder}/{n}")
         added = (spark.read.parquet(f"{folder}/outcomes")
                  .where((F.col("op") == "insert") & (F.col("status") == 200))
                  .groupBy("entity").count().collect())
@@ -251,12 +232,10 @@ def start_change_log_stream(spark: SparkSession, source: str, tables: dict[str,
             next_ids[r["entity"]] += r["count"]
             if r["entity"] == "students":
                 next_ids["users"] += r["count"]
-        store.commit(batch_id, {"folder": folder, "outputs": ["outcomes"], "range_bits": bits,
-                                "paths": {n: v.paths for n, v in versions.items()}, "next_ids": next_ids})
+        return {"outputs": ["outcomes"], "range_bits": prev["range_bits"], "next_ids": next_ids,
+                "paths": {n: v.paths for n, v in versions.items()}, "parts": {"seqs": seqs.add(new, "seq", folder)}}
 
-    return (changes.writeStream.foreachBatch(run)
-            .option("checkpointLocation", f"{state}/checkpoint")
-            .trigger(availableNow=True).start())
+    return _each_batch(spark, read_feed_stream(spark, source, "changes", **kw), state, work)
 
 
 def read_change_log_state(spark: SparkSession, state: str, initial: dict[str, DataFrame]):

@@ -43,13 +43,13 @@ def test_change_feed_dedup_and_notify_stream(spark, data_dir):
     parts = _chunks(changes, "seq")
     for lo, hi in ((0, 2), (2, len(parts))):
         _deliver(parts, f"{base}/in", lo, hi)
-        _finish(S.start_change_feed_dedup(spark, f"{base}/in", f"{base}/dedup", f"{base}/ck1"))
-        _finish(S.start_notify_stream(spark, f"{base}/in", f"{base}/outbox", f"{base}/ck2",
+        _finish(S.start_change_feed_dedup(spark, f"{base}/in", f"{base}/dedup"))
+        _finish(S.start_notify_stream(spark, f"{base}/in", f"{base}/outbox",
                                       users, students, scores))
-    dedup = spark.read.parquet(f"{base}/dedup")
+    dedup = S.read_changes(spark, f"{base}/dedup")
     assert dedup.count() == dedup.select("seq").distinct().count()
     assert dedup.count() == changes.select("seq").distinct().count()
-    outbox = spark.read.parquet(f"{base}/outbox")
+    outbox = S.read_outbox(spark, f"{base}/outbox")
     batch = (N.notify_score_added(changes, users, students)
              .unionByName(N.notify_score_updated(changes, users, scores)))
     assert sorted(tuple(r) for r in outbox.collect()) == sorted(tuple(r) for r in batch.collect())
@@ -149,5 +149,5 @@ def test_requests_wait_only_for_logins_that_never_came(spark, golden):
     store = BatchStore(spark, f"{base}/state/batches")
     final = [{r.request_id for r in spark.read.parquet(f"{m['folder']}/decisions").collect()} for _, m in sorted(store.markers().items())]
     assert final == [{10}, {11, 13, 16}, {12, 17}]              # 14 and 15 still wait
-    assert [m["parts"]["known"] for _, m in sorted(store.markers().items())] == [[0], [1], [0]]
+    assert [m["parts"]["login_ids"] for _, m in sorted(store.markers().items())] == [[0], [1], [0]]
     assert {r.request_id for r in store.read_parts("held", S._HELD, [0]).collect()} == {12, 15}
