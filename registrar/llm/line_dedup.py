@@ -106,16 +106,20 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     # Written first, so that the join below reads it as it is and can split a very common line.
     repeated = save(merged(runs.all_keys()).where(F.col("documents") >= min_documents), "repeated")
     gone = (lines.join(repeated, ["key1", "key2"]).where("id != keeper").groupBy("id", "content")
-            .agg(F.collect_set("place").alias("gone")).toDF("_id", "_content", "_gone"))
-    kept = documents.join(gone, (F.col(id_col).cast("long") == F.col("_id")) & (F.xxhash64(text) == F.col("_content")),
-                          "left")
-    split = F.split(text, "\n")
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("_gone")),
-                       lambda i: F.get(split, i))
-    return (kept.withColumns({"n_lines": F.size(split).cast("long"),
-                              "n_dropped": F.coalesce(F.size("_gone"), F.lit(0)).cast("long"),
-                              text_col: F.when(F.col("_gone").isNull(), text).otherwise(F.array_join(left, "\n"))})
-            .drop("_id", "_content", "_gone"))
+            .agg(F.collect_set("place").alias("gone")))
+    # the whole row is one column, so that no column of the input can clash with those of the join
+    row = F.col("row")
+    text = F.coalesce(row[text_col], F.lit(""))
+    kept = documents.select(F.struct("*").alias("row")).join(
+        gone, (row[id_col].cast("long") == F.col("id")) & (F.xxhash64(text) == F.col("content")), "left")
+    places = F.array_except(F.sequence(F.lit(0), F.size(F.split(text, "\n")) - 1), F.col("gone"))
+    # the list of lines is bound to a name: written inside the inner function, it would be made for each line
+    left = F.transform(F.array(F.split(text, "\n")), lambda all_lines: F.array_join(
+        F.transform(places, lambda i: F.get(all_lines, i)), "\n"))[0]
+    made = {text_col: F.when(F.col("gone").isNull(), text).otherwise(left),
+            "n_lines": F.size(F.split(text, "\n")).cast("long"),
+            "n_dropped": F.coalesce(F.size("gone"), F.lit(0)).cast("long")}
+    return kept.select(*[made.get(c, row[c]).alias(c) for c in dict.fromkeys([*documents.columns, *made])])
 
 
 def documents_without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -204,17 +204,20 @@ def encode_pieces(documents: DataFrame, vocabulary: Vocabulary, key_col: str = "
     kept = documents.drop(pieces_col)
     schema = kept.withColumn(pieces_col, F.lit(None).cast("array<int>")).schema
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+    seed = "seed"
+    while seed in map(str.lower, kept.columns):
+        seed = f"_{seed}"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value.table()
         for block in tokens.blocks(batches, text_col):
             column = block.column(text_col)
-            ids, offsets = sample_pieces(column, block.column("_seed").to_numpy().view(np.uint64),
+            ids, offsets = sample_pieces(column, block.column(seed).to_numpy().view(np.uint64),
                                          shared.value, table)
             made = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids), mask=column.is_null())
             yield pa.RecordBatch.from_arrays([*block.columns[:-1], made], [*block.schema.names[:-1], pieces_col])
 
-    return kept.withColumn("_seed", F.xxhash64(key_col)).mapInArrow(run, schema)
+    return kept.withColumn(seed, F.xxhash64(key_col)).mapInArrow(run, schema)
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary, pieces_col: str = "pieces",
