@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, source folder) and works on all rows that the stage before it kept.
 ``run`` writes each stage's result to the shared work folder before the next one reads it.
+
+Null texts are handled as empty ones, which pass every stage but the first, where the model decides.
+Of equal rows, the third stage keeps one. All stages but the last return the columns that they are
+given, whatever else the table has, and an empty table comes back empty.
 """
 
 from __future__ import annotations
@@ -23,15 +27,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Cut lines that five or more documents share, but for one copy of each."""
-    cut = line_dedup.drop_repeated_lines(docs)
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("text", "n_chars")]
+    cut = line_dedup.drop_repeated_lines(docs.select("doc_id", "text", F.struct(*others).alias("row")))
+    made = {"text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return cut.select(*[made.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-duplicate texts (five-word shingles, 0.8)."""
+    """Keep the smallest doc_id of each group of near-duplicate texts (five-word shingles, 0.8), and of
+    rows that are equal in every column one. Rows without an id are in no group."""
     groups = ngram_join.near_duplicate_groups(docs)
     gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    # only rows that share an id can be equal, so the others are not compared
+    shared = save(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("id")), "shared-ids")
+    same = F.col("doc_id").eqNullSafe(F.col("id"))
+    return left.join(shared, same, "left_anti").union(left.join(shared, same, "left_semi").distinct())
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
