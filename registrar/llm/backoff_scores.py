@@ -24,6 +24,8 @@ from registrar.llm import tokens
 #: Text in one block, and in the n-grams of one part of the count table.
 BLOCK_TEXT_BYTES = 8_000_000
 BACKOFF = 0.4
+#: Bits of an n-gram's hash that are kept. Of 10^12 n-grams, one in 70,000 shares them with another.
+HASH_BITS = 56
 
 
 def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +54,7 @@ def _grams(texts: pa.ChunkedArray, order: int) -> tuple[np.ndarray, list[np.ndar
     for n in range(1, order + 1):
         found.append(tokens.ngrams(hashes, first, n)[1])
         ends.append(np.flatnonzero(inside >= n - 1))
-    found = np.concatenate(found)
+    found = np.concatenate(found) >> np.uint64(64 - HASH_BITS)
     distinct, place = _distinct(found)
     places, at = [], 0
     for end in ends:
@@ -112,7 +114,7 @@ def score_by_backoff(documents: DataFrame, id_col: str = "doc_id", text_col: str
     parts = max(1, -(-(size or 0) // BLOCK_TEXT_BYTES))
     all_words = words or 0
     docs = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(parts)).cast("int"))
-    edges = np.array([(k << 64) // parts for k in range(1, parts)], np.uint64)
+    edges = np.array([(k << HASH_BITS) // parts for k in range(1, parts)], np.uint64)
 
     def explode(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, _, counts, _ = _grams(pa.Table.from_batches(batches).column("text"), order)
