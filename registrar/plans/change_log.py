@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registrar.functions.columns import read_as
@@ -27,7 +27,7 @@ from registrar.operators.accounts import (_as_users, apply_renames, cascade_remo
 from registrar.operators.changes import (BROADCAST_ROWS, ENTITY_COLUMNS, EntityChanges,
                                          EntityResult, entity_changes, feed_stats, field, ingest_changes,
                                          names, next_id_of, next_ids_of, store_ingested)
-from registrar.operators.common import broadcast_if_small, materialize
+from registrar.operators.common import DEFAULT_BUCKET_WIDTH, broadcast_if_small, materialize, next_after
 from registrar.operators.notify import OUTBOX_COLUMNS, added_messages, updated_messages
 
 ENTITIES = ("students", "scores", "courses", "semesters")
@@ -53,7 +53,8 @@ def _student_deletes(ingested: DataFrame) -> DataFrame:
 
 def score_cascade_deaths(scores: DataFrame, sc: EntityChanges,
                          student_deletes: DataFrame,
-                         student_changes: int | None = None) -> DataFrame:
+                         student_changes: int | None = None,
+                         bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """(id, death): the first students delete that hits each score row, i.e. whose target
     equals the row's student_id at that moment and which comes after the row's birth."""
     initial = (scores.select("id", F.lit(None).cast("bigint").alias("start"),
@@ -78,15 +79,23 @@ def score_cascade_deaths(scores: DataFrame, sc: EntityChanges,
     candidates = broadcast_if_small(
         materialize(versions.join(hit_students, versions["v"] == hit_students["sid"],
                                   "left_semi").select("id").distinct()), BROADCAST_ROWS)
-    followed = versions.join(candidates, "id", "left_semi")
-    w = Window.partitionBy("id").orderBy(F.col("start").asc_nulls_first())
-    spans = followed.withColumn("end", F.lead("start").over(w))
-    hit = (spans.join(student_deletes,
-                      (spans["v"] == student_deletes["sid"])
-                      & (spans["start"].isNull() | (student_deletes["dseq"] > spans["start"]))
-                      & (spans["end"].isNull() | (student_deletes["dseq"] < spans["end"])))
-           .groupBy("id").agg(F.min("dseq").alias("death")))
-    return hit
+    before = F.lit(-(1 << 63)).cast("bigint")       # where initial versions start
+    followed = versions.join(candidates, "id", "left_semi").withColumn("at", F.coalesce("start", before))
+    spans = (next_after(followed, "id", "at", "at", "end", bucket_width)
+             .join(hit_students, F.col("v") == hit_students["sid"], "left_semi"))
+
+    # A version is hit by the first delete of its student after its start, if it still holds then.
+    # For initial versions that is the student's first delete; for later ones, deletes and versions
+    # are read in one ordered scan for each student.
+    first = broadcast_if_small(student_deletes.groupBy("sid").agg(F.min("dseq").alias("next_delete")), BROADCAST_ROWS)
+    initial = spans.where("start IS NULL").join(first, F.col("v") == first["sid"]).select("id", "end", "next_delete")
+    none = F.lit(None).cast("bigint")
+    events = (spans.where("start IS NOT NULL").select("id", F.col("v").alias("sid"), "at", "end", none.alias("dseq"))
+              .union(student_deletes.select(none, "sid", "dseq", none, "dseq")))
+    later = (next_after(events, "sid", "at", "dseq", "next_delete", bucket_width)
+             .where("id IS NOT NULL").select("id", "end", "next_delete"))
+    return (initial.union(later).where("next_delete < coalesce(end, next_delete + 1)")
+            .groupBy("id").agg(F.min("next_delete").alias("death")))
 
 
 def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame,

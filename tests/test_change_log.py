@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import math
+import random
 
 import pytest
+from frames import make_changes
 
 from registrar.operators import changes as C
-from registrar.plans.change_log import apply_change_log
+from registrar.operators.changes import EntityChanges, entity_changes, ingest_changes
+from registrar.plans import change_log
+from registrar.plans.change_log import apply_change_log, score_cascade_deaths
 from registrar.sources import read_table, read_tables
 from sequential import apply_feed
 
@@ -63,3 +68,25 @@ def test_change_outcomes_single_entity(spark, data_dir, entity):
            for r in res.outcomes.collect()}
     assert got == expected
     _compare_tables(model[entity], _as_dicts(res.table), entity)
+
+
+def test_a_score_that_moves_very_often(spark, golden):
+    """One made-up score row goes from student to student, some of whom are deleted meanwhile."""
+    rnd, rows = random.Random(8), []
+    for seq in range(1, 400):
+        student = rnd.randint(20, 60)
+        rows.append((seq, "students", "delete", student + 30 * (seq < 300), None) if seq % 9 == 0 else
+                    (seq, "scores", "update", rnd.choice([1, 1, 1, 2]), f'{{"student_id":{student}}}'))
+    changes = make_changes(spark, rows)
+    at, death = {1: 1, 2: 1}, {}
+    for seq, entity, _, target, body in rows:
+        if entity == "scores":
+            at[target] = json.loads(body)["student_id"]
+        else:
+            death |= {i: seq for i, student in at.items() if student == target and i not in death}
+    assert death
+    ing = ingest_changes(changes)
+    for width in (10, 1 << 16):
+        engine = EntityChanges(golden["scores"], entity_changes(ing, "scores"), "scores")
+        hit = score_cascade_deaths(golden["scores"], engine, change_log._student_deletes(ing), bucket_width=width)
+        assert {r.id: r.death for r in hit.collect()} == death

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 
-from registrar.operators.common import broadcast_if_small, hot_keys, lookup_join, number_in_order, running_max_before
+from registrar.operators.common import (broadcast_if_small, hot_keys, lookup_join, next_after, number_in_order,
+                                        running_max_before)
 
 
 def test_number_in_order_across_several_bucket_levels(spark):
@@ -71,3 +72,12 @@ def test_broadcast_is_bounded_in_rows_and_bytes(spark):
     assert not marked(broadcast_if_small(rows, max_rows=99))
     assert not marked(broadcast_if_small(rows, max_bytes=10_000))
     assert marked(broadcast_if_small(rows.where("false")))
+
+
+def test_next_after_equals_a_plain_scan(spark):
+    rnd = random.Random(2)
+    rows = [(rnd.choice([None, 1, 1, 1, 2]), at, rnd.choice([None, at])) for at in rnd.sample(range(-300, 300), 200)]
+    want = [(k, at, v, min((w for j, b, w in rows if j == k and b > at and w is not None), default=None)) for k, at, v in rows]
+    for width in (7, 1 << 16):
+        found = next_after(spark.createDataFrame(rows, "k bigint, at bigint, v bigint"), "k", "at", "v", "next", width)
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
