@@ -7,7 +7,6 @@
   cut into buckets of ``bucket_width`` consecutive key values; each bucket is one window
   partition, and the per-bucket totals are scanned the same way one level up, so no
   task orders more than about 2 * ``bucket_width`` rows at any size.
-* ``next_after``: the next value within a key, for keys of any size.
 * ``hot_keys`` and ``lookup_join``: joins that stay balanced when one key holds a large
   share of the rows.
 * ``materialize``: cut the lineage of an input that many branches reuse.
@@ -123,25 +122,6 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out_col: s
             .withColumnRenamed("_prefix", out_col))
 
 
-def next_after(df: DataFrame, key: str, order_col: str, value_col: str, out_col: str,
-               bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``out_col`` = the least ``value_col`` over the rows of the same ``key`` with a larger
-    ``order_col`` (NULL where there is none).
-
-    Rows of a key are ordered within buckets of ``bucket_width`` consecutive order values, and one
-    row for each bucket is carried to those before it. So a key with very many rows is spread over
-    many tasks."""
-    rest = (1, Window.unboundedFollowing)
-    cut = df.withColumn("_bucket", F.expr(f"`{order_col}` div {int(bucket_width)}"))
-    least = cut.groupBy(F.col(key).alias("_key"), F.col("_bucket").alias("_of")).agg(F.min(value_col).alias("_least"))
-    later = F.min("_least").over(Window.partitionBy("_key").orderBy("_of").rowsBetween(*rest))
-    local = F.min(value_col).over(Window.partitionBy(key, "_bucket").orderBy(order_col).rowsBetween(*rest))
-    return (cut.withColumn(out_col, local)
-            .join(least.withColumn("_later", later), F.expr(f"`{key}` <=> _key AND _bucket = _of"))
-            .withColumn(out_col, F.coalesce(out_col, "_later"))
-            .drop("_bucket", "_key", "_of", "_least", "_later"))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the shared checkpoint folder (``checkpoint()``, reliable, not
     executor-local) and continue from the written copy.
