@@ -160,15 +160,31 @@ def request_status_hourly(decisions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
+def cited_sessions(cited: DataFrame, sessions: DataFrame, hot: dict | None = None) -> DataFrame:
+    """Each row of ``cited`` with the session that its credential names, if there is one.
+
+    Tables stored with a ``part`` (see ``registrar.plans.access_tables``) are joined in place."""
+    if "part" in cited.columns and "part" in sessions.columns:
+        s = sessions.withColumnRenamed("part", "_part")
+        return cited.join(s, (F.col("credential") == F.col("session_id")) & (F.col("part") == F.col("_part")))
+    return lookup_join(cited, sessions, "credential", "session_id", "inner", hot)
+
+
+def _with_part(df: DataFrame, *columns: str) -> DataFrame:
+    return df.select(*columns, *[c for c in df.columns if c == "part"])
+
+
 def expired_credential_replays(requests: DataFrame, sessions: DataFrame,
                                hot: dict | None = None) -> DataFrame:
-    """Sessions whose credential keeps arriving at or after its expiry."""
-    rq = (once_per_key(requests, "request_id")
-          .select("request_id", "ts", credential("auth_header").alias("credential"))
-          .where(F.col("credential").isNotNull()))
-    s = sessions.select("session_id", "user_id", "expires_at")
-    hot = hot_credentials(requests) if hot is None else hot
-    replays = (lookup_join(rq, s, "credential", "session_id", "inner", hot)
+    """Sessions whose credential keeps arriving at or after its expiry. ``requests`` is the raw feed
+    or decided requests."""
+    if "credential" in requests.columns:
+        cited = requests
+    else:
+        hot = hot_credentials(requests) if hot is None else hot
+        cited = once_per_key(requests, "request_id").withColumn("credential", credential("auth_header"))
+    cited = _with_part(cited.where(F.col("credential").isNotNull()), "credential", "ts")
+    replays = (cited_sessions(cited, _with_part(sessions, "session_id", "user_id", "expires_at"), hot)
                .where(F.col("ts") >= F.col("expires_at")))
     return (replays.groupBy("session_id", "user_id")
             .agg(F.count(F.lit(1)).alias("replays"), F.min("ts").alias("first_replay"),
@@ -187,9 +203,8 @@ def fail_open_writes(decisions: DataFrame) -> DataFrame:
 def session_activity(decisions: DataFrame, sessions: DataFrame,
                      hot: dict | None = None) -> DataFrame:
     """Per cited session: requests citing it, how many were allowed, first and last use."""
-    s = sessions.select("session_id", "user_id")
-    cited = decisions.where(F.col("credential").isNotNull()).select("credential", "status", "ts")
-    return (lookup_join(cited, s, "credential", "session_id", "inner", hot)
+    cited = _with_part(decisions.where(F.col("credential").isNotNull()), "credential", "status", "ts")
+    return (cited_sessions(cited, _with_part(sessions, "session_id", "user_id"), hot)
             .groupBy("session_id", "user_id")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count(F.when(F.col("status") == 200, 1)).alias("allowed"),

@@ -14,7 +14,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 1 << 16
@@ -153,6 +153,26 @@ def hot_keys(df: DataFrame, key, fraction: float = 0.01, seed: int = 17) -> dict
             if not r["_all"] and r["_k"] is not None and r["_n"] * partitions > total}
 
 
+def part_of(key: str, row: Column, hot: dict) -> Column:
+    """The part that a row with this key belongs to: 0, but for keys in ``hot`` (see ``hot_keys``), whose
+    rows are dealt by the hash ``row``, and NULL keys, whose part is that hash."""
+    part = F.when(F.col(key).isNull(), row)
+    if hot:
+        parts = F.create_map(*[F.lit(x) for pair in hot.items() for x in pair])
+        part = part.when(F.col(key).isin(list(hot)), F.pmod(row, F.try_element_at(parts, F.col(key))))
+    return part.otherwise(F.lit(0))
+
+
+def copies_per_part(key: str, hot: dict) -> Column:
+    """All parts that rows with this key can belong to, as an array."""
+    one = F.array(F.lit(0).cast("bigint"))
+    if not hot:
+        return one
+    parts = F.create_map(*[F.lit(x) for pair in hot.items() for x in pair])
+    return F.when(F.col(key).isin(list(hot)), F.sequence(
+        F.lit(0).cast("bigint"), F.try_element_at(parts, F.col(key)).cast("bigint") - 1)).otherwise(one)
+
+
 def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
                 how: str = "left", hot: dict | None = None) -> DataFrame:
     """``big`` joined to ``small`` on ``big_key == small_key``, safe for skewed and NULL keys.
@@ -164,15 +184,8 @@ def lookup_join(big: DataFrame, small: DataFrame, big_key: str, small_key: str,
     """
     if big.isStreaming:
         return big.join(small, big[big_key] == small[small_key], how)
-    hot = hot or {}
     row = F.xxhash64(*[c for c, t in big.dtypes if "map<" not in t and t != "variant"])
-    part, copies = F.when(F.col(big_key).isNull(), row), F.array(F.lit(0).cast("bigint"))
-    if hot:
-        parts = F.create_map(*[F.lit(x) for pair in hot.items() for x in pair])
-        part = part.when(F.col(big_key).isin(list(hot)), F.pmod(row, F.try_element_at(parts, F.col(big_key))))
-        copies = F.when(F.col(small_key).isin(list(hot)), F.sequence(
-            F.lit(0).cast("bigint"), F.try_element_at(parts, F.col(small_key)).cast("bigint") - 1)).otherwise(copies)
-    left = big.withColumn("_part", part.otherwise(F.lit(0)))
-    right = small.withColumn("_copy", F.explode(copies))
+    left = big.withColumn("_part", part_of(big_key, row, hot or {}))
+    right = small.withColumn("_copy", F.explode(copies_per_part(small_key, hot or {})))
     return (left.join(right, (left[big_key] == right[small_key]) & (left["_part"] == right["_copy"]), how)
             .drop("_part", "_copy"))

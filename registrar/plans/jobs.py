@@ -17,10 +17,12 @@ from registrar.operators import notify as N
 from registrar.operators import quality as Q
 from registrar.operators import reads as R
 from registrar.operators.common import materialize
+from registrar.plans import access_tables as T
 from registrar.plans import change_log as L
 from registrar.plans import feed_reports as H
 from registrar.session import work_folder
 from registrar.sources import files as io
+from registrar.sources.layout import order_for_filters
 from registrar.sources.tables import RECORD_TABLES
 from registrar.sources.tables import load_tables as _load_tables
 from registrar.sources.tables import read_table
@@ -103,8 +105,11 @@ def export_json(spark, source, student_filter=None, semester_filter=None) -> Dat
 
 
 def write_table(spark, source) -> DataFrame:
+    """The scores after the feed's inserts, laid out so that a student's and a semester's scores are both
+    found by reading little."""
     scores, changes = _t(spark, source, "scores", "changes")
-    path = io.write_table(C.apply_changes(scores, changes, "scores", ("insert",)).table,
+    table = materialize(C.apply_changes(scores, changes, "scores", ("insert",)).table)
+    path = io.write_table(order_for_filters(table, ["student_id", "semester_id"]),
                           work_folder(spark, "scores-version"))
     return spark.read.parquet(path)
 
@@ -307,7 +312,16 @@ def session_claims(spark, source) -> DataFrame:
     return A.sessions_from(*_t(spark, source, "logins", "users"))
 
 
-def _decisions(spark, source) -> DataFrame:
+def access_tables(spark, source, name: str = "access") -> DataFrame:
+    """Store sessions and request decisions under ``name`` in the session catalog and return the decisions.
+    Reports that are given this name as ``audit`` read them and derive nothing again."""
+    T.store_access_tables(*_t(spark, source, "requests", "logins", "users"), name)
+    return T.read_access_tables(spark, name)[0].drop("part")
+
+
+def _decisions(spark, source, audit: str | None = None) -> DataFrame:
+    if audit:
+        return T.read_access_tables(spark, audit)[0]
     rq, lg, us = _t(spark, source, "requests", "logins", "users")
     return A.decide_requests(rq, A.sessions_from(lg, us))
 
@@ -334,32 +348,36 @@ def failed_logins_daily(spark, source) -> DataFrame:
     return A.failed_logins_daily(A.login_outcomes(*_t(spark, source, "logins", "users")))
 
 
-def request_status_hourly(spark, source) -> DataFrame:
-    return A.request_status_hourly(_decisions(spark, source))
+def request_status_hourly(spark, source, audit: str | None = None) -> DataFrame:
+    return A.request_status_hourly(_decisions(spark, source, audit))
 
 
-def expired_credential_replays(spark, source) -> DataFrame:
+def expired_credential_replays(spark, source, audit: str | None = None) -> DataFrame:
+    if audit:
+        return A.expired_credential_replays(*T.read_access_tables(spark, audit))
     rq, lg, us = _t(spark, source, "requests", "logins", "users")
     return A.expired_credential_replays(rq, A.sessions_from(lg, us))
 
 
-def fail_open_writes(spark, source) -> DataFrame:
-    return A.fail_open_writes(_decisions(spark, source))
+def fail_open_writes(spark, source, audit: str | None = None) -> DataFrame:
+    return A.fail_open_writes(_decisions(spark, source, audit))
 
 
-def session_activity(spark, source) -> DataFrame:
+def session_activity(spark, source, audit: str | None = None) -> DataFrame:
+    if audit:
+        return A.session_activity(*T.read_access_tables(spark, audit))
     rq, lg, us = _t(spark, source, "requests", "logins", "users")
     sessions = materialize(A.sessions_from(lg, us))
     hot = A.hot_credentials(rq)
     return A.session_activity(A.decide_requests(rq, sessions, hot), sessions, hot)
 
 
-def grades_reads_served(spark, source) -> DataFrame:
-    return A.grades_reads_served(_decisions(spark, source), _t(spark, source, "scores"))
+def grades_reads_served(spark, source, audit: str | None = None) -> DataFrame:
+    return A.grades_reads_served(_decisions(spark, source, audit), _t(spark, source, "scores"))
 
 
-def marks_exposure(spark, source) -> DataFrame:
-    return A.marks_exposure(_decisions(spark, source), *_t(spark, source, "students", "scores"))
+def marks_exposure(spark, source, audit: str | None = None) -> DataFrame:
+    return A.marks_exposure(_decisions(spark, source, audit), *_t(spark, source, "students", "scores"))
 
 
 def guessed_logins(spark, source) -> DataFrame:
@@ -368,8 +386,8 @@ def guessed_logins(spark, source) -> DataFrame:
     return A.guessed_logins(outcomes, A.decide_requests(rq, A.session_claims(outcomes)))
 
 
-def active_principals_daily_approx(spark, source) -> DataFrame:
-    return A.active_principals_daily_approx(_decisions(spark, source))
+def active_principals_daily_approx(spark, source, audit: str | None = None) -> DataFrame:
+    return A.active_principals_daily_approx(_decisions(spark, source, audit))
 
 
 def role_census(spark, source) -> DataFrame:
