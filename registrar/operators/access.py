@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from registrar.functions.columns import is_exactly, whole_number
-from registrar.operators.common import hot_keys, lookup_join, materialize, once_per_key
+from registrar.operators.common import broadcast_if_small, hot_keys, lookup_join, materialize, once_per_key
 
 METHODS = ("GET", "POST", "PUT", "DELETE")
 RESOURCES = ("students", "grades", "courses", "semesters")
@@ -243,6 +243,40 @@ def guessed_logins(outcomes: DataFrame, decisions: DataFrame) -> DataFrame:
                     F.coalesce("writes", F.lit(0)).cast("bigint").alias("writes")))
 
 
+def removed_account_access(users: DataFrame, changes: DataFrame, sessions: DataFrame,
+                           decisions: DataFrame) -> DataFrame:
+    """Accounts whose student was deleted: how many of their sessions outlived them, until when, and the
+    allowed reads and writes made with those sessions afterwards."""
+    deletes = changes.where((F.col("entity") == "students") & (F.col("op") == "delete"))
+    first = (deletes.groupBy(F.col("target_id").alias("_target"))
+             .agg(F.min_by(F.struct("seq", "ts"), "seq").alias("_first")))
+    removed = materialize(users.join(first, users["student_id"] == F.col("_target")).select(
+        F.col("id").alias("user_id"), "student_id", F.col("_first.seq").alias("removed_seq"),
+        F.col("_first.ts").alias("removed_at")))
+    gone = removed.select(F.col("user_id").alias("_user"), "removed_at")
+    left_open = materialize(
+        lookup_join(sessions.select("session_id", "user_id", "issued_at", "expires_at"), gone, "user_id", "_user",
+                    "inner", hot_keys(sessions, "user_id"))
+        .where((F.col("issued_at") < F.col("removed_at")) & (F.col("expires_at") > F.col("removed_at")))
+        .select("session_id", F.col("_user").alias("user_id"), "removed_at", "expires_at"))
+    spans = left_open.groupBy("user_id").agg(F.count(F.lit(1)).alias("open_sessions"),
+                                             F.max("expires_at").alias("open_until"))
+    allowed = decisions.where(F.col("status") == 200).select("credential", "method", "ts")
+    read = F.col("method") == "GET"
+    # few sessions are left open, so most requests are dropped before anything is moved
+    used = (allowed.join(broadcast_if_small(left_open), F.col("credential") == F.col("session_id"))
+            .where(F.col("ts") >= F.col("removed_at")).groupBy("user_id")
+            .agg(F.count(F.when(read, 1)).alias("reads"), F.count(F.when(~read, 1)).alias("writes"),
+                 F.max("ts").alias("last_used")))
+
+    def count(name):
+        return F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+
+    return (removed.join(spans, "user_id", "left").join(used, "user_id", "left")
+            .select("user_id", "student_id", "removed_seq", "removed_at", count("open_sessions"), "open_until",
+                    count("reads"), count("writes"), "last_used"))
+
+
 def active_principals_daily_approx(decisions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct accounts with allowed requests per day (HyperLogLog++ with
     relative standard deviation ``rsd``; mergeable partial sketches, no per-user shuffle)."""
@@ -516,3 +550,19 @@ SELECT k.request_id, k.role,
   ) AS rows_returned
 FROM keys k
 """
+
+REMOVED_ACCOUNT_ACCESS_SQL = ACCESS_STEPS_SQL + """,
+    removed AS (SELECT u.id AS user_id, u.student_id, min(c.seq) AS removed_seq, arg_min(c.ts, c.seq) AS removed_at
+                FROM users u JOIN changes c ON c.target_id = u.student_id
+                WHERE c.entity = 'students' AND c.op = 'delete' GROUP BY u.id, u.student_id),
+    left_open AS (SELECT r.user_id, r.removed_at, s.session_id, s.expires_at FROM removed r JOIN sessions s
+                  ON s.user_id = r.user_id AND s.issued_at < r.removed_at AND s.expires_at > r.removed_at),
+    spans AS (SELECT user_id, count(*) AS open_sessions, max(expires_at) AS open_until FROM left_open GROUP BY user_id),
+    used AS (SELECT o.user_id, count(*) FILTER (d.method = 'GET') AS reads,
+                    count(*) FILTER (d.method <> 'GET') AS writes, max(d.ts) AS last_used
+             FROM left_open o JOIN decisions d ON d.credential = o.session_id
+             WHERE d.status = 200 AND d.ts >= o.removed_at GROUP BY o.user_id)
+    SELECT r.user_id, r.student_id, r.removed_seq, r.removed_at, coalesce(s.open_sessions, 0) AS open_sessions,
+           s.open_until, coalesce(u.reads, 0) AS reads, coalesce(u.writes, 0) AS writes, u.last_used
+    FROM removed r LEFT JOIN spans s USING (user_id) LEFT JOIN used u USING (user_id)
+"""

@@ -4,7 +4,8 @@ Both tables are bucketed by session, so reports that need a request's session jo
 moving either. A session that is cited very often would fill one bucket: its requests are dealt over
 several parts, its session row is repeated in each, and the part belongs to the bucket key.
 
-The tables live in the session catalog and its warehouse folder, which a cluster shares.
+The tables are registered in the session catalog; their files lie in a new folder under the session's
+checkpoint folder, which a cluster shares.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from registrar.operators import access as A
 from registrar.operators.common import copies_per_part, materialize, part_of
+from registrar.session import work_folder
 
 
 def store_access_tables(requests: DataFrame, logins: DataFrame, users: DataFrame, name: str,
@@ -23,6 +25,7 @@ def store_access_tables(requests: DataFrame, logins: DataFrame, users: DataFrame
     ``buckets`` defaults to the session's number of shuffle partitions; each bucket is one file."""
     spark = requests.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = work_folder(spark, "access-tables")
     hot = A.hot_credentials(requests)
     sessions = materialize(A.sessions_from(logins, users))
     decisions = A.decide_requests(requests, sessions, hot)
@@ -32,7 +35,7 @@ def store_access_tables(requests: DataFrame, logins: DataFrame, users: DataFrame
     }
     for kind, (key, df) in parted.items():
         (df.repartition(buckets, key, "part").write.bucketBy(buckets, key, "part").sortBy(key, "part")
-         .mode("errorifexists").saveAsTable(f"{name}_{kind}"))
+         .mode("errorifexists").option("path", f"{folder}/{kind}").saveAsTable(f"{name}_{kind}"))
 
 
 def read_access_tables(spark: SparkSession, name: str) -> tuple[DataFrame, DataFrame]:

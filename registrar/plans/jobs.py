@@ -7,12 +7,15 @@ session's checkpoint folder and return what they read back from it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.operators import access as A
 from registrar.operators import accounts as U
 from registrar.operators import changes as C
+from registrar.operators import marks as M
 from registrar.operators import notify as N
 from registrar.operators import quality as Q
 from registrar.operators import reads as R
@@ -312,9 +315,10 @@ def session_claims(spark, source) -> DataFrame:
     return A.sessions_from(*_t(spark, source, "logins", "users"))
 
 
-def access_tables(spark, source, name: str = "access") -> DataFrame:
-    """Store sessions and request decisions under ``name`` in the session catalog and return the decisions.
-    Reports that are given this name as ``audit`` read them and derive nothing again."""
+def access_tables(spark, source, name: str | None = None) -> DataFrame:
+    """Store sessions and request decisions under ``name`` (by default a new one) in the session catalog and
+    return the decisions. Reports that are given this name as ``audit`` read them and derive nothing again."""
+    name = name or f"access_{uuid.uuid4().hex}"
     T.store_access_tables(*_t(spark, source, "requests", "logins", "users"), name)
     return T.read_access_tables(spark, name)[0].drop("part")
 
@@ -386,6 +390,12 @@ def guessed_logins(spark, source) -> DataFrame:
     return A.guessed_logins(outcomes, A.decide_requests(rq, A.session_claims(outcomes)))
 
 
+def removed_account_access(spark, source) -> DataFrame:
+    rq, lg, us, ch = _t(spark, source, "requests", "logins", "users", "changes")
+    sessions = materialize(A.sessions_from(lg, us))
+    return A.removed_account_access(us, ch, sessions, A.decide_requests(rq, sessions))
+
+
 def active_principals_daily_approx(spark, source, audit: str | None = None) -> DataFrame:
     return A.active_principals_daily_approx(_decisions(spark, source, audit))
 
@@ -394,6 +404,25 @@ def role_census(spark, source) -> DataFrame:
     return A.role_census(_t(spark, source, "users"))
 
 
+# Marks
+
+def import_mark_sheet(spark, source, sheet: DataFrame) -> DataFrame:
+    """What became of each line of the sheet. The new scores table and the rejected lines with their
+    reason are written beside the report."""
+    done = M.import_mark_sheet(sheet, *_t(spark, source, "scores", "students", "semesters"))
+    return _written(spark, "mark-sheet", lines=done.lines, scores=done.scores, rejected=done.rejected)
+
+
+def subject_names_unify(spark, source) -> DataFrame:
+    """Each subject name and its unified spelling; the scores table with unified names is written beside it."""
+    report, scores = M.unify_subject_names(_t(spark, source, "scores"))
+    return _written(spark, "subject-names", names=report, scores=scores)
+
+
+def semester_standing(spark, source) -> DataFrame:
+    return M.semester_standing(*_t(spark, source, "scores", "students", "semesters"))
+
+
 # Data quality
 
 def dangling_references(spark, source) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 
 from registrar.operators import access as access_sql
 from registrar.operators import accounts as accounts_sql
+from registrar.operators import marks as marks_sql
 from registrar.operators import quality as quality_sql
 from registrar.operators import reads as reads_sql
 from registrar.plans import jobs
@@ -22,6 +23,8 @@ CASES = [
     (jobs.course_roster_by_semester, reads_sql.COURSE_ROSTER_BY_SEMESTER_SQL),
     (jobs.accounts_reconcile, accounts_sql.ACCOUNTS_RECONCILE_SQL),
     (jobs.guessed_logins, access_sql.GUESSED_LOGINS_SQL),
+    (jobs.removed_account_access, access_sql.REMOVED_ACCOUNT_ACCESS_SQL),
+    (jobs.semester_standing, marks_sql.SEMESTER_STANDING_SQL),
     (jobs.marks_exposure, access_sql.MARKS_EXPOSURE_SQL),
     (jobs.student_contacts, reads_sql.STUDENT_CONTACTS_SQL),
     (jobs.first_account_per_student, reads_sql.FIRST_ACCOUNT_PER_STUDENT_SQL),
