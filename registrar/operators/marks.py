@@ -53,6 +53,7 @@ def import_mark_sheet(sheet: DataFrame, scores: DataFrame, students: DataFrame,
         ids = _only_id(table, name, "_text", out).withColumn("_known", F.lit(True))
         return lookup_join(df, ids, text, "_text", "left", hot_keys(df, text)).drop("_text")
 
+    sheet = materialize(sheet)  # read several times below
     found = named(sheet, students, "student_code", "student_code", "student_id").withColumnRenamed("_known", "_student")
     found = named(found, semesters, "name", "semester_name", "semester_id").withColumnRenamed("_known", "_semester")
 
