@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registrar.llm import tokens
+from registrar.llm.storage import save
 
 #: Bytes of benchmark text in one automaton. A larger benchmark is scanned for in several
 #: parts, one after the other, so that no task holds more than this at once.
@@ -124,6 +125,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, id_col: str =
         return run
 
     for k in range(parts):
+        if k:
+            found = save(found, "scanned")  # the next part is scanned for in jobs of its own
         part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == k).distinct()
         found = found.mapInArrow(scan(tuple(sorted(tuple(r) for r in part.collect()))), schema)
     return found.withColumnRenamed("id", id_col).drop("text")

@@ -52,28 +52,52 @@ def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     return checked.select("call", errors.alias("errors")).where(F.size("errors") > 0)
 
 
+def _call(call_id: str) -> Column:
+    """A call is known by its conversation and identifier."""
+    return F.struct("conv_id", F.col(call_id).alias("call_id"))
+
+
+def _past_single_waits(waits: DataFrame, turns: DataFrame) -> DataFrame:
+    """``waits`` with every need that itself waits for one call only replaced by that call, so that the
+    links of a chain double in length each time."""
+    single = (waits.groupBy("call").agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("further"),
+                                        F.first("steps").alias("more"), F.first("seen").alias("before"))
+              .where("n = 1").join(turns.select("call", "turn", "answered"), "call").withColumnRenamed("call", "need"))
+    # calls in a circle are never placed; the bound keeps their growing links from overflowing
+    steps = F.least(F.col("steps") + F.coalesce("more", F.lit(0)), F.lit(1 << 40))
+    return (waits.join(single, "need", "left")
+            .select("call", F.coalesce("further", "need").alias("need"), steps.alias("steps"),
+                    F.greatest("seen", "before", "turn", "answered").alias("seen"))
+            .groupBy("call", "need").agg(F.max("steps").alias("steps"), F.max("seen").alias("seen")))
+
+
 def _ordered(calls: DataFrame, results: DataFrame) -> DataFrame:
     """(call, after, level): the turn after which each call can stand, and its depth among calls of
-    that turn. Calls that wait for each other in a circle, or for an unknown call, are left out."""
+    that turn. Calls that wait for each other in a circle, or for an unknown call, are left out.
+
+    Each pass places the calls whose needs are placed and shortens the links of the others, so a chain of
+    n calls takes about log2(n) passes. ``steps`` is the depth that a link adds, ``seen`` the last turn on it."""
     # a call waits for the last result of each call that it needs, or for the call if it has none
     last = results.groupBy("call").agg(F.max("turn").alias("answered"))
     turns = save(calls.select("call", "conv_id", "turn", "needs").join(last, "call", "left"), "calls")
-    waits = save(turns.select("call", "conv_id", F.explode("needs").alias("need")).distinct()
-                 .withColumn("need", F.xxhash64("conv_id", "need")).select("call", "need"), "waits")
+    waits = save(turns.select("call", "conv_id", F.explode("needs").alias("need"))
+                 .select("call", _call("need").alias("need")).distinct()
+                 .withColumns({"steps": F.lit(2).cast("long"), "seen": F.lit(None).cast("long")}), "waits")
     placed = save(turns.join(waits, "call", "left_anti")
                   .select("call", F.col("turn").alias("after"), F.lit(0).alias("level"), "answered"), "ordered")
     done = placed
     while not waits.isEmpty():
-        ready = (waits.join(done.select(F.col("call").alias("need"), "after", "level", "answered"), "need", "left")
-                 .groupBy("call").agg(F.max(F.struct(F.greatest("after", "answered").alias("after"), "level")).alias("s"),
-                                      F.max("level").alias("level"), F.count("after").alias("n"), F.count(F.lit(1)).alias("all"))
+        ready = (waits.join(done.withColumnRenamed("call", "need"), "need", "left").groupBy("call")
+                 .agg(F.max(F.greatest("seen", "after", "answered")).alias("last"),
+                      F.max(F.col("level") + F.col("steps")).alias("level"), F.count("after").alias("n"),
+                      F.count(F.lit(1)).alias("all"))
                  .where("n = all"))
         fresh = save(ready.join(turns, "call").select(
-            "call", F.greatest("turn", "s.after").alias("after"), (F.col("level") + 2).alias("level"), "answered"), "ordered")
+            "call", F.greatest("turn", "last").alias("after"), F.col("level").cast("int").alias("level"), "answered"), "ordered")
         if fresh.isEmpty():
             break
         done = done.union(fresh)
-        waits = save(waits.join(fresh, "call", "left_anti"), "waits")
+        waits = save(_past_single_waits(waits.join(fresh, "call", "left_anti"), turns), "waits")
     return done.drop("answered")
 
 
@@ -91,10 +115,10 @@ def format_tool_calls(turns: DataFrame, parameters: DataFrame) -> DataFrame:
 
     Lines have their keys in alphabetical order and no null fields; arguments are parsed and written with
     sorted keys, or kept as text if they are no JSON. Other columns of ``turns`` are ignored, and repeated
-    rows come back repeated.
+    rows come back repeated. Turns without a number sort first. An empty table gives no rows.
     """
     rows = turns.select("conv_id", "turn", "role", "text", "call_id", "tool", "arguments", "needs",
-                        F.when(F.col("call_id").isNotNull(), F.xxhash64("conv_id", "call_id")).alias("call"),
+                        F.when(F.col("call_id").isNotNull(), _call("call_id")).alias("call"),
                         F.xxhash64("turn", "tool", "arguments", "text").alias("content"))
     is_call = F.col("tool").isNotNull()
     calls = (rows.where(is_call & F.col("call").isNotNull()).groupBy("call")
