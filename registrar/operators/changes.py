@@ -143,9 +143,12 @@ def ingest_changes(changes: DataFrame,
                     F.concat(F.element_at(bad, 1)["key"], F.lit(" is not a valid "),
                              F.try_element_at(types, F.element_at(bad, 1)["key"])))
               .when(missing_code, F.lit("student_code is required")))
-    return (df.withColumn("error", error)
+    # Spark moves a filter on computed columns below their computation and repeats it there, with a
+    # parse of the body wherever it is named. It moves no filter below a generated column.
+    checked = F.struct(error.alias("error"), mc.alias("_fields"))
+    return (df.select("seq", "ts", "entity", "op", "target_id", F.inline(F.array(checked)))
               .withColumn("usable", F.col("error").isNull())
-              .withColumn("fields", F.when(F.col("usable") & (op != "delete"), mc))
+              .withColumn("fields", F.when(F.col("usable") & (op != "delete"), F.col("_fields")))
               .select(*INGESTED_COLUMNS))
 
 

@@ -54,6 +54,13 @@ def test_bodies_must_be_exactly_one_json_object(spark):
     assert {r.error for r in got} == {"body is not a JSON object"}
 
 
+def test_a_filter_on_parsed_changes_does_not_repeat_the_parse(spark):
+    changes = make_changes(spark, [(1, "scores", "insert", None, '{"score":1}'), (2, "scores", "insert", None, "{bad")])
+    refused = C.ingest_changes(changes).where("NOT usable AND entity = 'scores'")
+    assert refused._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert [r.seq for r in refused.collect()] == [2]
+
+
 def test_numbers_keep_their_text(spark):
     # Made-up values; the long one has more pieces than a recursive pattern could take.
     long = '\\"x: 5, ' * 20_000
