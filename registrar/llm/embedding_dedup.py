@@ -1,13 +1,15 @@
-"""Near-duplicate vectors by cosine, compared tile by tile in the order of principal components.
+"""Near-duplicate vectors by cosine, compared block by block.
 
-Vectors are scaled to length 1 and rotated to their principal components, which changes no
-cosine but puts most of each product into the leading dimensions. They are cut into tiles by
-their angle to the first component, and two tiles are compared only if vectors in them can be
-near enough. Within a pair of tiles the leading dimensions are multiplied first. The lengths of
-what remains of both vectors (suffix norms) bound the rest of the product, and a pair is given
-up as soon as it cannot reach the threshold.
+Vectors are packed into blocks of rows, and every pair of blocks is compared once. The blocks are
+written once and read again for each comparison, so that only the time grows with the square of the
+vectors, not what is written or sent.
 
-A pair of tiles returns link counts and one link per vector to its group, not all pairs, so the
+Within a pair of blocks most pairs of vectors are ruled out by a short product: vectors are scaled to
+length 1 and rotated to their principal components, which changes no cosine but puts most of each
+product into the leading dimensions. The lengths of what remains of both vectors bound the rest. The
+pairs that are left are decided on the vectors themselves.
+
+A pair of blocks returns link counts and one link per vector to its group, not all pairs, so the
 output stays in proportion to the vectors even where thousands are alike.
 """
 
@@ -24,20 +26,27 @@ from registrar.llm.components import connected_components
 from registrar.llm.storage import save
 from registrar.llm.sums import array_parts, sum_arrays
 
-TILE_ROWS = 2048
-#: Dimensions multiplied before the first bound, and in each later step.
-LEADING = 16
-#: Room for rounding when a bound is compared with the threshold.
-SLACK = 1e-9
+BLOCK_ROWS = 2048
+#: Dimensions of the short product.
+LEADING = 24
+#: Room for the rounding of the short product, which is made in single precision.
+SLACK = 1e-5
+#: Pairs decided at once.
+PAIRS = 1 << 16
 
 
-def _units(column: pa.Array) -> np.ndarray:
-    """Rows of a list column of doubles, all of one size, scaled to length 1."""
-    values = column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
-    values = values / np.abs(values).max(axis=1, keepdims=True)
+def _units(values: np.ndarray) -> np.ndarray:
+    """Rows of numbers as doubles, scaled to length 1."""
+    values = values.astype(np.float64)
+    values /= np.abs(values).max(axis=1, keepdims=True)
     return values / np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
 
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    """A list column of numbers, all lists of one size."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 def principal_axes(vectors: DataFrame) -> np.ndarray:
     """Orthogonal axes, the ones of largest spread first, of the unit vectors of all rows."""
 
@@ -45,7 +54,7 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
         total = None
         for batch in batches:
             if batch.num_rows:
-                units = _units(batch.column("vector"))
+                units = _units(_matrix(batch.column("vector")))
                 total = units.T @ units + (0 if total is None else total)
         if total is not None:
             yield array_parts(total)
@@ -58,33 +67,29 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh((matrix + matrix.T) / 2)[1][:, ::-1]
 
 
-def near_pairs(a: np.ndarray, b: np.ndarray, threshold: float, above_diagonal: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers (in a, in b) of all pairs of unit vectors with a product >= threshold.
-    With ``above_diagonal``, a is b and each pair is returned once."""
+def short_rows(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """The leading components of unit vectors, then the length of the rest, in single precision. The
+    product of two such rows is at least the cosine, but for rounding."""
+    turned = units @ axes
+    rest = np.sqrt(np.einsum("ij,ij->i", turned[:, LEADING:], turned[:, LEADING:]))
+    return np.column_stack([turned[:, :LEADING], rest]).astype(np.float32)
+
+
+def near_pairs(a: np.ndarray, b: np.ndarray, short_a: np.ndarray, short_b: np.ndarray, threshold: float,
+               above_diagonal: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers (in a, in b) of all pairs of unit vectors with a product >= threshold, given their
+    ``short_rows``. With ``above_diagonal``, a is b and each pair is returned once."""
     found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    cuts = [*range(0, a.shape[1], LEADING), a.shape[1]]
-    rest_a, rest_b = (np.sqrt(np.stack([np.einsum("ij,ij->i", x[:, c:], x[:, c:]) for c in cuts[1:]], axis=1))
-                      for x in (a, b))
-    for start in range(0, len(a), 512):
-        part, rest = a[start:start + 512], rest_a[start:start + 512]
-        product = part[:, :cuts[1]] @ b[:, :cuts[1]].T
-        alive = product + np.outer(rest[:, 0], rest_b[:, 0]) >= threshold - SLACK
-        if above_diagonal:
-            alive &= np.arange(start, start + len(part))[:, None] < np.arange(len(b))
-        step = 1
-        while step < len(cuts) - 1 and np.count_nonzero(alive) > alive.size // 16:
-            product += part[:, cuts[step]:cuts[step + 1]] @ b[:, cuts[step]:cuts[step + 1]].T
-            alive &= product + np.outer(rest[:, step], rest_b[:, step]) >= threshold - SLACK
-            step += 1
-        i, j = np.nonzero(alive)
-        value = product[i, j]
-        for step in range(step, len(cuts) - 1):
-            value = value + np.einsum("ij,ij->i", part[i, cuts[step]:cuts[step + 1]], b[j, cuts[step]:cuts[step + 1]])
-            keep = value + rest[i, step] * rest_b[j, step] >= threshold - SLACK
-            i, j, value = i[keep], j[keep], value[keep]
-        keep = np.einsum("ij,ij->i", part[i], b[j]) >= threshold
-        found_a.append(i[keep] + start)
-        found_b.append(j[keep])
+    for start in range(0, len(a), 256):
+        near = np.flatnonzero(short_a[start:start + 256] @ short_b.T >= threshold - SLACK)
+        for part in range(0, near.size, PAIRS):
+            i, j = np.divmod(near[part:part + PAIRS], len(b))
+            i += start
+            if above_diagonal:
+                i, j = i[i < j], j[i < j]
+            keep = np.einsum("ij,ij->i", a[i], b[j]) >= threshold
+            found_a.append(i[keep])
+            found_b.append(j[keep])
     return np.concatenate(found_a), np.concatenate(found_b)
 
 
@@ -109,8 +114,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     nothing, and so do vectors of different lengths. Rows sharing an id count as one node with
     the links of all of them; a null id keeps a null component. Other columns are ignored.
     """
+    kind = "float" if dict(vectors.dtypes)[vector_col] == "array<float>" else "double"
     rows = vectors.select(F.col(id_col).cast("long").alias("id"),
-                          F.col(vector_col).cast("array<double>").alias("vector"))
+                          F.col(vector_col).cast(f"array<{kind}>").alias("vector"))
     sound = (F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
              & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull())
     rows = save(rows.withColumn("vector", F.when(sound, F.col("vector"))), "vectors")
@@ -118,57 +124,50 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                 .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "vectors")
     count, size = same.agg(F.count(F.lit(1)), F.max(F.size("vector"))).first()
     padded = same.select("id", "copies", F.size("vector").alias("length"), F.concat(
-        "vector", F.array_repeat(F.lit(0.0), F.lit(size or 0) - F.size("vector"))).alias("vector"))
+        "vector", F.array_repeat(F.lit(0.0).cast(kind), F.lit(size or 0) - F.size("vector"))).alias("vector"))
     axes = principal_axes(padded)
 
-    def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                turned = _units(batch.column("vector")) @ axes
-                # vectors at the same angle are told apart by a difference far below any bound
-                angle = np.arccos(np.clip(turned[:, 0], -1, 1)) + SLACK * np.sin(batch.column("id").to_numpy())
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c) for c in ("id", "copies", "length")), pa.array(angle),
-                     pa.array([x.tobytes() for x in turned], pa.binary())],
-                    ["id", "copies", "length", "angle", "turned"])
-
-    turned = save(padded.mapInArrow(rotate, "id long, copies long, length int, angle double, turned binary"),
-                  "vectors")
-    tiles = max(1, -(-count // TILE_ROWS))
-    cuts = np.array(turned.approxQuantile("angle", [i / tiles for i in range(1, tiles)], 0.1 / tiles)
-                    if tiles > 1 else [])
-    low, high = np.concatenate([[-np.inf], cuts]), np.concatenate([cuts, [np.inf]])
-    reach = np.arccos(min(1.0, threshold)) + 1e-6
-    last = np.searchsorted(low, high + reach, side="right") - 1
-    first = np.searchsorted(high, low - reach, side="left")
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for start in range(0, whole.num_rows, 256):
-                batch = whole.slice(start, 256)
-                tile = np.searchsorted(cuts, batch.column("angle").to_numpy(), side="right")
-                times = last[tile] - first[tile] + 1
-                row = np.repeat(np.arange(tile.size), times)
-                other = np.arange(row.size) - np.repeat(np.cumsum(times) - times, times) + first[tile[row]]
-                sent = batch.select(["id", "copies", "length", "turned"]).take(pa.array(row))
+            for start in range(0, whole.num_rows, BLOCK_ROWS):
+                batch = whole.slice(start, BLOCK_ROWS)
+                packed = [batch.column(c).to_numpy() for c in ("id", "copies", "length")] + [_matrix(batch.column("vector"))]
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in packed],
+                                                 ["ids", "copies", "lengths", "vectors"])
+
+    blocks = save(padded.repartition(max(1, -(-count // (2 * BLOCK_ROWS))))
+                  .mapInArrow(pack, "ids binary, copies binary, lengths binary, vectors binary")
+                  .withColumn("block", F.monotonically_increasing_id()), "vectors")
+    others = blocks.select([F.col(c).alias(f"other_{c}") for c in blocks.columns])
+    pairs = blocks.join(others.hint("shuffle_replicate_nl"), F.col("block") <= F.col("other_block"))
+
+    def unpack(row: dict, side: str) -> tuple[np.ndarray, ...]:
+        ids, copies = (np.frombuffer(row[side + c], np.int64) for c in ("ids", "copies"))
+        vectors = np.frombuffer(row[side + "vectors"], np.float32 if kind == "float" else np.float64)
+        units = _units(vectors.reshape(ids.size, -1))
+        return ids, copies, np.frombuffer(row[side + "lengths"], np.int32), units, short_rows(units, axes)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, block = None, ()
+        for batch in batches:
+            for at in range(batch.num_rows):
+                row = {c: batch.column(c)[at].as_py() for c in batch.schema.names}
+                if row["block"] != number:  # the same block comes with many others in a row
+                    number, block = row["block"], unpack(row, "")
+                other = unpack(row, "other_")
+                a, b = near_pairs(block[3], other[3], block[4], other[4], threshold, number == row["other_block"])
+                if number == row["other_block"]:
+                    ids, copies, length = block[:3]
+                else:
+                    ids, copies, length = (np.concatenate(both) for both in zip(block[:3], other[:3]))
+                    b = b + block[0].size
+                a, b = a[length[a] == length[b]], b[length[a] == length[b]]
+                links = (np.bincount(a, copies[b], ids.size) + np.bincount(b, copies[a], ids.size)).astype(np.int64)
+                group, linked = _groups(ids.size, a, b), links > 0
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(tile[row], other)), pa.array(np.maximum(tile[row], other)),
-                     pa.array(tile[row]), *sent.columns], ["low", "high", "tile", *sent.schema.names])
-
-    def compare(key: tuple, table: pa.Table) -> pa.Table:
-        tile, ids, copies, length = (table.column(c).to_numpy() for c in ("tile", "id", "copies", "length"))
-        units = np.frombuffer(b"".join(table.column("turned").to_pylist()), np.float64).reshape(tile.size, -1)
-        in_a, in_b = (np.flatnonzero(tile == k.as_py()) for k in key)
-        a, b = near_pairs(units[in_a], units[in_b], threshold, key[0].as_py() == key[1].as_py())
-        a, b = in_a[a], in_b[b]
-        a, b = a[length[a] == length[b]], b[length[a] == length[b]]
-        links = (np.bincount(a, copies[b], tile.size) + np.bincount(b, copies[a], tile.size)).astype(np.int64)
-        group, linked = _groups(tile.size, a, b), links > 0
-        return pa.table({"id": ids[linked], "links": links[linked], "other": ids[group[linked]]})
-
-    links = save(turned.mapInArrow(deal, "low long, high long, tile long, id long, copies long, length int, "
-                                         "turned binary")
-                 .groupBy("low", "high").applyInArrow(compare, "id long, links long, other long"), "links")
+                    [pa.array(x) for x in (ids[linked], links[linked], ids[group[linked]])], ["id", "links", "other"])
+
+    links = save(pairs.mapInArrow(compare, "id long, links long, other long"), "links")
     parts = connected_components(links.select("id", "other"))
     counts = links.groupBy("id").agg(F.sum("links").alias("links"))
     found = (same.join(counts, "id", "left").join(parts, F.col("id") == F.col("node"), "left")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from registrar.llm import (backoff_scores, decontamination, embedding_dedup, line_dedup, ngram_join, piece_sampling,
-                           quality, sharding, tokens, tool_calls, toxicity)
+                           quality, sharding, storage, tokens, tool_calls, toxicity)
 from registrar.llm.components import connected_components
 
 WORDS = "the river runs over old stones while many quiet birds watch from a high green bank today".split()
@@ -98,6 +98,31 @@ def test_near_duplicate_vectors(spark):
          [(r[0], count.get(i, 0), part[r[0]]) for i, r in enumerate(rows)])
 
 
+def test_vectors_are_compared_across_blocks_without_being_sent(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 16)
+    plans = []
+
+    def save(df, label, **options):
+        if df.columns == ["id", "links", "other"]:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return storage.save(df, label, **options)
+
+    monkeypatch.setattr(embedding_dedup, "save", save)
+    vectors = np.random.default_rng(5).normal(size=(200, 30)).astype(np.float32)
+    vectors[100:] = vectors[:100] + vectors[100:] * np.float32(0.45)
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>"))
+    units = vectors.astype(float)
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    near = np.triu(units @ units.T >= 0.9, 1)
+    part = groups(set(range(200)), list(zip(*(x.tolist() for x in np.nonzero(near)))))
+    assert 20 < near.sum() < 200
+    same(found.select("vec_id", "n_links", "component_id").collect(),
+         [(i, int(near[i].sum() + near[:, i].sum()), part[i]) for i in range(200)])
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+    assert embedding_dedup.near_duplicate_vectors(found.selectExpr("vec_id", "array(1f) AS embedding").limit(0)).count() == 0
+
+
 def test_repeated_lines_match_sql(spark):
     line = "This line of more than forty characters repeats, É too"
     texts = [f"start {i}\n  {line if i % 2 else line.replace('T', 't')}\t\nend\n{line}" for i in range(6)]
