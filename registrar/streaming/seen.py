@@ -36,7 +36,7 @@ class SeenIds:
         return self.store.write_parts(bits, f"{folder}/{self.name}")
 
     def among(self, ids: DataFrame, id_col: str) -> DataFrame:
-        """Those of the distinct, non-null ``ids`` that were seen, as column ``seen_id``."""
+        """Those of the non-null ``ids`` that were seen, each once, as column ``seen_id``."""
         parts = [r[0] for r in ids.select(part_of(id_col)).distinct().collect()]
         bits = self.store.read_parts(self.name, _BITS, parts)
         at = ids.select(F.col(id_col).alias("seen_id"), F.bitmap_bucket_number(id_col).alias("id_bucket"),
@@ -46,7 +46,9 @@ class SeenIds:
                 .where(F.getbit(byte, F.col("at") % 8) == 1).select("seen_id").distinct())
 
     def first_time(self, batch: DataFrame, id_col: str) -> DataFrame:
-        """The rows of a batch that no committed batch had, each once. Written to the checkpoint folder."""
-        rows = once_per_key(batch, id_col)
-        seen = self.among(rows.select(id_col), id_col)
-        return materialize(rows.join(seen, F.col(id_col) == F.col("seen_id"), "left_anti"))
+        """The rows of a batch that no committed batch had, each once. Written to the checkpoint folder.
+
+        Only the ids are looked up, so that whole rows are compared with each other once, at the end."""
+        seen = self.among(batch.select(id_col), id_col)
+        new = batch.join(seen, F.col(id_col) == F.col("seen_id"), "left_anti")
+        return materialize(once_per_key(new, id_col))
