@@ -33,8 +33,12 @@ def _only_id(table: DataFrame, name: str, key: str, out: str) -> DataFrame:
             .agg(F.when(F.count(F.lit(1)) == 1, F.min("id")).alias(out)))
 
 
+MARK = ["student_id", "semester_id", "subject_name"]
+
+
 def _mark_key() -> Column:
-    return F.to_json(F.struct("student_id", "semester_id", "subject_name"))
+    """The three columns of ``MARK`` as one text; both ids come first, so that no two marks share it."""
+    return F.concat_ws("/", *MARK)
 
 
 def import_mark_sheet(sheet: DataFrame, scores: DataFrame, students: DataFrame,
@@ -67,19 +71,18 @@ def import_mark_sheet(sheet: DataFrame, scores: DataFrame, students: DataFrame,
     found = materialize(found.withColumn("reason", reason).drop("_student", "_semester")
                         .withColumn("_mark", F.when(F.col("reason").isNull(), _mark_key())))
 
-    marks = (found.where(F.col("_mark").isNotNull()).groupBy("_mark")
-             .agg(F.min("line").alias("first_line"), F.max_by("score", "line").alias("new_score"),
-                  F.first("student_id").alias("student_id"), F.first("semester_id").alias("semester_id"),
-                  F.first("subject_name").alias("subject_name")))
-    held = (scores.select("id", _mark_key().alias("_held")).join(broadcast_if_small(marks.select("_mark")),
-                                                              F.col("_held") == F.col("_mark"), "left_semi")
-            .groupBy("_held").agg(F.max("id").alias("held_id")))
-    marks = materialize(marks.join(held, F.col("_mark") == F.col("_held"), "left").drop("_held"))
+    # Grouped and joined by the columns themselves: the marks table is large, and texts made for
+    # each of its rows, or kept in an aggregate, would have to be sorted.
+    marks = (found.where(F.col("_mark").isNotNull()).groupBy(MARK)
+             .agg(F.min("line").alias("first_line"), F.max_by("score", "line").alias("new_score")))
+    held = (scores.select("id", *MARK).join(broadcast_if_small(marks.select(MARK)), MARK, "left_semi")
+            .groupBy(MARK).agg(F.max("id").alias("held_id")))
+    marks = materialize(marks.join(held, MARK, "left"))
     added = number_in_order(marks.where(F.col("held_id").isNull()), "first_line", next_id_of(scores), "score_id")
     settled = materialize(added.unionByName(marks.where(F.col("held_id").isNotNull())
                                             .withColumn("score_id", F.col("held_id"))))
 
-    by_mark = settled.select(F.col("_mark").alias("_settled"), "first_line", "held_id", "score_id")
+    by_mark = settled.select(_mark_key().alias("_settled"), "first_line", "held_id", "score_id")
     lines = lookup_join(found, by_mark, "_mark", "_settled", "left", hot_keys(found, "_mark"))
     adds = F.col("held_id").isNull() & (F.col("line") == F.col("first_line"))
     action = F.when(F.col("_mark").isNull(), "reject").when(adds, "insert").otherwise("update")

@@ -8,6 +8,10 @@ import unicodedata
 import pytest
 
 from frames import rows_of
+from test_plans import plan_text
+
+from registrar.operators import marks
+from registrar.operators.common import materialize
 from registrar.operators.marks import import_mark_sheet, semester_standing, unify_subject_names
 
 SHEET = "line bigint, student_code string, semester_name string, subject_name string, score double"
@@ -67,6 +71,15 @@ def test_sheet_import_equals_applying_line_by_line(spark, sheet_case):
     assert "several fit the student code" in rejected.values() and "unknown student code" in rejected.values()
 
 
+def test_marks_are_matched_without_sorting_texts_made_for_them(spark, sheet_case, monkeypatch):
+    sheet, frames, _ = sheet_case
+    plans = []
+    monkeypatch.setattr(marks, "materialize", lambda df: plans.append(plan_text(df)) or materialize(df))
+    marks.import_mark_sheet(spark.createDataFrame(sheet, SHEET), *frames)
+    matched = [p for p in plans if "max_by" in p]
+    assert matched and not any("SortAggregate" in p or "to_json" in p for p in matched)
+
+
 def test_second_import_changes_nothing(spark, sheet_case):
     sheet, (scores, students, semesters), _ = sheet_case
     lines = spark.createDataFrame(sheet, SHEET)
