@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from registrar.functions.columns import read_as
 from registrar.operators.common import (broadcast_if_small, hot_keys, lookup_join,
-                                        materialize, number_in_order, once_per_key)
+                                        materialize, number_in_order, once_per_key, stored)
 from registrar.session import work_folder
 
 # Writable columns of each entity and the type each body value must be readable as.
@@ -120,7 +120,13 @@ def ingest_changes(changes: DataFrame,
     insert must also give a non-null ``student_code``. ``error`` says why; ``fields`` is
     NULL for deletes and unusable changes.
     """
-    df = _parse_body(once_per_key(changes, "seq"), "body", "_m")
+    return parse_changes(once_per_key(changes, "seq"), entity_columns)
+
+
+def parse_changes(changes: DataFrame,
+                  entity_columns: dict[str, list[tuple[str, str]]] = ENTITY_COLUMNS) -> DataFrame:
+    """``ingest_changes`` for a feed that holds each change once."""
+    df = _parse_body(changes, "body", "_m")
     mc = F.col("_m")
     types = F.try_element_at(_column_types(entity_columns), F.col("entity"))
     unknown = F.array_sort(F.filter(F.map_keys(mc),
@@ -194,7 +200,7 @@ class EntityResult:
     def __init__(self, outcomes: DataFrame, inserted: DataFrame, lifetimes: DataFrame,
                  deaths: DataFrame, applied_updates: DataFrame, find_changed, build_table):
         self.outcomes = outcomes                # seq, op, target_id, status, new_id
-        self.inserted = inserted                # seq, new_id, fields of each usable insert
+        self.inserted = inserted                # seq, target_id, fields, new_id of each usable insert
         self.lifetimes = lifetimes              # id, birth (NULL: before the feed)
         self.deaths = deaths                    # id, death: the seq of the change that removed it
         self.applied_updates = applied_updates  # seq, target_id, fields that took effect
@@ -225,21 +231,23 @@ class EntityChanges:
 
     ``ingested`` is ``ingest_changes`` output already restricted to the entity. Extra
     deaths (id, death seq) from outside this entity, such as a cascade, can be added when
-    the result is built.
+    the result is built. With ``store_steps``, each step is written once, for jobs that use several
+    of the results; without it, each result computes the steps it needs.
     """
 
     def __init__(self, table: DataFrame, ingested: DataFrame, entity: str,
                  next_id: int | None = None, change_count: int | None = None,
-                 scan_depth: int | None = None):
+                 scan_depth: int | None = None, store_steps: bool = False):
         self.table = table
+        self.store_steps = store_steps
         self.entity = entity
         self.columns = [(c, t) for c, t in ENTITY_COLUMNS[entity] if c in table.columns]
         ch = ingested.select("seq", "op", "target_id", "fields", "usable")
         self.next_id = next_id_of(table) if next_id is None else int(next_id)
         self.inserts = ch.where(F.col("op") == "insert")
         self.scan_depth = scan_depth
-        self.inserted = number_in_order(self.inserts.where("usable").select("seq", "fields"),
-                                        "seq", self.next_id, depth=scan_depth)
+        self.inserted = self._step(number_in_order(self.inserts.where("usable").select("seq", "target_id", "fields"),
+                                                   "seq", self.next_id, depth=scan_depth), "inserted")
         self.targeted = ch.where(F.col("op").isin("update", "delete"))
         if change_count is None:
             change_count = ch.count()
@@ -253,7 +261,10 @@ class EntityChanges:
                     .withColumn("birth", F.lit(None).cast("bigint")))
         created = (self.inserted.select(F.col("new_id").alias("id"), F.col("seq").alias("birth"))
                    .join(touched, "id", "left_semi"))
-        self.lifetimes = existing.unionByName(created)
+        self.lifetimes = self._step(existing.unionByName(created), "lifetimes")
+
+    def _step(self, df: DataFrame, label: str) -> DataFrame:
+        return stored(df, f"{self.entity}-{label}") if self.store_steps else df
 
     def own_deaths(self) -> DataFrame:
         """(id, death): the first delete of each id after its birth."""
@@ -268,6 +279,7 @@ class EntityChanges:
         if extra_deaths is not None:
             deaths = (deaths.unionByName(extra_deaths.select("id", "death"))
                       .groupBy("id").agg(F.min("death").alias("death")))
+        deaths = self._step(deaths, "deaths")
         life = self.lifetimes.join(deaths, "id", "left")
         seq, birth, death = F.col("seq"), F.col("birth"), F.col("death")
         exists = F.col("_known").isNotNull()
@@ -276,15 +288,14 @@ class EntityChanges:
                    .when(F.col("op") == "update", F.when(alive, 200).otherwise(404))
                    .otherwise(F.when(exists & (seq == death), 200).otherwise(404)))
         known = life.withColumn("_known", F.lit(True)).withColumnRenamed("id", "_tid")
-        t = (lookup_join(self.targeted, known, "target_id", "_tid", "left", self.hot_targets)
-             .drop("_tid").withColumn("status", status.cast("int")))
+        t = self._step(lookup_join(self.targeted, known, "target_id", "_tid", "left", self.hot_targets)
+                       .select("seq", "op", "target_id", "fields", status.cast("int").alias("status")), "statuses")
         targeted_out = t.select("seq", "op", "target_id", "status",
                                 F.lit(None).cast("bigint").alias("new_id"))
-        insert_out = (self.inserts.join(self.inserted.select("seq", "new_id"), "seq", "left")
-                      .select("seq", "op", "target_id",
-                              F.when(F.col("usable"), 200).otherwise(500).cast("int")
-                              .alias("status"), "new_id"))
-        outcomes = insert_out.unionByName(targeted_out)
+        added = self.inserted.select("seq", F.lit("insert").alias("op"), "target_id", F.lit(200).alias("status"), "new_id")
+        refused = self.inserts.where("NOT usable").select("seq", "op", "target_id", F.lit(500).alias("status"),
+                                                          F.lit(None).cast("bigint").alias("new_id"))
+        outcomes = added.unionByName(refused).unionByName(targeted_out)
 
         applied = t.where((F.col("op") == "update") & (F.col("status") == 200))
         patch_aggs = [F.max_by(F.struct(field(F.col("fields"), c).alias("v")),

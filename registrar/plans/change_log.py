@@ -9,8 +9,8 @@ the feed one at a time in seq order, including the effects that cross tables:
   the student at that moment, even when the student row is already gone.
 
 The last rule needs each score row's student over time: its initial student and the
-student_id values later updates give it. Only rows that ever belong to a deleted student
-are followed, so the cost grows with the deletes, not with the scores table.
+student_id values later updates give it. Only rows that are moved, or that belong to a deleted
+student from the start, are followed, so most of the scores table is only read past.
 """
 
 from __future__ import annotations
@@ -68,17 +68,19 @@ def score_cascade_deaths(scores: DataFrame, sc: EntityChanges,
              .join(sc.lifetimes, "id")
              .where(F.col("birth").isNull() | (F.col("start") > F.col("birth")))
              .drop("birth"))
-    versions = initial.unionByName(moves)
     hit_students = student_deletes.select("sid").distinct()
     # Deleted students come from the feed; with few enough students changes the set is
     # broadcast without a separate size check.
     hit_students = (F.broadcast(hit_students)
                     if student_changes is not None and student_changes <= BROADCAST_ROWS
                     else broadcast_if_small(hit_students, BROADCAST_ROWS))
-    candidates = broadcast_if_small(
-        materialize(versions.join(hit_students, versions["v"] == hit_students["sid"],
-                                  "left_semi").select("id").distinct()), BROADCAST_ROWS)
-    followed = versions.join(candidates, "id", "left_semi")
+    # A row that no update moves has one version, which counts only if its student is deleted. So the
+    # table is read once, and only moved rows are followed through all their versions.
+    moved = broadcast_if_small(moves.select(F.col("id").alias("_moved")).distinct(), BROADCAST_ROWS)
+    first = (initial.join(hit_students, initial["v"] == hit_students["sid"], "left")
+             .join(moved, F.col("id") == F.col("_moved"), "left")
+             .where(F.col("sid").isNotNull() | F.col("_moved").isNotNull()).select("id", "start", "v"))
+    followed = first.unionByName(moves)
     w = Window.partitionBy("id").orderBy(F.col("start").asc_nulls_first())
     spans = followed.withColumn("end", F.lead("start").over(w))
     hit = (spans.join(student_deletes,
@@ -104,7 +106,7 @@ def apply_change_log(students: DataFrame, users: DataFrame, semesters: DataFrame
         next_ids.update(next_ids_of(missing))
     engines = {e: EntityChanges(tables[e], entity_changes(ing, e), e, next_ids[e],
                                 change_count=stats.get(e, (0, 1))[0],
-                                scan_depth=stats.get(e, (0, 1))[1])
+                                scan_depth=stats.get(e, (0, 1))[1], store_steps=True)
                for e in ENTITIES}
     deletes = _student_deletes(ing)
 

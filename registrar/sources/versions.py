@@ -2,7 +2,7 @@
 
 Every range of ``2 ** bits`` consecutive ids has a folder of its own. A version is the table as it was
 first given, and the folder of each range that was written since. Both a range nobody touched and the
-first table keep their files, and the rows of one range are written by one task.
+first table keep their files. Up to ``2 ** SPLIT_BITS`` tasks write one range, each a file of consecutive ids.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 #: About four million ids a range: some 100 MB of marks.
 RANGE_BITS = 22
+SPLIT_BITS = 3
 
 
 class RangedTable:
@@ -53,7 +54,8 @@ class RangedTable:
         name = "id_range"
         while name in map(str.lower, new.columns):
             name = f"_{name}"
-        (new.where(self._within(ranges)).withColumn(name, of_id).repartition(name)
+        split = F.shiftright("id", max(self.bits - SPLIT_BITS, 0))
+        (new.where(self._within(ranges)).withColumn(name, of_id).repartition(name, split)
          .write.partitionBy(name).parquet(folder))
         files = self.first.sparkSession.read.schema(self.first.schema).parquet(folder).inputFiles()
         filled = {int(file.split("/")[-2].partition("=")[2]) for file in files}

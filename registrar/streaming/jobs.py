@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from registrar.operators.access import (REQUEST_COLUMNS, SESSION_LIFETIME, credential, decide_requests,
                                         hot_credentials, login_outcomes, session_claims)
-from registrar.operators.changes import ingest_changes, next_id_of
+from registrar.operators.changes import next_id_of, parse_changes, store_ingested
 from registrar.operators.common import lookup_join, materialize
 from registrar.operators.notify import notify_writes
 from registrar.plans.change_log import apply_change_log
@@ -86,7 +86,7 @@ def start_notify_stream(spark: SparkSession, source: str, state: str,
     def work(store: BatchStore, batch: DataFrame, folder: str) -> dict:
         seqs = SeenIds(store, "seqs")
         new = seqs.first_time(batch, "seq")
-        notify_writes(materialize(ingest_changes(new)), users, students, scores).write.parquet(f"{folder}/outbox")
+        notify_writes(materialize(parse_changes(new)), users, students, scores).write.parquet(f"{folder}/outbox")
         return {"outputs": ["outbox"], "parts": {"seqs": seqs.add(new, "seq", folder)}}
 
     return _each_batch(spark, read_feed_stream(spark, source, "changes", **kw), state, work)
@@ -215,12 +215,12 @@ def start_change_log_stream(spark: SparkSession, source: str, tables: dict[str,
     rows; all others keep their files. The first batch decides the size of the ranges."""
     def work(store: BatchStore, batch: DataFrame, folder: str) -> dict:
         seqs = SeenIds(store, "seqs")
-        new = seqs.first_time(batch, "seq")
+        new = store_ingested(parse_changes(seqs.unseen(batch, "seq")))
         prev = store.last() or {"paths": {}, "range_bits": range_bits,
                                 "next_ids": {n: next_id_of(tables[n]) for n in RECORD_TABLES}}
         versions, next_ids = _current_tables(prev, tables), dict(prev["next_ids"])
         current = [versions[n].read() for n in ("students", "users", "semesters", "courses", "scores")]
-        res = apply_change_log(*current, new, next_ids=next_ids)
+        res = apply_change_log(*current, batch, next_ids=next_ids, ingested=new)
         res.outcomes.write.parquet(f"{folder}/outcomes")
         entities = {r["entity"] for r in new.select("entity").distinct().collect()}
         for n in {t for e in entities for t in _REACHES.get(e, ())}:

@@ -46,9 +46,13 @@ class SeenIds:
                 .where(F.getbit(byte, F.col("at") % 8) == 1).select("seen_id").distinct())
 
     def first_time(self, batch: DataFrame, id_col: str) -> DataFrame:
-        """The rows of a batch that no committed batch had, each once. Written to the checkpoint folder.
+        """The rows of a batch that no committed batch had, each once. Written to the checkpoint folder."""
+        return materialize(self.unseen(batch, id_col))
+
+    def unseen(self, batch: DataFrame, id_col: str) -> DataFrame:
+        """The same rows, not written yet, for a caller that stores what it makes of them.
 
         Only the ids are looked up, so that whole rows are compared with each other once, at the end."""
         seen = self.among(batch.select(id_col), id_col)
         new = batch.join(seen, F.col(id_col) == F.col("seen_id"), "left_anti")
-        return materialize(once_per_key(new, id_col))
+        return once_per_key(new, id_col)

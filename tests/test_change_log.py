@@ -6,10 +6,12 @@ import math
 
 import pytest
 
+from frames import make_changes, rows_of
 from registrar.operators import changes as C
 from registrar.plans.change_log import apply_change_log
 from registrar.sources import read_table, read_tables
 from sequential import apply_feed
+from test_plans import plan_text
 
 TABLES = ("students", "users", "semesters", "courses", "scores")
 
@@ -63,3 +65,14 @@ def test_change_outcomes_single_entity(spark, data_dir, entity):
            for r in res.outcomes.collect()}
     assert got == expected
     _compare_tables(model[entity], _as_dicts(res.table), entity)
+
+
+def test_outcomes_and_tables_share_the_stored_steps(spark, golden):
+    changes = make_changes(spark, [(1, "scores", "update", 1, '{"student_id":2}'), (2, "students", "delete", 2, None),
+                                   (3, "scores", "insert", None, '{"student_id":3}'), (4, "scores", "delete", 2, None),
+                                   (5, "scores", "update", 3, '{"student_id":1}'), (6, "scores", "insert", None, "{}")])
+    res = apply_change_log(*[golden[n] for n in ("students", "users", "semesters", "courses", "scores")], changes)
+    assert rows_of(res.outcomes, ["seq", "status", "new_id"]) == [
+        (1, 200, None), (2, 200, None), (3, 200, 5), (4, 200, None), (5, 404, None), (6, 500, None)]
+    assert [r[0] for r in rows_of(res.tables["scores"])] == [4, 5]
+    assert "Join" not in plan_text(res.outcomes)                # the joins behind them are not run again

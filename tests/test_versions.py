@@ -132,3 +132,15 @@ def _census(seen):
         return spark.range(1)
     role_census.__module__ = jobs.__name__
     return role_census
+
+
+def test_several_tasks_write_a_range(spark):
+    base = work_folder(spark, "test-ranges")
+    table = spark.range(256).toDF("id")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")     # it joins partitions this small
+    try:
+        written = RangedTable(table, bits=7).replace(table, table, f"{base}/new")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert all(len(spark.read.parquet(path).inputFiles()) > 1 for path in written.paths.values())
+    assert rows_of(written.read()) == rows_of(table)
